@@ -75,3 +75,19 @@ def decimal_sum(c: Column | str) -> Column:
 
 def zero_if_null(c: Column | str) -> Column:
     return F.coalesce(col(c), F.lit(0).cast(MONEY))
+
+
+def ratio_sql(n: str, d: str, factor: int = 100, out: str = "DECIMAL(12,2)") -> str:
+    """DuckDB text of :func:`scaled_ratio`, used by the reference queries
+    that tests compare against."""
+    nh = f"CAST(({n}) * 100 AS HUGEINT)"
+    dh = f"CAST(({d}) * 100 AS HUGEINT)"
+    sign = (f"(CASE WHEN {nh} < 0 THEN -1 ELSE 1 END) * "
+            f"(CASE WHEN {dh} < 0 THEN -1 ELSE 1 END)")
+    mag = f"((abs({nh}) * {2 * factor * 100} + abs({dh})) // (2 * abs({dh})))"
+    return (f"(CASE WHEN ({d}) IS NULL OR ({d}) = 0 THEN NULL "
+            f"ELSE CAST(CAST({sign} * {mag} AS DECIMAL(38,0)) / 100 AS {out}) END)")
+
+
+def pct_sql(n: str, d: str) -> str:
+    return ratio_sql(n, d, 100, "DECIMAL(12,2)")

@@ -306,3 +306,52 @@ def combined_clean_sales(pos: DataFrame, feed: DataFrame) -> DataFrame:
     out = enrich(judged)
     return out.select("source", "seq", "file_name", "line_no", *cols,
                       "Revenue", "Cost", "Profit", "Month")
+
+
+# Reference text of clean_sales for DuckDB over the raw table, used by tests.
+CLEAN_SALES_SQL = r"""
+WITH firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY Transaction_ID ORDER BY ingest_seq) AS rn
+    FROM pos_transactions) WHERE rn = 1
+), parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(Date, '(\d{4})-(\d{2})-(\d{2})( ([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?')
+         THEN try_strptime(Date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS ts,
+    CASE WHEN isnan(Unit_Price) OR isinf(Unit_Price) THEN NULL
+         ELSE TRY_CAST(Unit_Price AS DECIMAL(18,2)) END AS price,
+    CASE WHEN isnan(Unit_Cost) OR isinf(Unit_Cost) THEN NULL
+         ELSE TRY_CAST(Unit_Cost AS DECIMAL(18,2)) END AS cost
+  FROM firsts
+)
+SELECT ingest_seq, Transaction_ID, ts AS Date, Customer_ID,
+       coalesce(Region, 'Unknown') AS Region, Product, Quantity,
+       price AS Unit_Price, cost AS Unit_Cost,
+       CAST(Quantity * price AS DECIMAL(18,2)) AS Revenue,
+       CAST(Quantity * cost AS DECIMAL(18,2)) AS Cost,
+       CAST(Quantity * price - Quantity * cost AS DECIMAL(18,2)) AS Profit,
+       strftime(ts, '%Y-%m') AS Month, loaded_at
+FROM parsed
+WHERE ts IS NOT NULL AND Customer_ID IS NOT NULL AND Quantity > 0
+  AND price > 0 AND cost >= 0
+"""
+
+# Reference text of validation_report for DuckDB.
+VALIDATION_REPORT_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+raw AS (
+  SELECT count(*) AS raw_rows,
+         count(DISTINCT Transaction_ID) + max(CASE WHEN Transaction_ID IS NULL THEN 1 ELSE 0 END) AS ids,
+         count(*) FILTER (WHERE Region IS NULL) AS missing,
+         count(*) FILTER (WHERE Quantity <= 0) AS bad_qty,
+         count(*) FILTER (WHERE NOT isnan(Unit_Price) AND Unit_Price <= 0) AS bad_price
+  FROM pos_transactions)
+SELECT CAST(raw_rows AS BIGINT) AS raw_rows,
+       CAST(raw_rows - ids AS BIGINT) AS duplicate_transaction_ids,
+       CAST(missing AS BIGINT) AS missing_regions_imputed,
+       CAST(bad_qty AS BIGINT) AS invalid_quantity_rows,
+       CAST(bad_price AS BIGINT) AS invalid_price_rows,
+       CAST((SELECT count(*) FROM clean) AS BIGINT) AS clean_rows,
+       CAST(raw_rows - (SELECT count(*) FROM clean) AS BIGINT) AS rows_removed
+FROM raw
+"""

@@ -16,6 +16,8 @@ from tillroll.functions.calendar import (floor_div, index_to_first_day, index_to
                                          wall_clock_micros)
 from tillroll.functions.numeric import average, decimal_sum, money, pct, zero_if_null
 from tillroll.schema import MONEY
+from tillroll.functions.numeric import pct_sql as _pct_sql, ratio_sql as _ratio_sql
+from tillroll.operators.cleaning import CLEAN_SALES_SQL as _CLEAN
 
 
 def _period_financials(sales: DataFrame, period: str, growth: bool = True) -> DataFrame:
@@ -264,3 +266,88 @@ def month_close_restatement(sales: DataFrame, close_day: int = 6) -> DataFrame:
                        money(F.col("revenue_final") - F.col("revenue_at_close")).alias("restated_revenue"),
                        "rows_after_close")
             .orderBy("Month"))
+
+
+# Reference texts for DuckDB over the raw tables, used by tests.
+
+MONTHLY_FINANCIALS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+m AS (SELECT Month, count(*) AS Transactions, count(DISTINCT Customer_ID) AS Active_Customers,
+             CAST(sum(Revenue) AS DECIMAL(18,2)) AS Revenue, CAST(sum(Cost) AS DECIMAL(18,2)) AS Cost,
+             CAST(sum(Profit) AS DECIMAL(18,2)) AS Profit
+      FROM clean GROUP BY Month),
+g AS (SELECT *, lag(Revenue) OVER (ORDER BY Month) AS prev FROM m)
+SELECT Month, CAST(Transactions AS BIGINT) AS Transactions,
+       CAST(Active_Customers AS BIGINT) AS Active_Customers, Revenue, Cost, Profit,
+       {_pct_sql('Profit', 'Revenue')} AS Profit_Margin_Pct,
+       {_pct_sql('Revenue - prev', 'prev')} AS Revenue_Growth_Pct
+FROM g ORDER BY Month
+"""
+
+DIMENSION_SUMMARY_SQL = f"""
+WITH clean AS ({_CLEAN}),
+d AS (SELECT Region, Product, count(*) AS Transactions,
+             CAST(sum(Revenue) AS DECIMAL(18,2)) AS Revenue, CAST(sum(Profit) AS DECIMAL(18,2)) AS Profit
+      FROM clean GROUP BY Region, Product)
+SELECT Region, Product, CAST(Transactions AS BIGINT) AS Transactions, Revenue, Profit,
+       {_pct_sql('Profit', 'Revenue')} AS Profit_Margin_Pct
+FROM d ORDER BY Revenue DESC, Region, Product NULLS LAST
+"""
+
+REVENUE_BY_REGION_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Region, CAST(count(*) AS BIGINT) AS transactions, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue
+FROM clean GROUP BY Region ORDER BY revenue, Region
+"""
+
+PROFIT_BY_PRODUCT_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Product, CAST(sum(Quantity) AS BIGINT) AS units, CAST(sum(Profit) AS DECIMAL(18,2)) AS profit
+FROM clean WHERE Product IS NOT NULL GROUP BY Product ORDER BY profit, Product
+"""
+
+WEEKDAY_REVENUE_SQL = f"""
+WITH clean AS ({_CLEAN}),
+w AS (SELECT isodow(Date) AS weekday, count(*) AS transactions,
+             CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue FROM clean GROUP BY 1)
+SELECT CAST(weekday AS BIGINT) AS weekday, CAST(transactions AS BIGINT) AS transactions, revenue,
+       {_ratio_sql('revenue', 'transactions', 1, 'DECIMAL(18,2)')} AS avg_revenue
+FROM w ORDER BY weekday
+"""
+
+ORDER_VALUE_BANDS_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Month,
+       CASE WHEN Revenue >= 10000 THEN '10000_plus' WHEN Revenue >= 1000 THEN '1000_to_9999'
+            WHEN Revenue >= 100 THEN '100_to_999' ELSE 'under_100' END AS band,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue
+FROM clean GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+LOSS_MAKING_SALES_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Month, Product, CAST(count(*) AS BIGINT) AS loss_rows, CAST(sum(Profit) AS DECIMAL(18,2)) AS loss
+FROM clean WHERE Profit < 0 GROUP BY Month, Product ORDER BY Month, Product
+"""
+
+REGION_MONTHLY_FINANCIALS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+r AS (SELECT Month, Region, count(*) AS Transactions, count(DISTINCT Customer_ID) AS Active_Customers,
+             CAST(sum(Revenue) AS DECIMAL(18,2)) AS Revenue, CAST(sum(Cost) AS DECIMAL(18,2)) AS Cost,
+             CAST(sum(Profit) AS DECIMAL(18,2)) AS Profit
+      FROM clean GROUP BY Month, Region)
+SELECT Month, Region, CAST(Transactions AS BIGINT) AS Transactions,
+       CAST(Active_Customers AS BIGINT) AS Active_Customers, Revenue, Cost, Profit,
+       {_pct_sql('Profit', 'Revenue')} AS Profit_Margin_Pct
+FROM r ORDER BY Month, Region
+"""
+
+DAILY_REVENUE_SQL = f"""
+WITH clean AS ({_CLEAN}),
+d AS (SELECT CAST(Date AS DATE) AS day, count(*) AS transactions,
+             CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue FROM clean GROUP BY 1),
+s AS (SELECT *, sum(revenue) OVER (ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS s7 FROM d)
+SELECT day, CAST(transactions AS BIGINT) AS transactions, revenue,
+       {_ratio_sql('s7', '7', 1, 'DECIMAL(18,2)')} AS avg_7d
+FROM s ORDER BY day
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import index_to_label, month_index
 from tillroll.functions.numeric import average, decimal_sum, money, pct, zero_if_null
 from tillroll.schema import MONEY, UNASSIGNED_SEGMENT
+from tillroll.functions.numeric import pct_sql as _pct_sql
+from tillroll.operators.cleaning import CLEAN_SALES_SQL as _CLEAN
 
 
 def customer_months(sales: DataFrame) -> DataFrame:
@@ -267,3 +269,71 @@ def retention_markov_steady_state(sales: DataFrame, first_month: str = "2023-01"
 def _label_index(label: str) -> int:
     year, month = label.split("-")
     return int(year) * 12 + int(month) - 1
+
+
+# Reference texts for DuckDB over the raw tables, used by tests.
+
+_ACTIVITY_SQL = f"""
+clean AS ({_CLEAN}),
+act AS (SELECT DISTINCT Customer_ID, year(Date) * 12 + month(Date) - 1 AS m FROM clean),
+months AS (SELECT DISTINCT m FROM act)
+"""
+
+CUSTOMER_CHURN_SQL = f"""
+WITH {_ACTIVITY_SQL},
+pairs AS (
+  SELECT cur.m, count(*) FILTER (WHERE prev.Customer_ID IS NOT NULL) AS retained,
+         count(*) AS active
+  FROM act cur LEFT JOIN act prev ON prev.Customer_ID = cur.Customer_ID AND prev.m = cur.m - 1
+  GROUP BY cur.m),
+base AS (SELECT m + 1 AS m, count(*) AS previous FROM act GROUP BY m)
+SELECT printf('%04d-%02d', pairs.m // 12, pairs.m % 12 + 1) AS Month,
+       CAST(previous AS BIGINT) AS Previous_Users, CAST(retained AS BIGINT) AS Retained_Users,
+       CAST(previous - retained AS BIGINT) AS Churned_Users,
+       CAST(active - retained AS BIGINT) AS New_Users,
+       {_pct_sql('previous - retained', 'previous')} AS Churn_Rate_Pct
+FROM pairs JOIN base USING (m) ORDER BY Month
+"""
+
+CHURNED_CUSTOMERS_SQL = f"""
+WITH {_ACTIVITY_SQL}
+SELECT printf('%04d-%02d', (p.m + 1) // 12, (p.m + 1) % 12 + 1) AS Month, p.Customer_ID,
+       printf('%04d-%02d', p.m // 12, p.m % 12 + 1) AS last_month
+FROM act p
+WHERE p.m + 1 IN (SELECT m FROM months)
+  AND NOT EXISTS (SELECT 1 FROM act c WHERE c.Customer_ID = p.Customer_ID AND c.m = p.m + 1)
+"""
+
+NEW_CUSTOMERS_SQL = f"""
+WITH {_ACTIVITY_SQL}
+SELECT printf('%04d-%02d', c.m // 12, c.m % 12 + 1) AS Month, c.Customer_ID,
+       EXISTS (SELECT 1 FROM act e WHERE e.Customer_ID = c.Customer_ID AND e.m < c.m - 1) AS returning
+FROM act c
+WHERE c.m - 1 IN (SELECT m FROM months)
+  AND NOT EXISTS (SELECT 1 FROM act p WHERE p.Customer_ID = c.Customer_ID AND p.m = c.m - 1)
+"""
+
+RETAINED_CUSTOMERS_SQL = f"""
+WITH {_ACTIVITY_SQL}
+SELECT printf('%04d-%02d', c.m // 12, c.m % 12 + 1) AS Month, c.Customer_ID
+FROM act c JOIN act p ON p.Customer_ID = c.Customer_ID AND p.m = c.m - 1
+"""
+
+COHORT_RETENTION_MATRIX_SQL = f"""
+WITH {_ACTIVITY_SQL},
+co AS (SELECT Customer_ID, m, min(m) OVER (PARTITION BY Customer_ID) AS cohort FROM act),
+cells AS (SELECT cohort, m - cohort AS age, count(*) AS active FROM co GROUP BY 1, 2)
+SELECT printf('%04d-%02d', c.cohort // 12, c.cohort % 12 + 1) AS cohort, CAST(c.age AS BIGINT) AS age,
+       CAST(s.active AS BIGINT) AS cohort_size, CAST(c.active AS BIGINT) AS active_customers,
+       {_pct_sql('c.active', 's.active')} AS retention_pct
+FROM cells c JOIN cells s ON s.cohort = c.cohort AND s.age = 0
+ORDER BY 1, 2
+"""
+
+ACTIVITY_STREAKS_SQL = f"""
+WITH {_ACTIVITY_SQL},
+isl AS (SELECT Customer_ID, m, m - row_number() OVER (PARTITION BY Customer_ID ORDER BY m) AS g FROM act)
+SELECT Customer_ID, printf('%04d-%02d', min(m) // 12, min(m) % 12 + 1) AS streak_start,
+       printf('%04d-%02d', max(m) // 12, max(m) % 12 + 1) AS streak_end, CAST(count(*) AS BIGINT) AS months
+FROM isl GROUP BY Customer_ID, g
+"""
