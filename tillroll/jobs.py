@@ -10,12 +10,13 @@ DataFrame, so the same code runs on other sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import accounts as acc
+from tillroll.operators import audits, cleaning, customers, financials, retention, synthetic
 from tillroll.operators import catalog as cat
-from tillroll.operators import cleaning, customers, financials, retention
 from tillroll.plans import reports
-from tillroll.sources import tables
+from tillroll.sources import feed, tables
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,3 +285,65 @@ def dashboard_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_record_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.run_record_json(validation_report(spark, base_dir),
                                    executive_summary(spark, base_dir))
+
+
+# -- partner feed -------------------------------------------------------------
+
+def partner_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows parsed from the partner CSV feed lines."""
+    return feed.partner_feed_ingest(tables.feed_lines(spark, base_dir))
+
+
+def partner_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed lines whose field count does not match their file's header."""
+    return feed.partner_feed_quarantine(tables.feed_lines(spark, base_dir))
+
+
+def combined_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-of-sale and partner-feed records cleaned as one sequence."""
+    return cleaning.combined_clean_sales(tables.pos_transactions(spark, base_dir),
+                                         partner_feed_ingest(spark, base_dir))
+
+
+# -- test data ----------------------------------------------------------------
+
+def inject_defects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw records with 120 null regions, 10 zero quantities and 10
+    negated prices planted on disjoint records (seed 42)."""
+    return synthetic.inject_defects(tables.pos_transactions(spark, base_dir))
+
+
+def inject_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw records plus exact copies of 15 of them (seed 42)."""
+    return synthetic.inject_duplicates(tables.pos_transactions(spark, base_dir))
+
+
+def synthetic_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A load-test transaction table, one simulated customer per CRM account."""
+    return synthetic.synthetic_sales(tables.customer_accounts(spark, base_dir),
+                                     tables.product_catalog(spark, base_dir))
+
+
+# -- audits -------------------------------------------------------------------
+
+def audit_clean_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.audit_clean_rules(_sales(spark, base_dir))
+
+
+def audit_financials(spark: SparkSession, base_dir: str) -> DataFrame:
+    sales = _sales(spark, base_dir)
+    return audits.audit_financials(sales, financials.monthly_financials(sales))
+
+
+def audit_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    sales = _sales(spark, base_dir)
+    return audits.audit_churn(sales, retention.customer_churn(sales))
+
+
+def audit_table_equality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaning run twice, the second time on the same records reshuffled
+    into a different number of partitions; both results must be equal."""
+    raw = tables.pos_transactions(spark, base_dir)
+    reshuffled = raw.repartition(max(raw.rdd.getNumPartitions() * 2 + 3, 7))
+    reshuffled = reshuffled.sortWithinPartitions(F.xxhash64("ingest_seq"))
+    return audits.audit_table_equality(cleaning.clean_sales(raw), cleaning.clean_sales(reshuffled))
