@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import accounts as acc
 from tillroll.operators import audits, cleaning, customers, financials, retention, synthetic
 from tillroll.operators import catalog as cat
-from tillroll.plans import reports
+from tillroll.plans import pipeline, reports
+from tillroll.session import new_run_dir
 from tillroll.sources import feed, tables
 
 
@@ -347,3 +348,47 @@ def audit_table_equality(spark: SparkSession, base_dir: str) -> DataFrame:
     reshuffled = raw.repartition(max(raw.rdd.getNumPartitions() * 2 + 3, 7))
     reshuffled = reshuffled.sortWithinPartitions(F.xxhash64("ingest_seq"))
     return audits.audit_table_equality(cleaning.clean_sales(raw), cleaning.clean_sales(reshuffled))
+
+
+# -- runs that write ----------------------------------------------------------
+
+def sales_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole reporting run into a fresh folder under the shared folder."""
+    out_dir = new_run_dir(spark, "sales-report-run")
+    return pipeline.sales_report_run(spark, tables.pos_transactions(spark, base_dir), out_dir)
+
+
+def report_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    out_dir = new_run_dir(spark, "report-csv-export")
+    return pipeline.report_csv_export(spark, tables.pos_transactions(spark, base_dir), out_dir)
+
+
+def partitioned_clean_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write clean facts partitioned by month, then rewrite the latest three
+    months in place; returns rows and revenue per partition written."""
+    out_dir = new_run_dir(spark, "partitioned-clean-export")
+    clean = _sales(spark, base_dir)
+    pipeline.write_month_partitions(clean, out_dir)
+    latest = clean.select("Month").distinct().orderBy(F.desc("Month")).limit(3)
+    pipeline.write_month_partitions(clean.join(latest, "Month", "left_semi"), out_dir)
+    table = pipeline.read_month_partitions(spark, out_dir, clean.schema)
+    return pipeline.partition_summary(table)
+
+
+def incremental_sales_upsert(spark: SparkSession, base_dir: str, waves: int = 4) -> DataFrame:
+    """Merge the daily arrival batches into a persistent clean table.
+
+    The days are applied as ``waves`` catch-up runs in day order, as a daily
+    job would after downtime, and the last wave is applied a second time to
+    show that re-applying committed days changes nothing.
+    """
+    state_dir = new_run_dir(spark, "incremental-sales")
+    raw = tables.pos_transactions(spark, base_dir)
+    days = pipeline.pending_days(spark, raw, state_dir)
+    size = max(1, -(-len(days) // waves))
+    chunks = [days[i:i + size] for i in range(0, len(days), size)]
+    for chunk in chunks:
+        pipeline.merge_batches(spark, raw, state_dir, chunk)
+    if chunks:
+        pipeline.merge_batches(spark, raw, state_dir, chunks[-1])
+    return pipeline.read_merged_table(spark, state_dir, cleaning.clean_sales(raw).schema)

@@ -165,22 +165,25 @@ def record_flags(raw: DataFrame) -> DataFrame:
     return with_rule_flags(flagged)
 
 
-def validation_report(raw: DataFrame) -> DataFrame:
+def validation_report(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """Defect counters of the raw table and the rows cleaning keeps, as one row.
 
     Counters describe raw records and may overlap; null and NaN count as
-    neither an invalid quantity nor an invalid price.
+    neither an invalid quantity nor an invalid price.  ``clean`` is the
+    already cleaned table when the caller has it, else it is derived.
     """
     require_columns(raw)
+    if clean is None:
+        clean = clean_sales(raw)
     counters = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
+        # The struct makes a null ID one more distinct value.
+        F.count_distinct(F.struct("Transaction_ID")).alias("_ids"),
         F.count_if(F.col("Region").isNull()).alias("missing_regions_imputed"),
         F.count_if(F.coalesce(_number("Quantity") <= 0, F.lit(False))).alias("invalid_quantity_rows"),
         F.count_if(F.coalesce(_number("Unit_Price") <= 0, F.lit(False))).alias("invalid_price_rows"),
     )
-    judged = with_rule_flags(first_per_key(raw.select(*BUSINESS_COLUMNS, ORDER_COLUMN)))
-    kept = judged.agg(F.count(F.lit(1)).alias("_ids"),
-                      F.count_if("is_valid").alias("clean_rows"))
+    kept = clean.agg(F.count(F.lit(1)).alias("clean_rows"))
     return one_row(counters, kept).select(
         F.col("raw_rows").cast("long"),
         (F.col("raw_rows") - F.col("_ids")).cast("long").alias("duplicate_transaction_ids"),
