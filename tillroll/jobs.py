@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import accounts as acc
-from tillroll.operators import audits, cleaning, customers, financials, retention, synthetic
+from tillroll.operators import approx, audits, cleaning, customers, financials, models, retention, synthetic
 from tillroll.operators import catalog as cat
 from tillroll.plans import pipeline, reports
 from tillroll.session import new_run_dir
@@ -392,3 +392,29 @@ def incremental_sales_upsert(spark: SparkSession, base_dir: str, waves: int = 4)
     if chunks:
         pipeline.merge_batches(spark, raw, state_dir, chunks[-1])
     return pipeline.read_merged_table(spark, state_dir, cleaning.clean_sales(raw).schema)
+
+
+# -- approximate answers and models -------------------------------------------
+
+def approx_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_active_customers(_sales(spark, base_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_sales(spark, base_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_heavy_customers(_sales(spark, base_dir))
+
+
+def churn_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.churn_propensity_model(_sales(spark, base_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(_sales(spark, base_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_sales(spark, base_dir))
