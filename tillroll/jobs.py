@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import accounts as acc
 from tillroll.operators import approx, audits, cleaning, customers, financials, models, retention, synthetic
 from tillroll.operators import catalog as cat
-from tillroll.plans import pipeline, reports
+from tillroll.plans import pipeline, reports, sql_reports
 from tillroll.session import new_run_dir
 from tillroll.sources import feed, tables
 
@@ -418,3 +418,20 @@ def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.monthly_revenue_forecast(_sales(spark, base_dir))
+
+
+# -- SQL text reports ---------------------------------------------------------
+
+def sql_monthly_financials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly financials run as Spark SQL text over the clean facts view."""
+    return sql_reports.run_sql_reports(spark, _sales(spark, base_dir))["monthly_financials"]
+
+
+def sql_customer_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer churn run as Spark SQL text over the clean facts view."""
+    return sql_reports.run_sql_reports(spark, _sales(spark, base_dir))["customer_churn"]
+
+
+def sql_dimension_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Region × product summary run as Spark SQL text over the clean facts view."""
+    return sql_reports.run_sql_reports(spark, _sales(spark, base_dir))["dimension_summary"]
