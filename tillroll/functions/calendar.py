@@ -22,21 +22,21 @@ def parse_sale_date(c: Column | str) -> Column:
     """Sale-date text as ``timestamp_ntz``; null unless the text is a real
     calendar date in the accepted layout (so ``2024-02-30`` is null).
 
-    Built from the parts rather than through a session-zoned timestamp, so the
+    The layout is checked once with a regular expression; the fields are then
+    cut out by position and assembled without any time zone, so the
     wall-clock value never shifts with ``spark.sql.session.timeZone``.
     """
     c = col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, SALE_DATE_PATTERN, i)
-
-    def clock(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
+    def field(start: int, length: int) -> Column:
+        return F.substring(c, start, length).cast("int")
 
+    has_time = F.length(c) > 10
     ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        clock(4), clock(5), clock(6),
-    )
+        field(1, 4), field(6, 2), field(9, 2),
+        F.when(has_time, field(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, field(15, 2)).otherwise(F.lit(0)),
+        F.when(has_time, field(18, 2)).otherwise(F.lit(0)))
     return F.when(c.rlike(SALE_DATE_PATTERN), ts)
 
 

@@ -38,6 +38,21 @@ def active_months(activity: DataFrame) -> DataFrame:
     return activity.select("m").distinct()
 
 
+def previous_month_rows(per_month: DataFrame, *columns: str) -> DataFrame:
+    """Attach, for each month, the named columns of the calendar month before
+    it as ``prev_<column>``, keeping only months whose previous calendar
+    month has a row.
+
+    ``per_month`` has one row per month ``m``, so the ordered window over it
+    is small (at most twelve rows per year of data) even though it has no
+    partition key; no second pass over the facts is needed.
+    """
+    w = Window.orderBy("m")
+    prev = {f"prev_{c}": F.lag(c).over(w) for c in columns}
+    return (per_month.withColumns({"_prev_m": F.lag("m").over(w), **prev})
+            .where(F.col("_prev_m") == F.col("m") - 1).drop("_prev_m"))
+
+
 def customer_churn(sales: DataFrame) -> DataFrame:
     """Monthly previous, retained, churned and new customers and churn rate.
 
@@ -48,8 +63,7 @@ def customer_churn(sales: DataFrame) -> DataFrame:
     per_month = act.groupBy("m").agg(
         F.count(F.lit(1)).alias("active"),
         F.count_if(F.col("prev_m") == F.col("m") - 1).alias("retained"))
-    previous = per_month.select((F.col("m") + 1).alias("m"), F.col("active").alias("previous"))
-    out = per_month.join(previous, "m")
+    out = previous_month_rows(per_month, "active").withColumnRenamed("prev_active", "previous")
     churned = F.col("previous") - F.col("retained")
     return (out.select(index_to_label("m").alias("Month"),
                        F.col("previous").cast("long").alias("Previous_Users"),
@@ -98,12 +112,11 @@ def new_customers(sales: DataFrame) -> DataFrame:
 def reactivated_customers(sales: DataFrame) -> DataFrame:
     """Per churn month: new customers split into first-time and returning."""
     act = with_neighbours(customer_months(sales).select("Customer_ID", "m"))
-    churn_months = act.select("m").distinct().join(
-        act.select((F.col("m") + 1).alias("m")).distinct(), "m")
-    new = (_new_in_churn_months(act).groupBy("m")
-           .agg(F.count(F.lit(1)).alias("new_users"),
-                F.count_if(F.col("prev_m").isNull()).alias("first_time_users")))
-    out = churn_months.join(new, "m", "left").na.fill(0, ["new_users", "first_time_users"])
+    new = F.col("prev_m").isNull() | (F.col("prev_m") != F.col("m") - 1)
+    per_month = act.groupBy("m").agg(
+        F.count_if(new).alias("new_users"),
+        F.count_if(F.col("prev_m").isNull()).alias("first_time_users"))
+    out = previous_month_rows(per_month)
     returning = F.col("new_users") - F.col("first_time_users")
     return (out.select(index_to_label("m").alias("Month"),
                        F.col("new_users").cast("long"),
@@ -183,12 +196,11 @@ def net_revenue_retention(sales: DataFrame) -> DataFrame:
         decimal_sum("revenue").alias("month_revenue"),
         zero_if_null(F.sum(F.when(F.col("prev_m") == F.col("m") - 1, F.col("revenue"))))
         .cast(MONEY).alias("retained_revenue"))
-    base = per_month.select((F.col("m") + 1).alias("m"), F.col("active").alias("base_customers"),
-                            F.col("month_revenue").alias("base_revenue"))
-    return (per_month.join(base, "m")
-            .select(index_to_label("m").alias("Month"),
-                    F.col("base_customers").cast("long"), "base_revenue", "retained_revenue",
-                    pct("retained_revenue", "base_revenue").alias("nrr_pct"))
+    out = previous_month_rows(per_month, "active", "month_revenue")
+    return (out.select(index_to_label("m").alias("Month"),
+                       F.col("prev_active").cast("long").alias("base_customers"),
+                       F.col("prev_month_revenue").alias("base_revenue"), "retained_revenue",
+                       pct("retained_revenue", "prev_month_revenue").alias("nrr_pct"))
             .orderBy("Month"))
 
 
