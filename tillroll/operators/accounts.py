@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import decimal_sum
+from tillroll.operators.cleaning import CLEAN_SALES_SQL
 from tillroll.schema import UNASSIGNED_SEGMENT
 
 ACCOUNT_COLUMNS = ("Customer_ID", "account_name", "segment", "home_region",
@@ -96,3 +97,46 @@ def category_value_profile(profiled: dict[tuple[str, str], DataFrame]) -> DataFr
     w = Window.partitionBy("table_name", "column_name", "normalized")
     variants = F.when(F.col("value").isNotNull(), F.count("value").over(w).cast("long"))
     return allv.withColumn("variants", variants)
+
+
+# Reference texts for DuckDB over the raw tables, used by tests.
+_CLEAN = CLEAN_SALES_SQL
+
+_CURRENT = """
+SELECT Customer_ID, account_name, segment, home_region, signup_date, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY Customer_ID ORDER BY updated_at DESC) AS rn
+  FROM customer_accounts) WHERE rn = 1
+"""
+
+CURRENT_ACCOUNTS_SQL = _CURRENT
+
+ACCOUNT_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (Customer_ID, updated_at) * FROM customer_accounts)
+SELECT Customer_ID, segment, home_region, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY Customer_ID ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY Customer_ID ORDER BY updated_at) IS NULL AS is_current
+FROM v
+"""
+
+ORPHAN_CUSTOMERS_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Customer_ID, CAST(count(*) AS BIGINT) AS transactions, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue,
+       min(Month) AS first_month, max(Month) AS last_month
+FROM clean WHERE Customer_ID NOT IN (SELECT Customer_ID FROM customer_accounts WHERE Customer_ID IS NOT NULL)
+GROUP BY Customer_ID
+"""
+
+DORMANT_ACCOUNTS_SQL = f"""
+WITH clean AS ({_CLEAN}), cur AS ({_CURRENT})
+SELECT Customer_ID, segment, home_region, signup_date FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM clean WHERE clean.Customer_ID = cur.Customer_ID)
+"""
+
+REVENUE_BY_SEGMENT_SQL = f"""
+WITH clean AS ({_CLEAN}), cur AS ({_CURRENT}),
+s AS (SELECT clean.*, coalesce(cur.segment, 'Unassigned') AS seg
+      FROM clean LEFT JOIN cur ON cur.Customer_ID = clean.Customer_ID)
+SELECT Month, seg AS segment, CAST(count(DISTINCT Customer_ID) AS BIGINT) AS customers,
+       CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(Profit) AS DECIMAL(18,2)) AS profit
+FROM s GROUP BY Month, seg ORDER BY Month, segment
+"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.frames import join_dimension
-from tillroll.functions.numeric import decimal_sum, pct, to_cents
+from tillroll.functions.numeric import decimal_sum, pct, pct_sql, to_cents
+from tillroll.operators.cleaning import CLEAN_SALES_SQL
 
 
 def _priced(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,3 +75,31 @@ def price_anomaly_scores(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
                          F.col("_median").alias("median_price"), F.col("_mad").alias("mad"),
                          score.alias("score"),
                          F.coalesce(F.abs(score) > 3.5, F.lit(False)).alias("is_anomaly"))
+
+
+# Reference texts for DuckDB over the raw tables, used by tests.
+_PRICED = f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+cat AS (SELECT Product, CAST(list_price AS DECIMAL(18,2)) AS list_price,
+               CAST(standard_cost AS DECIMAL(18,2)) AS standard_cost FROM product_catalog),
+priced AS (SELECT clean.*, cat.list_price, cat.standard_cost FROM clean JOIN cat USING (Product))
+"""
+
+PRICE_REALIZATION_SQL = f"""{_PRICED}
+SELECT Month, Product, CAST(sum(Quantity) AS BIGINT) AS units, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum(Quantity * list_price) AS DECIMAL(18,2)) AS list_revenue,
+       {pct_sql('sum(Revenue)', 'sum(Quantity * list_price)')} AS realization_pct
+FROM priced GROUP BY Month, Product ORDER BY Month, Product
+"""
+
+OFF_LIST_PRICE_SALES_SQL = f"""{_PRICED}
+SELECT ingest_seq, Transaction_ID, Product, Unit_Price, list_price,
+       {pct_sql('Unit_Price', 'list_price')} AS price_ratio_pct
+FROM priced WHERE Unit_Price < 0.85 * list_price OR Unit_Price > 1.10 * list_price
+"""
+
+COST_MISMATCH_SQL = f"""{_PRICED}
+SELECT Product, CAST(count(*) AS BIGINT) AS mismatched_rows,
+       CAST(sum(Quantity * (Unit_Cost - standard_cost)) AS DECIMAL(18,2)) AS cost_delta
+FROM priced WHERE Unit_Cost <> standard_cost GROUP BY Product ORDER BY Product
+"""

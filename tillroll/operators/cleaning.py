@@ -358,3 +358,66 @@ SELECT CAST(raw_rows AS BIGINT) AS raw_rows,
        CAST(raw_rows - (SELECT count(*) FROM clean) AS BIGINT) AS rows_removed
 FROM raw
 """
+
+# Every raw record with its first-copy flag and value-rule flags, for DuckDB.
+RECORD_FLAGS_SQL = r"""
+WITH r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY Transaction_ID ORDER BY ingest_seq) = 1 AS is_first,
+    CASE WHEN regexp_full_match(Date, '(\d{4})-(\d{2})-(\d{2})( ([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?')
+         THEN try_strptime(Date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS ts,
+    CASE WHEN isnan(Unit_Price) OR isinf(Unit_Price) THEN NULL
+         ELSE TRY_CAST(Unit_Price AS DECIMAL(18,2)) END AS price,
+    CASE WHEN isnan(Unit_Cost) OR isinf(Unit_Cost) THEN NULL
+         ELSE TRY_CAST(Unit_Cost AS DECIMAL(18,2)) END AS cost
+  FROM pos_transactions)
+SELECT *, ts IS NOT NULL AS date_ok, Customer_ID IS NOT NULL AS customer_ok,
+       coalesce(Quantity > 0, false) AS quantity_ok, coalesce(price > 0, false) AS price_ok,
+       coalesce(cost >= 0, false) AS cost_ok
+FROM r
+"""
+
+DATA_QUALITY_BY_MONTH_SQL = f"""
+WITH f AS ({RECORD_FLAGS_SQL})
+SELECT CASE WHEN date_ok THEN strftime(ts, '%Y-%m') ELSE 'invalid' END AS Month,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE NOT is_first) AS BIGINT) AS duplicate_records,
+       CAST(count(*) FILTER (WHERE Region IS NULL) AS BIGINT) AS null_region,
+       CAST(count(*) FILTER (WHERE Customer_ID IS NULL) AS BIGINT) AS null_customer,
+       CAST(count(*) FILTER (WHERE Quantity <= 0) AS BIGINT) AS invalid_quantity,
+       CAST(count(*) FILTER (WHERE NOT isnan(Unit_Price) AND Unit_Price <= 0) AS BIGINT) AS invalid_price,
+       CAST(count(*) FILTER (WHERE is_first AND date_ok AND customer_ok AND quantity_ok AND price_ok
+                                   AND cost_ok) AS BIGINT) AS clean_rows
+FROM f GROUP BY 1
+"""
+
+REJECTED_ROWS_QUARANTINE_SQL = f"""
+WITH f AS ({RECORD_FLAGS_SQL})
+SELECT ingest_seq, Transaction_ID, Date, Customer_ID, Region, Product, Quantity, Unit_Price, Unit_Cost,
+       loaded_at,
+       list_filter([CASE WHEN NOT is_first THEN 'duplicate_id' END,
+                    CASE WHEN NOT date_ok THEN 'bad_date' END,
+                    CASE WHEN NOT customer_ok THEN 'missing_customer' END,
+                    CASE WHEN NOT quantity_ok THEN 'bad_quantity' END,
+                    CASE WHEN NOT price_ok THEN 'bad_price' END,
+                    CASE WHEN NOT cost_ok THEN 'bad_cost' END], lambda x: x IS NOT NULL) AS reasons
+FROM f WHERE NOT (is_first AND date_ok AND customer_ok AND quantity_ok AND price_ok AND cost_ok)
+"""
+
+
+def _differs_sql(c: str) -> str:
+    return (f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) "
+            f"THEN '{c}' END")
+
+
+DUPLICATE_CONFLICTS_SQL = f"""
+WITH f AS ({RECORD_FLAGS_SQL})
+SELECT Transaction_ID, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT (Transaction_ID, Date, Customer_ID, Region, Product, Quantity, Unit_Price,
+                            Unit_Cost)) AS BIGINT) AS versions,
+       min(ingest_seq) AS first_seq,
+       list_filter([{', '.join(_differs_sql(c) for c in sorted(BUSINESS_COLUMNS))}],
+                   lambda x: x IS NOT NULL) AS conflicting_columns,
+       arg_min(date_ok AND customer_ok AND quantity_ok AND price_ok AND cost_ok, ingest_seq) AS kept_is_valid
+FROM f WHERE Transaction_ID IS NOT NULL GROUP BY Transaction_ID HAVING count(*) >= 2
+"""

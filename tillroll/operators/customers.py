@@ -13,8 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import decimal_sum, money, pct, scaled_ratio
-from tillroll.schema import MONEY, PERCENT
+from tillroll.functions.numeric import decimal_sum, pct, pct_sql, ratio_sql, scaled_ratio
+from tillroll.operators.cleaning import CLEAN_SALES_SQL
+from tillroll.schema import PERCENT
 
 
 def count_below(values: DataFrame, value: str, buckets: int = 64,
@@ -187,3 +188,89 @@ def top_products_per_region(sales: DataFrame, k: int = 3) -> DataFrame:
             .where(F.col("rank") <= k)
             .select("Region", "rank", "Product", "revenue")
             .orderBy("Region", "rank"))
+
+
+# Reference texts for DuckDB over the raw tables, used by tests.
+_CLEAN = CLEAN_SALES_SQL
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Customer_ID, min(Month) AS first_month, max(Month) AS last_month,
+       CAST(count(DISTINCT Month) AS BIGINT) AS active_months, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(Profit) AS DECIMAL(18,2)) AS profit,
+       CAST(count(DISTINCT Region) AS BIGINT) AS regions
+FROM clean GROUP BY Customer_ID
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+c AS (SELECT Customer_ID, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue, count(*) AS transactions
+      FROM clean GROUP BY Customer_ID),
+t AS (SELECT sum(Revenue) AS total FROM clean),
+r AS (SELECT row_number() OVER (ORDER BY revenue DESC, Customer_ID) AS rank, * FROM c)
+SELECT CAST(rank AS BIGINT) AS rank, Customer_ID, revenue, CAST(transactions AS BIGINT) AS transactions,
+       {pct_sql('revenue', 'total')} AS share_pct
+FROM r, t WHERE rank <= 100 ORDER BY rank
+"""
+
+CUSTOMER_CONCENTRATION_SQL = f"""
+WITH clean AS ({_CLEAN}),
+c AS (SELECT Customer_ID, sum(Revenue) AS revenue FROM clean GROUP BY Customer_ID),
+r AS (SELECT revenue, row_number() OVER (ORDER BY revenue DESC, Customer_ID) AS rn FROM c),
+n AS (SELECT count(*) AS n, sum(revenue) AS t FROM c),
+s AS (SELECT n.n, n.t,
+             sum(revenue) FILTER (WHERE rn <= 1) AS s1,
+             sum(revenue) FILTER (WHERE rn <= (n.n + 99) // 100) AS s100,
+             sum(revenue) FILTER (WHERE rn <= (n.n + 9) // 10) AS s10
+      FROM r, n GROUP BY n.n, n.t)
+SELECT CAST(n AS BIGINT) AS customers, {pct_sql('s1', 't')} AS top1_share_pct,
+       {pct_sql('s100', 't')} AS top_1pct_share_pct, {pct_sql('s10', 't')} AS top_10pct_share_pct
+FROM s
+"""
+
+INTER_PURCHASE_INTERVALS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+d AS (SELECT DISTINCT Customer_ID, CAST(Date AS DATE) AS day FROM clean),
+g AS (SELECT Customer_ID, day, day - lag(day) OVER (PARTITION BY Customer_ID ORDER BY day) AS gap FROM d),
+a AS (SELECT Customer_ID, count(*) AS n, max(day) - min(day) AS span, max(gap) AS max_gap
+      FROM g GROUP BY Customer_ID HAVING count(*) >= 2)
+SELECT Customer_ID, CAST(n AS BIGINT) AS purchase_days,
+       {ratio_sql('span', 'n - 1', 1, 'DECIMAL(12,2)')} AS mean_gap_days,
+       CAST(max_gap AS BIGINT) AS max_gap_days
+FROM a
+"""
+
+BASKET_FREQUENCY_SQL = f"""
+WITH clean AS ({_CLEAN}),
+b AS (SELECT Month, Customer_ID, count(*) AS n FROM clean GROUP BY Month, Customer_ID)
+SELECT Month, CAST(n AS BIGINT) AS transactions, CAST(count(*) AS BIGINT) AS customers
+FROM b GROUP BY Month, n ORDER BY Month, n
+"""
+
+TOP_PRODUCTS_PER_REGION_SQL = f"""
+WITH clean AS ({_CLEAN}),
+p AS (SELECT Region, Product, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue
+      FROM clean WHERE Product IS NOT NULL GROUP BY Region, Product),
+r AS (SELECT *, row_number() OVER (PARTITION BY Region ORDER BY revenue DESC, Product) AS rank FROM p)
+SELECT Region, CAST(rank AS BIGINT) AS rank, Product, revenue FROM r WHERE rank <= 3
+ORDER BY Region, rank
+"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH clean AS ({_CLEAN}),
+c AS (SELECT Customer_ID, DATE '2026-01-01' - max(CAST(Date AS DATE)) AS recency_days,
+             count(*) AS frequency, CAST(sum(Revenue) AS DECIMAL(18,2)) AS monetary
+      FROM clean GROUP BY Customer_ID),
+b AS (SELECT *, count(*) OVER () AS n,
+             rank() OVER (ORDER BY recency_days DESC) - 1 AS br,
+             rank() OVER (ORDER BY frequency) - 1 AS bf,
+             rank() OVER (ORDER BY monetary) - 1 AS bm FROM c),
+s AS (SELECT Customer_ID, recency_days, frequency, monetary,
+             1 + (5 * br) // n AS r_score, 1 + (5 * bf) // n AS f_score, 1 + (5 * bm) // n AS m_score
+      FROM b)
+SELECT Customer_ID, CAST(recency_days AS BIGINT) AS recency_days, CAST(frequency AS BIGINT) AS frequency,
+       monetary, CAST(r_score AS BIGINT) AS r_score, CAST(f_score AS BIGINT) AS f_score,
+       CAST(m_score AS BIGINT) AS m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM s
+"""

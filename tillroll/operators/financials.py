@@ -351,3 +351,122 @@ SELECT day, CAST(transactions AS BIGINT) AS transactions, revenue,
        {_ratio_sql('s7', '7', 1, 'DECIMAL(18,2)')} AS avg_7d
 FROM s ORDER BY day
 """
+
+_MONTH_OF = "printf('%04d-%02d', ({m}) // 12, ({m}) % 12 + 1)"
+
+QUARTERLY_FINANCIALS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+q AS (SELECT printf('%04d-Q%d', year(Date), quarter(Date)) AS Quarter, count(*) AS Transactions,
+             count(DISTINCT Customer_ID) AS Active_Customers,
+             CAST(sum(Revenue) AS DECIMAL(18,2)) AS Revenue, CAST(sum(Cost) AS DECIMAL(18,2)) AS Cost,
+             CAST(sum(Profit) AS DECIMAL(18,2)) AS Profit
+      FROM clean GROUP BY 1),
+g AS (SELECT *, lag(Revenue) OVER (ORDER BY Quarter) AS prev FROM q)
+SELECT Quarter, CAST(Transactions AS BIGINT) AS Transactions,
+       CAST(Active_Customers AS BIGINT) AS Active_Customers, Revenue, Cost, Profit,
+       {_pct_sql('Profit', 'Revenue')} AS Profit_Margin_Pct,
+       {_pct_sql('Revenue - prev', 'prev')} AS Revenue_Growth_Pct
+FROM g ORDER BY Quarter
+"""
+
+PRODUCT_MONTHLY_MIX_SQL = f"""
+WITH clean AS ({_CLEAN}),
+p AS (SELECT Month, Product, sum(Quantity) AS units, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue
+      FROM clean GROUP BY Month, Product),
+t AS (SELECT *, sum(revenue) OVER (PARTITION BY Month) AS total FROM p)
+SELECT Month, Product, CAST(units AS BIGINT) AS units, revenue,
+       {_pct_sql('revenue', 'total')} AS revenue_share_pct
+FROM t
+"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = f"""
+WITH clean AS ({_CLEAN}),
+m AS (SELECT year(Date) * 12 + month(Date) - 1 AS mi, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue
+      FROM clean GROUP BY 1)
+SELECT {_MONTH_OF.format(m='c.mi')} AS Month, c.revenue, p.revenue AS prior_year_revenue,
+       {_pct_sql('c.revenue - p.revenue', 'p.revenue')} AS yoy_growth_pct
+FROM m c LEFT JOIN m p ON p.mi = c.mi - 12 ORDER BY 1
+"""
+
+ROLLING_THREE_MONTH_REVENUE_SQL = f"""
+WITH clean AS ({_CLEAN}),
+r AS (SELECT year(Date) * 12 + month(Date) - 1 AS mi, Customer_ID, Revenue FROM clean),
+months AS (SELECT DISTINCT mi FROM r)
+SELECT {_MONTH_OF.format(m='months.mi')} AS Month,
+       CAST(sum(r.Revenue) AS DECIMAL(18,2)) AS revenue_3m,
+       CAST(count(*) AS BIGINT) AS transactions_3m,
+       CAST(count(DISTINCT r.Customer_ID) AS BIGINT) AS customers_3m
+FROM months JOIN r ON r.mi BETWEEN months.mi - 2 AND months.mi
+GROUP BY months.mi ORDER BY 1
+"""
+
+YEAR_TO_DATE_REVENUE_SQL = f"""
+WITH clean AS ({_CLEAN}),
+m AS (SELECT year(Date) AS y, year(Date) * 12 + month(Date) - 1 AS mi,
+             sum(Revenue) AS rev, sum(Profit) AS profit FROM clean GROUP BY 1, 2)
+SELECT {_MONTH_OF.format(m='mi')} AS Month,
+       CAST(sum(rev) OVER (PARTITION BY y ORDER BY mi) AS DECIMAL(18,2)) AS ytd_revenue,
+       CAST(sum(profit) OVER (PARTITION BY y ORDER BY mi) AS DECIMAL(18,2)) AS ytd_profit
+FROM m ORDER BY 1
+"""
+
+MONTH_CALENDAR_SQL = f"""
+WITH clean AS ({_CLEAN}),
+m AS (SELECT year(Date) * 12 + month(Date) - 1 AS mi, count(*) AS n FROM clean GROUP BY 1),
+b AS (SELECT min(mi) AS lo, max(mi) AS hi FROM m),
+cal AS (SELECT unnest(generate_series(lo, hi)) AS mi FROM b WHERE lo IS NOT NULL)
+SELECT {_MONTH_OF.format(m='cal.mi')} AS Month,
+       make_date(CAST(cal.mi // 12 AS BIGINT), CAST(cal.mi % 12 + 1 AS BIGINT), 1) AS first_day,
+       CAST(day(last_day(make_date(CAST(cal.mi // 12 AS BIGINT), CAST(cal.mi % 12 + 1 AS BIGINT), 1))) AS BIGINT) AS days,
+       CAST(coalesce(m.n, 0) AS BIGINT) AS transactions, coalesce(m.n, 0) > 0 AS has_sales
+FROM cal LEFT JOIN m USING (mi) ORDER BY 1
+"""
+
+LATE_ARRIVALS_BY_MONTH_SQL = f"""
+WITH clean AS ({_CLEAN}),
+d AS (SELECT Month, Revenue, epoch_us(loaded_at) - epoch_us(Date) AS delay FROM clean)
+SELECT Month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE delay > 168 * 3600 * 1000000::BIGINT) AS BIGINT) AS late_rows,
+       CAST(coalesce(sum(Revenue) FILTER (WHERE delay > 168 * 3600 * 1000000::BIGINT), 0) AS DECIMAL(18,2)) AS late_revenue,
+       CAST(max(floor(delay / 86400000000.0)) AS BIGINT) AS max_delay_days
+FROM d GROUP BY Month ORDER BY Month
+"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH clean AS ({_CLEAN}),
+c AS (SELECT Month, Revenue, epoch_us(loaded_at) >=
+             epoch_us(date_trunc('month', Date) + INTERVAL 1 MONTH + INTERVAL 5 DAY) AS after
+      FROM clean)
+SELECT Month,
+       CAST(coalesce(sum(Revenue) FILTER (WHERE NOT after), 0) AS DECIMAL(18,2)) AS revenue_at_close,
+       CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue_final,
+       CAST(sum(Revenue) - coalesce(sum(Revenue) FILTER (WHERE NOT after), 0) AS DECIMAL(18,2)) AS restated_revenue,
+       CAST(count(*) FILTER (WHERE after) AS BIGINT) AS rows_after_close
+FROM c GROUP BY Month ORDER BY Month
+"""
+
+REGION_PRODUCT_ROLLUP_SQL = f"""
+WITH clean AS ({_CLEAN}),
+r AS (SELECT grouping(Region, Product) AS g, Region, Product, count(*) AS transactions,
+             CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(Profit) AS DECIMAL(18,2)) AS profit
+      FROM clean GROUP BY ROLLUP (Region, Product))
+SELECT CASE g WHEN 0 THEN 'region_product' WHEN 1 THEN 'region' ELSE 'total' END AS level,
+       Region, Product, CAST(transactions AS BIGINT) AS transactions, revenue, profit,
+       {_pct_sql('profit', 'revenue')} AS margin_pct
+FROM r
+"""
+
+MONTHLY_TOTALS_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Month, CAST(count(*) AS BIGINT) AS Transactions,
+       CAST(count(DISTINCT Customer_ID) AS BIGINT) AS Active_Customers,
+       CAST(sum(Revenue) AS DECIMAL(18,2)) AS Revenue, CAST(sum(Cost) AS DECIMAL(18,2)) AS Cost,
+       CAST(sum(Profit) AS DECIMAL(18,2)) AS Profit
+FROM clean GROUP BY Month ORDER BY Month
+"""
+
+MONTH_PARTITIONS_SQL = f"""
+WITH clean AS ({_CLEAN})
+SELECT Month, CAST(count(*) AS BIGINT) AS rows, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue
+FROM clean GROUP BY Month ORDER BY Month
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import index_to_label, month_index
 from tillroll.functions.numeric import average, decimal_sum, money, pct, zero_if_null
 from tillroll.schema import MONEY, UNASSIGNED_SEGMENT
-from tillroll.functions.numeric import pct_sql as _pct_sql
+from tillroll.functions.numeric import pct_sql as _pct_sql, ratio_sql as _ratio_sql
 from tillroll.operators.cleaning import CLEAN_SALES_SQL as _CLEAN
 
 
@@ -349,3 +349,101 @@ SELECT Customer_ID, printf('%04d-%02d', min(m) // 12, min(m) % 12 + 1) AS streak
        printf('%04d-%02d', max(m) // 12, max(m) % 12 + 1) AS streak_end, CAST(count(*) AS BIGINT) AS months
 FROM isl GROUP BY Customer_ID, g
 """
+
+_MONTH_OF = "printf('%04d-%02d', ({m}) // 12, ({m}) % 12 + 1)"
+
+_ACTIVITY_SPEND_SQL = f"""
+clean AS ({_CLEAN}),
+cm AS (SELECT Customer_ID, year(Date) * 12 + month(Date) - 1 AS m, count(*) AS transactions,
+              sum(Revenue) AS revenue, sum(Profit) AS profit FROM clean GROUP BY 1, 2),
+nb AS (SELECT *, lag(m) OVER (PARTITION BY Customer_ID ORDER BY m) AS prev_m,
+              lead(m) OVER (PARTITION BY Customer_ID ORDER BY m) AS next_m FROM cm),
+months AS (SELECT DISTINCT m FROM cm)
+"""
+
+CUSTOMER_MONTHLY_ACTIVITY_SQL = f"""
+WITH {_ACTIVITY_SPEND_SQL}
+SELECT Customer_ID, {_MONTH_OF.format(m='m')} AS Month, CAST(transactions AS BIGINT) AS transactions,
+       CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(profit AS DECIMAL(18,2)) AS profit,
+       CASE WHEN prev_m IS NULL THEN NULL ELSE {_MONTH_OF.format(m='prev_m')} END AS previous_month,
+       CASE WHEN prev_m IS NULL THEN 'first' WHEN prev_m = m - 1 THEN 'retained' ELSE 'returning' END AS status
+FROM nb
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""
+WITH {_ACTIVITY_SPEND_SQL}
+SELECT {_MONTH_OF.format(m='m')} AS Month,
+       CAST(coalesce(sum(revenue) FILTER (WHERE prev_m IS NULL), 0) AS DECIMAL(18,2)) AS first_revenue,
+       CAST(coalesce(sum(revenue) FILTER (WHERE prev_m = m - 1), 0) AS DECIMAL(18,2)) AS retained_revenue,
+       CAST(coalesce(sum(revenue) FILTER (WHERE prev_m < m - 1), 0) AS DECIMAL(18,2)) AS returning_revenue,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS total_revenue
+FROM nb GROUP BY m ORDER BY 1
+"""
+
+REACTIVATED_CUSTOMERS_SQL = f"""
+WITH {_ACTIVITY_SPEND_SQL}
+SELECT {_MONTH_OF.format(m='m')} AS Month,
+       CAST(count(*) FILTER (WHERE prev_m IS NULL OR prev_m < m - 1) AS BIGINT) AS new_users,
+       CAST(count(*) FILTER (WHERE prev_m IS NULL) AS BIGINT) AS first_time_users,
+       CAST(count(*) FILTER (WHERE prev_m < m - 1) AS BIGINT) AS returning_users,
+       {_pct_sql('count(*) FILTER (WHERE prev_m < m - 1)', 'count(*) FILTER (WHERE prev_m IS NULL OR prev_m < m - 1)')} AS returning_pct
+FROM nb WHERE m - 1 IN (SELECT m FROM months) GROUP BY m ORDER BY 1
+"""
+
+NET_REVENUE_RETENTION_SQL = f"""
+WITH {_ACTIVITY_SPEND_SQL},
+base AS (SELECT m + 1 AS m, count(*) AS base_customers, sum(revenue) AS base_revenue FROM cm GROUP BY m),
+kept AS (SELECT m, sum(revenue) FILTER (WHERE prev_m = m - 1) AS retained FROM nb GROUP BY m)
+SELECT {_MONTH_OF.format(m='kept.m')} AS Month, CAST(base_customers AS BIGINT) AS base_customers,
+       CAST(base_revenue AS DECIMAL(18,2)) AS base_revenue,
+       CAST(coalesce(retained, 0) AS DECIMAL(18,2)) AS retained_revenue,
+       {_pct_sql('coalesce(retained, 0)', 'base_revenue')} AS nrr_pct
+FROM kept JOIN base USING (m) ORDER BY 1
+"""
+
+COHORT_REVENUE_SQL = f"""
+WITH {_ACTIVITY_SPEND_SQL},
+co AS (SELECT *, min(m) OVER (PARTITION BY Customer_ID) AS cohort FROM cm),
+cells AS (SELECT cohort, m - cohort AS age, sum(revenue) AS revenue, count(*) AS active FROM co GROUP BY 1, 2),
+sized AS (SELECT c.*, s.active AS size,
+                 sum(c.revenue) OVER (PARTITION BY c.cohort ORDER BY c.age) AS cum
+          FROM cells c JOIN cells s ON s.cohort = c.cohort AND s.age = 0)
+SELECT {_MONTH_OF.format(m='cohort')} AS cohort, CAST(age AS BIGINT) AS age,
+       CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(cum AS DECIMAL(18,2)) AS cumulative_revenue,
+       {_ratio_sql('cum', 'size', 1, 'DECIMAL(18,2)')} AS revenue_per_customer
+FROM sized ORDER BY 1, 2
+"""
+
+CHURN_BY_SEGMENT_SQL = f"""
+WITH {_ACTIVITY_SPEND_SQL},
+cur AS (SELECT Customer_ID, segment FROM (
+          SELECT *, row_number() OVER (PARTITION BY Customer_ID ORDER BY updated_at DESC) AS rn
+          FROM customer_accounts) WHERE rn = 1),
+b AS (SELECT nb.m + 1 AS m, coalesce(cur.segment, 'Unassigned') AS segment,
+             count(*) AS previous, count(*) FILTER (WHERE next_m = nb.m + 1) AS retained
+      FROM nb LEFT JOIN cur USING (Customer_ID)
+      WHERE nb.m + 1 IN (SELECT m FROM months) GROUP BY 1, 2)
+SELECT {_MONTH_OF.format(m='m')} AS Month, segment, CAST(previous AS BIGINT) AS Previous_Users,
+       CAST(retained AS BIGINT) AS Retained_Users, CAST(previous - retained AS BIGINT) AS Churned_Users,
+       {_pct_sql('previous - retained', 'previous')} AS Churn_Rate_Pct
+FROM b ORDER BY 1, 2
+"""
+
+RETENTION_MARKOV_STEADY_STATE_SQL = f"""
+WITH {_ACTIVITY_SPEND_SQL},
+w AS (SELECT Customer_ID, m FROM cm WHERE m BETWEEN 2023 * 12 AND 2025 * 12 + 11),
+firsts AS (SELECT Customer_ID, min(m) AS f FROM w GROUP BY Customer_ID),
+grid AS (SELECT firsts.Customer_ID, unnest(generate_series(f, 2025 * 12 + 11)) AS m FROM firsts),
+st AS (SELECT g.Customer_ID, g.m, w.m IS NOT NULL AS active
+       FROM grid g LEFT JOIN w ON w.Customer_ID = g.Customer_ID AND w.m = g.m),
+tr AS (SELECT lag(active) OVER (PARTITION BY Customer_ID ORDER BY m) AS a0, active AS a1 FROM st),
+c AS (SELECT count(*) FILTER (WHERE a0 AND a1) AS aa, count(*) FILTER (WHERE a0 AND NOT a1) AS al,
+             count(*) FILTER (WHERE NOT a0 AND a1) AS la, count(*) FILTER (WHERE NOT a0 AND NOT a1) AS ll
+      FROM tr WHERE a0 IS NOT NULL),
+p AS (SELECT *, CASE WHEN aa + al > 0 THEN aa / (aa + al) END AS p_stay,
+             CASE WHEN la + ll > 0 THEN la / (la + ll) END AS p_return FROM c)
+SELECT CAST(aa AS BIGINT) AS aa, CAST(al AS BIGINT) AS al, CAST(la AS BIGINT) AS la, CAST(ll AS BIGINT) AS ll,
+       CAST(p_stay AS DOUBLE) AS p_stay, CAST(p_return AS DOUBLE) AS p_return,
+       CAST(CASE WHEN p_return + 1 - p_stay <> 0 THEN p_return / (p_return + 1 - p_stay) END AS DOUBLE) AS steady_active_share
+FROM p
+"""
