@@ -9,6 +9,7 @@ DataFrame, so the same code runs on other sources.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_sales(tables.pos_transactions(spark, base_dir))
 
 
+def _small_result_from_shared_sales(spark: SparkSession, base_dir: str, build) -> DataFrame:
+    """Clean the raw records once, persist them for every report ``build``
+    derives from them, and return ``build``'s result (a handful of rows:
+    one per month, region or product at most) as a new DataFrame.
+
+    Without this each report branch would deduplicate the raw table again.
+    """
+    sales = _sales(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = build(sales)
+        return spark.createDataFrame(result.collect(), result.schema)
+    finally:
+        sales.unpersist()
+
+
 # -- cleaning and data quality ------------------------------------------------
 
 def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,21 +287,29 @@ def revenue_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- run-level outputs --------------------------------------------------------
 
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = _sales(spark, base_dir)
-    return reports.executive_summary(
-        sales, financials.monthly_financials(sales), retention.customer_churn(sales),
-        financials.dimension_summary(sales))
+    def build(sales: DataFrame) -> DataFrame:
+        return reports.executive_summary(
+            sales, financials.monthly_financials(sales), retention.customer_churn(sales),
+            financials.dimension_summary(sales))
+    return _small_result_from_shared_sales(spark, base_dir, build)
 
 
 def dashboard_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = _sales(spark, base_dir)
-    return reports.dashboard_series(financials.monthly_financials(sales),
-                                    retention.customer_churn(sales), sales)
+    def build(sales: DataFrame) -> DataFrame:
+        return reports.dashboard_series(financials.monthly_financials(sales),
+                                        retention.customer_churn(sales), sales)
+    return _small_result_from_shared_sales(spark, base_dir, build)
 
 
 def run_record_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.run_record_json(validation_report(spark, base_dir),
-                                   executive_summary(spark, base_dir))
+    raw = tables.pos_transactions(spark, base_dir)
+
+    def build(sales: DataFrame) -> DataFrame:
+        summary = reports.executive_summary(
+            sales, financials.monthly_financials(sales), retention.customer_churn(sales),
+            financials.dimension_summary(sales))
+        return reports.run_record_json(cleaning.validation_report(raw, sales), summary)
+    return _small_result_from_shared_sales(spark, base_dir, build)
 
 
 # -- partner feed -------------------------------------------------------------
@@ -332,13 +356,13 @@ def audit_clean_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_financials(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = _sales(spark, base_dir)
-    return audits.audit_financials(sales, financials.monthly_financials(sales))
+    return _small_result_from_shared_sales(
+        spark, base_dir, lambda sales: audits.audit_financials(sales, financials.monthly_financials(sales)))
 
 
 def audit_churn(spark: SparkSession, base_dir: str) -> DataFrame:
-    sales = _sales(spark, base_dir)
-    return audits.audit_churn(sales, retention.customer_churn(sales))
+    return _small_result_from_shared_sales(
+        spark, base_dir, lambda sales: audits.audit_churn(sales, retention.customer_churn(sales)))
 
 
 def audit_table_equality(spark: SparkSession, base_dir: str) -> DataFrame:

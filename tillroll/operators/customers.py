@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import decimal_sum, pct, pct_sql, ratio_sql, scaled_ratio
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
+from tillroll.session import materialize
 from tillroll.schema import PERCENT
 
 
@@ -85,6 +86,8 @@ def customer_rfm_scores(sales: DataFrame, reference_date: str = "2026-01-01") ->
                 .cast("long").alias("recency_days"),
                 F.count(F.lit(1)).cast("long").alias("frequency"),
                 decimal_sum("Revenue").alias("monetary")))
+    # The customer table feeds three rankings and a count; it is written once.
+    per = materialize(per)
     # N is one number; it is fetched once and used as a literal.
     n = per.count()
     scored = per
@@ -130,7 +133,7 @@ def customer_concentration(sales: DataFrame) -> DataFrame:
     strictly above each distinct revenue value, so ties are handled exactly
     and no global sort is needed.
     """
-    per = sales.groupBy("Customer_ID").agg(F.sum("Revenue").alias("revenue"))
+    per = materialize(sales.groupBy("Customer_ID").agg(F.sum("Revenue").alias("revenue")))
     ranked = count_below(per.select((-F.col("revenue")).alias("_neg")), "_neg")
     # N and T are two numbers, fetched once and used as literals.
     stats = per.agg(F.count(F.lit(1)).alias("N"), F.sum("revenue").alias("T")).first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def recommended_conf(cores: int = 8) -> dict[str, str]:
@@ -54,3 +54,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared working folder for one run."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder with a reliable checkpoint and
+    return a DataFrame that reads it back, cutting its lineage.
+
+    Used where one intermediate feeds several passes (sampling for bucket
+    boundaries, counts, joins) so the raw data is read and deduplicated only
+    once, and a lost executor costs a re-read of the checkpoint rather than a
+    recomputation from the raw table.  Never a machine-local checkpoint.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_dir(df.sparkSession), "checkpoints"))
+    return df.checkpoint(eager=True)
