@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY
+from tillroll.session import materialize
 
 
 def approx_active_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -74,7 +75,10 @@ def approx_heavy_customers(sales: DataFrame, share: float = 0.01, k: int = 2000)
     """
     summaries = sales.select("Customer_ID").mapInPandas(
         _misra_gries("Customer_ID", k), "Customer_ID string, count long")
-    merged = summaries.groupBy("Customer_ID").agg(F.sum("count").alias("estimated_rows"))
+    # At most k + 1 rows per partition survive the summaries; they are
+    # written once because both N and the report read them.
+    merged = materialize(summaries.groupBy("Customer_ID")
+                         .agg(F.sum("count").alias("estimated_rows")))
     # N travels as the null-key row of every partition's summary.
     n = merged.where(F.col("Customer_ID").isNull()).select("estimated_rows").first()
     total = n[0] if n and n[0] else 0

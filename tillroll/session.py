@@ -23,6 +23,10 @@ def recommended_conf(cores: int = 8) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (first arrival per transaction ID) can outgrow the
+        # heap at scale; RocksDB keeps it on local disk, checkpointed.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
