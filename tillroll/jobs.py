@@ -459,3 +459,13 @@ def sql_customer_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 def sql_dimension_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region × product summary run as Spark SQL text over the clean facts view."""
     return sql_reports.run_sql_reports(spark, _sales(spark, base_dir))["dimension_summary"]
+
+
+# -- further catalog reports --------------------------------------------------
+
+def product_line_financials(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cat.product_line_financials(_sales(spark, base_dir), tables.product_catalog(spark, base_dir))
+
+
+def off_lifecycle_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cat.off_lifecycle_sales(_sales(spark, base_dir), tables.product_catalog(spark, base_dir))

@@ -103,3 +103,58 @@ SELECT Product, CAST(count(*) AS BIGINT) AS mismatched_rows,
        CAST(sum(Quantity * (Unit_Cost - standard_cost)) AS DECIMAL(18,2)) AS cost_delta
 FROM priced WHERE Unit_Cost <> standard_cost GROUP BY Product ORDER BY Product
 """
+
+
+UNCATALOGED = "Uncataloged"
+
+
+def product_line_financials(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Monthly transactions, revenue, cost, profit and margin per catalog
+    product line; products missing from the catalog (or null) are one line,
+    'Uncataloged', so the lines add up to the monthly totals."""
+    lines = catalog.select("Product", "product_line")
+    joined = join_dimension(sales, lines, "Product", "left")
+    line = F.coalesce(F.col("product_line"), F.lit(UNCATALOGED))
+    return (joined.groupBy("Month", line.alias("product_line"))
+            .agg(F.count(F.lit(1)).cast("long").alias("transactions"),
+                 decimal_sum("Revenue").alias("revenue"),
+                 decimal_sum("Cost").alias("cost"),
+                 decimal_sum("Profit").alias("profit"))
+            .withColumn("margin_pct", pct("profit", "revenue"))
+            .orderBy("Month", "product_line"))
+
+
+def off_lifecycle_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Accepted sales of catalog products dated before the product's launch
+    date or after its retired date, for catalog and pricing review."""
+    life = catalog.select("Product", "launch_date", "retired_date")
+    joined = join_dimension(sales, life, "Product", "inner")
+    day = F.to_date("Date")
+    early = day < F.col("launch_date")
+    late = F.col("retired_date").isNotNull() & (day > F.col("retired_date"))
+    return (joined.where(early | late)
+            .select("ingest_seq", "Transaction_ID", "Product", day.alias("sale_date"),
+                    "launch_date", "retired_date",
+                    F.when(early, F.lit("before_launch")).otherwise(F.lit("after_retirement"))
+                    .alias("reason"),
+                    "Revenue"))
+
+
+PRODUCT_LINE_FINANCIALS_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+j AS (SELECT clean.*, coalesce(c.product_line, 'Uncataloged') AS line
+      FROM clean LEFT JOIN product_catalog c USING (Product))
+SELECT Month, line AS product_line, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(Cost) AS DECIMAL(18,2)) AS cost,
+       CAST(sum(Profit) AS DECIMAL(18,2)) AS profit, {pct_sql('sum(Profit)', 'sum(Revenue)')} AS margin_pct
+FROM j GROUP BY Month, line ORDER BY Month, product_line
+"""
+
+OFF_LIFECYCLE_SALES_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL})
+SELECT ingest_seq, Transaction_ID, Product, CAST(Date AS DATE) AS sale_date, launch_date, retired_date,
+       CASE WHEN CAST(Date AS DATE) < launch_date THEN 'before_launch' ELSE 'after_retirement' END AS reason,
+       Revenue
+FROM clean JOIN product_catalog USING (Product)
+WHERE CAST(Date AS DATE) < launch_date OR (retired_date IS NOT NULL AND CAST(Date AS DATE) > retired_date)
+"""
