@@ -3,6 +3,8 @@
 import json
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tillroll import jobs
 from tillroll.operators import accounts, catalog, cleaning
 from tillroll.sources import feed, tables
@@ -87,3 +89,14 @@ def test_cost_mismatch_uses_catalog_products_only(spark, odd_dir):
     cat = tables.product_catalog(spark, odd_dir)
     products = {r[0] for r in catalog.cost_mismatch(sales, cat).collect()}
     assert products <= {r[0] for r in cat.select("Product").collect()}
+
+
+def test_feed_reconciliation_adds_up(spark, odd_dir):
+    rec = jobs.feed_vs_pos_reconciliation(spark, odd_dir)
+    combined = jobs.combined_clean_sales(spark, odd_dir)
+    totals = rec.agg(F.sum("pos_transactions"), F.sum("feed_transactions"),
+                     F.sum("pos_revenue"), F.sum("feed_revenue")).first()
+    want = combined.groupBy("source").agg(F.count("*").alias("n"), F.sum("Revenue").alias("r"))
+    by_source = {r["source"]: r for r in want.collect()}
+    assert (totals[0], totals[1]) == (by_source["pos"]["n"], by_source["feed"]["n"])
+    assert (totals[2], totals[3]) == (by_source["pos"]["r"], by_source["feed"]["r"])

@@ -469,3 +469,13 @@ def product_line_financials(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def off_lifecycle_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.off_lifecycle_sales(_sales(spark, base_dir), tables.product_catalog(spark, base_dir))
+
+
+def feed_vs_pos_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-of-sale against partner-feed volume per month and region."""
+    return cleaning.feed_vs_pos_reconciliation(combined_clean_sales(spark, base_dir))
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose CRM segment changed since their first purchase."""
+    return acc.segment_migration(_sales(spark, base_dir), tables.customer_accounts(spark, base_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import wall_clock_micros
 from tillroll.functions.numeric import decimal_sum
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
 from tillroll.schema import UNASSIGNED_SEGMENT
@@ -140,3 +141,46 @@ SELECT Month, seg AS segment, CAST(count(DISTINCT Customer_ID) AS BIGINT) AS cus
        CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(Profit) AS DECIMAL(18,2)) AS profit
 FROM s GROUP BY Month, seg ORDER BY Month, segment
 """
+
+
+def segment_migration(sales: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Customers whose current CRM segment differs from the segment they had
+    when they first bought.
+
+    The segment at first purchase is that of the latest account version
+    exported at or before the first sale (read as UTC); when the account was
+    first exported after that sale, its earliest version stands in.  Null
+    segments compare equal to each other.
+    """
+    first = sales.groupBy("Customer_ID").agg(F.min("Date").alias("_first"))
+    versions = account_history(accounts).select("Customer_ID", "segment", "valid_from")
+    joined = versions.join(first, "Customer_ID")
+    before = F.unix_micros("valid_from") <= wall_clock_micros("_first")
+    per = joined.groupBy("Customer_ID").agg(
+        F.min("_first").alias("_first"),
+        F.max_by(F.struct("segment"), F.when(before, F.col("valid_from"))).alias("_at"),
+        F.min_by(F.struct("segment"), "valid_from").alias("_earliest"),
+        F.max_by(F.struct("segment"), "valid_from").alias("_current"))
+    at_first = F.coalesce(F.col("_at"), F.col("_earliest"))["segment"]
+    current = F.col("_current")["segment"]
+    return (per.where(~at_first.eqNullSafe(current))
+            .select("Customer_ID", F.to_date("_first").alias("first_purchase"),
+                    at_first.alias("segment_at_first_purchase"),
+                    current.alias("current_segment")))
+
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH clean AS ({_CLEAN}),
+f AS (SELECT Customer_ID, min(Date) AS first FROM clean GROUP BY Customer_ID),
+v AS (SELECT DISTINCT ON (Customer_ID, updated_at) Customer_ID, segment, updated_at FROM customer_accounts),
+j AS (SELECT v.*, f.first FROM v JOIN f USING (Customer_ID)),
+p AS (SELECT Customer_ID, min(first) AS first,
+             arg_max_null(segment, updated_at) FILTER (WHERE epoch_us(updated_at) <= epoch_us(first)) AS at_seg,
+             count(*) FILTER (WHERE epoch_us(updated_at) <= epoch_us(first)) AS n_before,
+             arg_min_null(segment, updated_at) AS earliest, arg_max_null(segment, updated_at) AS current
+      FROM j GROUP BY Customer_ID),
+s AS (SELECT Customer_ID, CAST(first AS DATE) AS first_purchase,
+             CASE WHEN n_before > 0 THEN at_seg ELSE earliest END AS segment_at_first_purchase,
+             current AS current_segment FROM p)
+SELECT * FROM s WHERE segment_at_first_purchase IS DISTINCT FROM current_segment
+"""

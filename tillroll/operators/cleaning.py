@@ -26,7 +26,7 @@ from pyspark.sql.types import (BooleanType, DateType, StringType, StructField,
 
 from tillroll.functions.calendar import month_index, month_label, parse_sale_date
 from tillroll.functions.frames import one_row
-from tillroll.functions.numeric import money, to_cents
+from tillroll.functions.numeric import money, pct, to_cents
 from tillroll.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, ORDER_COLUMN, UNKNOWN_REGION
 
 
@@ -421,3 +421,16 @@ SELECT Transaction_ID, CAST(count(*) AS BIGINT) AS copies,
        arg_min(date_ok AND customer_ok AND quantity_ok AND price_ok AND cost_ok, ingest_seq) AS kept_is_valid
 FROM f WHERE Transaction_ID IS NOT NULL GROUP BY Transaction_ID HAVING count(*) >= 2
 """
+
+
+def feed_vs_pos_reconciliation(combined: DataFrame) -> DataFrame:
+    """Per month and region, point-of-sale and partner-feed transactions and
+    revenue after both are cleaned together, and the feed's revenue share."""
+    is_feed = F.col("source") == "feed"
+    per = combined.groupBy("Month", "Region").agg(
+        F.count_if(~is_feed).cast("long").alias("pos_transactions"),
+        money(F.coalesce(F.sum(F.when(~is_feed, F.col("Revenue"))), F.lit(0))).alias("pos_revenue"),
+        F.count_if(is_feed).cast("long").alias("feed_transactions"),
+        money(F.coalesce(F.sum(F.when(is_feed, F.col("Revenue"))), F.lit(0))).alias("feed_revenue"))
+    total = F.col("pos_revenue") + F.col("feed_revenue")
+    return per.withColumn("feed_share_pct", pct("feed_revenue", total)).orderBy("Month", "Region")

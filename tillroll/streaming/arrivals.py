@@ -29,6 +29,7 @@ from tillroll.functions.frames import one_row
 from tillroll.functions.numeric import decimal_sum, money
 from tillroll.operators import cleaning
 from tillroll.schema import CLEAN_COLUMNS
+from tillroll.session import path_exists
 
 RAW_SCHEMA = StructType([
     StructField("ingest_seq", LongType()),
@@ -62,12 +63,6 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def new_first_records(updated: DataFrame, batch_id: int, progress_dir: str) -> DataFrame:
     """First records of the IDs that are new in this micro-batch.
 
@@ -76,7 +71,7 @@ def new_first_records(updated: DataFrame, batch_id: int, progress_dir: str) -> D
     """
     spark = updated.sparkSession
     before = None
-    if _exists(spark, progress_dir):
+    if path_exists(spark, progress_dir):
         before = (spark.read.schema("max_seq long, batch_id long").parquet(progress_dir)
                   .where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).first()[0])
     _write_batch_partition(updated.agg(F.max("last_seq").alias("max_seq")), progress_dir, batch_id)
@@ -222,7 +217,7 @@ def start_monthly_totals(raw_stream: DataFrame, state_dir: str, available_now: b
 
 
 def _read_partitions(spark: SparkSession, path: str, schema: str, before_batch: int):
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     df = spark.read.schema(f"{schema}, batch_id long").parquet(path)
     return df.where(F.col("batch_id") < before_batch)
