@@ -15,7 +15,7 @@ from tillroll.functions.numeric import money
 from tillroll.operators.retention import customer_months
 
 
-def _checks(row: DataFrame, names: list[str], value: str = "violations",
+def _as_check_rows(row: DataFrame, names: list[str], value: str = "violations",
             value_type: str = "long") -> DataFrame:
     stacked = row.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(n).cast(value_type).alias(value))
@@ -40,7 +40,7 @@ def audit_clean_rules(sales: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) - F.count_distinct(F.struct("Transaction_ID"))).alias("duplicate_transaction_id"),
         F.count_if(~measures_ok).alias("wrong_measures"),
         F.count_if(~month_ok).alias("wrong_month"))
-    return _checks(row, ["null_region", "null_date", "null_customer", "non_positive_quantity",
+    return _as_check_rows(row, ["null_region", "null_date", "null_customer", "non_positive_quantity",
                          "non_positive_price", "negative_cost", "duplicate_transaction_id",
                          "wrong_measures", "wrong_month"])
 
@@ -62,7 +62,7 @@ def audit_financials(sales: DataFrame, monthly: DataFrame) -> DataFrame:
         (F.coalesce("rep_profit", zero) - F.coalesce("fact_profit", zero)).alias("profit_total"),
         (F.coalesce("rep_rows", F.lit(0)) - F.coalesce("fact_rows", F.lit(0))).alias("transactions_total"),
         F.when(F.coalesce("_first_growth_set", F.lit(False)), 1).otherwise(0).alias("first_growth_null"))
-    return _checks(diffs, ["revenue_total", "cost_total", "profit_total", "transactions_total",
+    return _as_check_rows(diffs, ["revenue_total", "cost_total", "profit_total", "transactions_total",
                            "first_growth_null"], value="difference", value_type="decimal(18,2)")
 
 
@@ -103,7 +103,7 @@ def audit_churn(sales: DataFrame, churn: DataFrame) -> DataFrame:
         differs("New_Users", "e_new").alias("new"),
         F.count_if(F.coalesce((F.col("Churn_Rate_Pct") < 0) | (F.col("Churn_Rate_Pct") > 100),
                               F.lit(False))).alias("rate_range"))
-    return _checks(row, ["months", "previous", "retained", "churned", "new", "rate_range"])
+    return _as_check_rows(row, ["months", "previous", "retained", "churned", "new", "rate_range"])
 
 
 def audit_table_equality(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -112,4 +112,4 @@ def audit_table_equality(first: DataFrame, second: DataFrame) -> DataFrame:
     only_first = first.exceptAll(second).agg(F.count(F.lit(1)).alias("only_in_first"))
     only_second = second.exceptAll(first).agg(F.count(F.lit(1)).alias("only_in_second"))
     row = one_row(only_first, only_second)
-    return _checks(row, ["only_in_first", "only_in_second"], value="rows")
+    return _as_check_rows(row, ["only_in_first", "only_in_second"], value="rows")

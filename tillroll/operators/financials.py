@@ -171,7 +171,11 @@ def year_to_date_revenue(sales: DataFrame) -> DataFrame:
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
-    """Daily transactions and revenue with a trailing seven-calendar-day average."""
+    """Daily transactions and revenue with a trailing seven-calendar-day average.
+
+    The seven-day window runs over the per-day table (one row per calendar
+    day with sales, a few hundred per year), not over transactions.
+    """
     days = (sales.groupBy(F.to_date("Date").alias("day"))
             .agg(F.count(F.lit(1)).cast("long").alias("transactions"),
                  decimal_sum("Revenue").alias("revenue")))
