@@ -100,3 +100,13 @@ def test_feed_reconciliation_adds_up(spark, odd_dir):
     by_source = {r["source"]: r for r in want.collect()}
     assert (totals[0], totals[1]) == (by_source["pos"]["n"], by_source["feed"]["n"])
     assert (totals[2], totals[3]) == (by_source["pos"]["r"], by_source["feed"]["r"])
+
+
+def test_profile_trims_unicode_blanks(spark):
+    # Made-up region values with a no-break space and a case variant.
+    df = spark.createDataFrame([("East",), (" east ",), ("West",), (None,)], "Region string")
+    rows = {r["value"]: r for r in accounts.category_value_profile(
+        {("pos_transactions", "Region"): df}).collect()}
+    assert rows[" east "]["normalized"] == "east"
+    assert rows["East"]["variants"] == 2 and rows["West"]["variants"] == 1
+    assert rows[None]["variants"] is None

@@ -81,7 +81,8 @@ def category_value_profile(profiled: dict[tuple[str, str], DataFrame]) -> DataFr
     """Stored values of categorical text columns and their spelling variants.
 
     ``profiled`` maps ``(table_name, column_name)`` to a one-column DataFrame
-    of raw values.  ``normalized`` trims white space and lower-cases letters;
+    of raw values.  ``normalized`` trims Unicode white space and lower-cases
+    letters;
     ``variants`` counts the distinct non-null stored values sharing it.
     """
     parts = []
@@ -93,7 +94,7 @@ def category_value_profile(profiled: dict[tuple[str, str], DataFrame]) -> DataFr
     allv = parts[0]
     for p in parts[1:]:
         allv = allv.unionByName(p)
-    normalized = F.lower(F.regexp_replace(F.col("value"), r"^\s+|\s+$", ""))
+    normalized = F.lower(F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", ""))
     allv = allv.withColumn("normalized", normalized)
     w = Window.partitionBy("table_name", "column_name", "normalized")
     variants = F.when(F.col("value").isNotNull(), F.count("value").over(w).cast("long"))
