@@ -58,8 +58,10 @@ def schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every removed raw record with all the rules it fails."""
-    return cleaning.rejected_rows(tables.pos_transactions(spark, base_dir))
+    """Every removed raw record with all the rules it fails, written to its
+    own quarantine table under the shared folder."""
+    out_dir = new_run_dir(spark, "rejected-rows")
+    return pipeline.write_quarantine(spark, tables.pos_transactions(spark, base_dir), out_dir)
 
 
 def duplicate_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
