@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     one = sub.add_parser("job", help="run one job and show or write its result")
     one.add_argument("name", choices=job_names())
     one.add_argument("tables_dir")
-    one.add_argument("--out", default=None, help="write the result as Parquet here")
+    one.add_argument("--out", default=None, help="write the result as Parquet to this new folder")
     one.add_argument("--show", type=int, default=20)
     sub.add_parser("list", help="list the job names")
     args = parser.parse_args(argv)
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = getattr(jobs, args.name)(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
