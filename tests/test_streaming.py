@@ -51,17 +51,22 @@ def test_streaming_counters_and_monthly_totals(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_watermark_drops_records_for_finalized_days(spark, scratch_dir):
-    t = dt.datetime(2024, 3, 20, 12)
-    # Made-up arrivals: sales on 1 and 10 March, then one for 2 March that
-    # arrives after the watermark has passed that day.
+def test_watermark_drops_late_records_and_resent_copies(spark, scratch_dir):
+    t = dt.datetime(2024, 3, 25, 12)
+    # Made-up arrivals: sales on 1 and 10 March, a sale for 2 March that
+    # arrives after the watermark has passed that day, a re-sent copy of the
+    # 10 March sale, and a sale on 20 March that moves the watermark on.
     rows = [(1, "A", "2024-03-01", "C", "East", "W", 1, 10.0, 1.0, t),
             (2, "B", "2024-03-10", "C", "East", "W", 1, 20.0, 1.0, t),
-            (3, "C", "2024-03-02", "C", "East", "W", 1, 30.0, 1.0, t)]
+            (3, "C", "2024-03-02", "C", "East", "W", 1, 30.0, 1.0, t),
+            (4, "B", "2024-03-10", "C", "East", "W", 1, 20.0, 1.0, t),
+            (5, "D", "2024-03-20", "C", "East", "W", 1, 5.0, 1.0, t)]
     raw = spark.createDataFrame(rows, arrivals.RAW_SCHEMA)
     sink = os.path.join(scratch_dir, "daily")
     _replay(spark, raw, scratch_dir, lambda s: arrivals.start_daily_revenue(
-        s, os.path.join(scratch_dir, "ckpt"), sink, lateness="2 days"), [2, 3])
-    days = {str(r["day"]): r["revenue"] for r in spark.read.parquet(sink).collect()}
+        s, os.path.join(scratch_dir, "ckpt"), sink, lateness="2 days"), [2, 3, 5])
+    days = {str(r["day"]): (r["transactions"], float(r["revenue"]))
+            for r in spark.read.parquet(sink).collect()}
     assert "2024-03-02" not in days
-    assert float(days["2024-03-01"]) == 10.0
+    assert days["2024-03-01"] == (1, 10.0)
+    assert days["2024-03-10"] == (1, 20.0)

@@ -247,7 +247,8 @@ def monthly_totals(spark: SparkSession, state_dir: str, upto_batch: int | None =
 def daily_revenue_with_watermark(raw_stream: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Daily revenue of valid records in event-time windows of one day.
 
-    A day is finalized and emitted once the watermark (latest sale time seen
+    Copies of a Transaction_ID arriving within the lateness bound of each
+    other count once.  A day is finalized and emitted once the watermark (latest sale time seen
     minus ``lateness``) passes its end; records for a finalized day are
     dropped.  Records whose sale time is after their receipt time are
     impossible and left out, so a mistyped future year cannot push the
@@ -258,7 +259,10 @@ def daily_revenue_with_watermark(raw_stream: DataFrame, lateness: str = "3 days"
     valid = (flagged.where(F.col("is_valid") & (event_micros <= F.unix_micros("loaded_at")))
              .withColumn("event_time", F.timestamp_micros(event_micros))
              .withColumn("revenue", money(F.col("Quantity") * F.col("_price"))))
+    # A re-sent copy of a transaction seen within the lateness bound is
+    # dropped before it can be counted twice.
     return (valid.withWatermark("event_time", lateness)
+            .dropDuplicatesWithinWatermark(["Transaction_ID"])
             .groupBy(F.window("event_time", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("transactions"), F.sum("revenue").alias("revenue"))
             .select(F.date_from_unix_date(floor_div(F.unix_micros("w.start"), 86_400_000_000)
