@@ -107,6 +107,7 @@ def test_synthetic_sales_is_repeatable(spark, sf001):
     a = synthetic.synthetic_sales(accounts, catalog, seed=3)
     b = synthetic.synthetic_sales(accounts.repartition(5), catalog, seed=3)
     assert a.exceptAll(b).count() == 0
+    assert a.select("ingest_seq").distinct().count() == a.count()
     clean = cleaning.clean_sales(a)
     assert clean.count() == a.count() > 0
     assert math.isclose(retention.customer_churn(clean).agg(F.avg("Churn_Rate_Pct")).first()[0] or 0,

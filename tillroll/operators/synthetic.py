@@ -16,6 +16,10 @@ from tillroll.functions.frames import join_dimension
 from tillroll.schema import ORDER_COLUMN
 
 
+# Room for this many records received in the same second.
+SEQ_PER_SECOND = 1_000_000
+
+
 def uniform(seed: int, tag: str, *keys: Column | str) -> Column:
     """A repeatable uniform value in [0, 1) from the seed, a tag and keys."""
     h = F.xxhash64(F.lit(seed), F.lit(tag), *keys)
@@ -123,12 +127,11 @@ def synthetic_sales(accounts: DataFrame, catalog: DataFrame, seed: int = 42,
         "_price_f": F.lit(0.90) + F.lit(0.18) * uniform(seed, "price", *row_key),
     })
     joined = join_dimension(join_dimension(drawn, products, "_p"), regions, "_r", "left")
-    # Received up to three days after the sale, in UTC.
-    loaded = F.timestamp_seconds(F.unix_date("_day").cast("long") * 86400
-                                 + F.floor(uniform(seed, "loaded", *row_key) * 86400 * 3))
+    # Received up to three days after the sale, in UTC, to the second.
+    loaded_s = (F.unix_date("_day").cast("long") * 86400
+                + F.floor(uniform(seed, "loaded", *row_key) * 86400 * 3).cast("long"))
     txn_id = F.format_string("TRX-%s-%d-%d", F.col("Customer_ID"), F.col("_k"), F.col("_t"))
-    return joined.select(
-        F.xxhash64(F.lit(seed), txn_id).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias(ORDER_COLUMN),
+    rows = joined.select(
         txn_id.alias("Transaction_ID"),
         F.date_format("_day", "yyyy-MM-dd").alias("Date"),
         "Customer_ID",
@@ -137,4 +140,12 @@ def synthetic_sales(accounts: DataFrame, catalog: DataFrame, seed: int = 42,
         "Quantity",
         F.round(F.col("list_price") * F.col("_price_f"), 2).alias("Unit_Price"),
         F.col("standard_cost").cast("double").alias("Unit_Cost"),
-        loaded.alias("loaded_at"))
+        loaded_s.alias("_loaded_s"))
+    # Arrival numbers grow with the receipt second and are unique: the
+    # second times a million plus the rank within that second (receipt
+    # times are spread evenly, so each window partition is a few rows).
+    within = F.row_number().over(Window.partitionBy("_loaded_s").orderBy("Transaction_ID"))
+    seq = F.col("_loaded_s") * F.lit(SEQ_PER_SECOND) + within
+    return rows.select(seq.alias(ORDER_COLUMN), "Transaction_ID", "Date", "Customer_ID", "Region",
+                       "Product", "Quantity", "Unit_Price", "Unit_Cost",
+                       F.timestamp_seconds("_loaded_s").alias("loaded_at"))
