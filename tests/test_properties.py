@@ -30,6 +30,8 @@ def test_pct_rounds_half_away_from_zero(spark, pairs):
         want = exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         if (n < 0) != (d < 0):
             want = -want
+        if abs(want) >= Decimal("1e10"):
+            want = None  # beyond decimal(12,2)
         assert g == want, (n, d, g, want)
 
 
@@ -116,3 +118,9 @@ def test_synthetic_sales_is_repeatable(spark, sf001):
 
 def test_data_folder_layout(sf001):
     assert os.path.exists(os.path.join(sf001, "pos_transactions.parquet"))
+
+
+def test_ratio_too_large_for_its_type_is_null(spark):
+    df = spark.createDataFrame([(Decimal("99999999.99"), Decimal("0.01"))],
+                               "n decimal(18,2), d decimal(18,2)")
+    assert df.select(pct("n", "d")).first()[0] is None

@@ -46,7 +46,8 @@ def scaled_ratio(n: Column | str, d: Column | str, factor: int = 1,
     """``factor * n / d`` rounded half away from zero to two places.
 
     ``n`` and ``d`` are integers or decimals with at most two places.  The
-    result is null when ``d`` is zero or null.
+    result is null when ``d`` is zero or null, or when it does not fit the
+    result type.
     """
     n, d = col(n), col(d)
     nh, dh = _hundredths(n), _hundredths(d)
@@ -55,7 +56,9 @@ def scaled_ratio(n: Column | str, d: Column | str, factor: int = 1,
     magnitude = F.call_function("div", num, den)  # floor, both sides >= 0
     sign = F.signum(nh) * F.signum(dh)
     value = (magnitude * sign.cast("long")).cast("decimal(38,0)") / F.lit(100)
-    return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(value.cast(out)).cast(out)
+    # A ratio too large for the result type (growth from a near-zero month)
+    # becomes null rather than failing the whole report.
+    return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(value.try_cast(out)).cast(out)
 
 
 def pct(n: Column | str, d: Column | str) -> Column:
@@ -86,7 +89,7 @@ def ratio_sql(n: str, d: str, factor: int = 100, out: str = "DECIMAL(12,2)") ->
             f"(CASE WHEN {dh} < 0 THEN -1 ELSE 1 END)")
     mag = f"((abs({nh}) * {2 * factor * 100} + abs({dh})) // (2 * abs({dh})))"
     return (f"(CASE WHEN ({d}) IS NULL OR ({d}) = 0 THEN NULL "
-            f"ELSE CAST(CAST({sign} * {mag} AS DECIMAL(38,0)) / 100 AS {out}) END)")
+            f"ELSE TRY_CAST(CAST({sign} * {mag} AS DECIMAL(38,0)) / 100 AS {out}) END)")
 
 
 def pct_sql(n: str, d: str) -> str:

@@ -20,7 +20,7 @@ def pct_text(n: str, d: str) -> str:
     sign = f"(CAST(signum({nh}) * signum({dh}) AS BIGINT))"
     mag = f"((abs({nh}) * 20000 + abs({dh})) div (2 * abs({dh})))"
     return (f"CASE WHEN ({d}) IS NULL OR ({d}) = 0 THEN NULL "
-            f"ELSE CAST(CAST({sign} * {mag} AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2)) END")
+            f"ELSE TRY_CAST(CAST({sign} * {mag} AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2)) END")
 
 
 MONTHLY_FINANCIALS_TEXT = f"""
