@@ -19,8 +19,19 @@ from tillroll.session import materialize
 from tillroll.schema import PERCENT
 
 
+def quantile_cuts(df: DataFrame, columns, buckets: int = 64) -> dict[str, list[float]]:
+    """Approximate bucket boundaries for several numeric columns in one pass;
+    only ``buckets - 1`` numbers per column reach Spark's driver."""
+    columns = list(columns)
+    probs = [i / buckets for i in range(1, buckets)]
+    found = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).approxQuantile(
+        columns, probs, 0.001)
+    return {c: sorted({x for x in cuts if x is not None and not math.isnan(x)})
+            for c, cuts in zip(columns, found)}
+
+
 def count_below(values: DataFrame, value: str, buckets: int = 64,
-                weight: str | None = None) -> DataFrame:
+                weight: str | None = None, cuts: list[float] | None = None) -> DataFrame:
     """For each distinct ``value``: how many rows (and, with ``weight``, how
     much weight) lie strictly below it.
 
@@ -33,9 +44,8 @@ def count_below(values: DataFrame, value: str, buckets: int = 64,
     distinct = values.groupBy(value).agg(F.count(F.lit(1)).alias("n"),
                                          F.sum(w_expr).alias("w"))
     key = F.col(value).cast("double")
-    cuts = distinct.select(key.alias("_k")).approxQuantile(
-        "_k", [i / buckets for i in range(1, buckets)], 0.001)
-    cuts = sorted({c for c in cuts if c is not None and not math.isnan(c)})
+    if cuts is None:
+        cuts = quantile_cuts(distinct, [value], buckets)[value]
     bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < key)) \
         if cuts else F.lit(0)
     tagged = distinct.withColumn("_b", bucket)
@@ -66,11 +76,12 @@ def customer_lifetime_summary(sales: DataFrame) -> DataFrame:
                  F.count_distinct("Region").cast("long").alias("regions")))
 
 
-def _score(df: DataFrame, measure: str, higher_is_better: bool) -> DataFrame:
-    """Add ``<measure>_below``: customers strictly worse on ``measure``."""
+def _score(keyed: DataFrame, measure: str, cuts: list[float]) -> DataFrame:
+    """Add ``_b_<measure>``: customers strictly worse on ``measure``, whose
+    ranking key (larger is better) is ``_key_<measure>``."""
     key = "_key_" + measure
-    keyed = df.withColumn(key, F.col(measure) if higher_is_better else -F.col(measure))
-    below = count_below(keyed.select(key), key).select(key, F.col("n_below").alias(f"_b_{measure}"))
+    below = count_below(keyed.select(key), key, cuts=cuts).select(
+        key, F.col("n_below").alias(f"_b_{measure}"))
     return keyed.join(below, key).drop(key)
 
 
@@ -90,9 +101,12 @@ def customer_rfm_scores(sales: DataFrame, reference_date: str = "2026-01-01") ->
     per = materialize(per)
     # N is one number; it is fetched once and used as a literal.
     n = per.count()
-    scored = per
-    for measure, higher in (("recency_days", False), ("frequency", True), ("monetary", True)):
-        scored = _score(scored, measure, higher)
+    measures = {"recency_days": False, "frequency": True, "monetary": True}
+    scored = per.withColumns({f"_key_{m}": F.col(m) if higher else -F.col(m)
+                              for m, higher in measures.items()})
+    cuts = quantile_cuts(scored, [f"_key_{m}" for m in measures])
+    for measure in measures:
+        scored = _score(scored, measure, cuts[f"_key_{measure}"])
 
     def score(measure: str) -> Column:
         return (F.call_function("div", F.col(f"_b_{measure}") * 5, F.lit(max(n, 1))) + 1).cast("long")
