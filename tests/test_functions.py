@@ -73,3 +73,16 @@ def test_one_row_keeps_each_part(spark):
     b = spark.createDataFrame([("z",)], "label string")
     row = one_row(a.select("x"), b).first().asDict()
     assert row == {"x": 1, "label": "z"}
+
+
+def test_cents_round_half_away_and_reject_nan(spark):
+    from decimal import Decimal as D
+
+    from tillroll.functions.numeric import average, to_cents
+    values = [2.675, -2.675, 0.005, 0.004, 12.34, float("nan"), float("inf"), None, 1e20]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(to_cents("x")).collect()]
+    assert got == [D("2.68"), D("-2.68"), D("0.01"), D("0.00"), D("12.34"), None, None, None, None]
+    avg = spark.createDataFrame([(D("10.00"), 3), (D("-10.00"), 3), (D("0.05"), 2), (D("1"), 0)],
+                                "n decimal(18,2), d long").select(average("n", "d")).collect()
+    assert [r[0] for r in avg] == [D("3.33"), D("-3.33"), D("0.03"), None]
