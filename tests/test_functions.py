@@ -86,3 +86,25 @@ def test_cents_round_half_away_and_reject_nan(spark):
     avg = spark.createDataFrame([(D("10.00"), 3), (D("-10.00"), 3), (D("0.05"), 2), (D("1"), 0)],
                                 "n decimal(18,2), d long").select(average("n", "d")).collect()
     assert [r[0] for r in avg] == [D("3.33"), D("-3.33"), D("0.03"), None]
+
+
+def test_first_per_key_with_a_hot_null_key(spark):
+    from tillroll.operators.cleaning import first_per_key
+    # Made-up records: one third share a null ID, spread over many partitions.
+    rows = [(seq, None if seq % 3 == 0 else f"T{seq % 50}") for seq in range(3000, 0, -1)]
+    df = spark.createDataFrame(rows, "ingest_seq long, Transaction_ID string").repartition(9)
+    got = {r["Transaction_ID"]: r["ingest_seq"] for r in first_per_key(df).collect()}
+    want = {}
+    for seq, key in rows:
+        want[key] = min(seq, want.get(key, seq))
+    assert got == want
+
+
+def test_dimension_join_same_with_and_without_broadcast(spark):
+    from tillroll.functions.frames import join_dimension
+    facts = spark.createDataFrame([(i, f"p{i % 7}") for i in range(200)], "id long, Product string")
+    dim = spark.createDataFrame([(f"p{i}", i * 10) for i in range(5)], "Product string, price long")
+    small = join_dimension(facts, dim, "Product", "left")
+    large = join_dimension(facts, dim, "Product", "left", max_rows=0)
+    assert "Broadcast" not in large._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
