@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, quality, url_rules
+from tillroll.llm import (decontamination, language, packing, page_text, quality, sharding, token_files, token_scan,
+                          url_rules)
 from tillroll.llm.tables import read_table
+from tillroll.session import new_run_dir
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
 
+VOCABULARY = "word_bpe_49k.json"
+SEPARATOR = 49407  # <|endoftext|>, which no text is encoded to
+
+
+def tokenizer_file() -> str:
+    """The vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document consists of passages of the benchmark items."""
@@ -32,3 +44,52 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages the URL rules allow, and the rule that decides."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    filters = language.fit(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language.predict(docs, filters).alias("found")).select(
+        "doc_id", "held_out", "found.*")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    return page_text.extract_text(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, counted in flat files of all documents' ids."""
+    path = new_run_dir(spark, "flat-tokens")
+    contents = token_scan.write_flat_files(read_table(spark, tables_dir, "documents"), path,
+                                           tokenizer_file(), SEPARATOR)
+    found = token_scan.scan_flat_files(spark, path, SEPARATOR)
+    return contents.join(found, ["file", "ordinal"]).select("doc_id", "file", "ordinal", "start", "n_tokens")
+
+
+def token_file_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and check what they hold."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file())
+    return token_files.digest(token_files.read_token_files(spark, path))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes, close in language, source and length."""
+    docs = read_table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select("doc_id", "lang", "source", F.length("text").alias("length"),
+                       (F.octet_length(text) + 1).alias("bytes"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(docs, "doc_id", ["lang", "source", "length"], F.col("bytes"), 16,
+                                  keep=["text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences with an even mixture."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

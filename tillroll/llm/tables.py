@@ -45,35 +45,46 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
                 yield batch.slice(start, end - start)
 
 
+def running(batches: Iterator[pa.RecordBatch], values: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Add the task's partition number, ``_part``, and for every column in
+    ``values`` its sum over the earlier rows of the partition, ``_<value>``."""
+    part, before = TaskContext.get().partitionId(), dict.fromkeys(values, 0)
+    for batch in batches:
+        columns = [*batch.columns, pa.array(np.full(batch.num_rows, part, np.int32))]
+        for v in values:
+            x = pc.fill_null(batch.column(v), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            after = before[v] + np.cumsum(x)
+            columns.append(pa.array(after - x))
+            before[v] = int(after[-1]) if len(x) else before[v]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "_part", *(f"_{v}" for v in values)])
+
+
+def running_fields(values: Sequence[str]) -> list[T.StructField]:
+    """The columns that :func:`running` adds."""
+    return [T.StructField("_part", T.IntegerType()), *(T.StructField(f"_{v}", T.LongType()) for v in values)]
+
+
+def over_all(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Replace the columns of :func:`running` by ``<value>_before``, the sums
+    over all earlier rows.  ``rows`` must have been stored, as the totals must
+    belong to the same partitions."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (rows.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values])
+             .select("_part", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_base_{v}") for v in values]))
+    added = ["_part", *(f"_{v}" for v in values)]
+    # One row per partition: small enough to broadcast at any size of input.
+    return rows.join(F.broadcast(bases), "_part").select(
+        *[c for c in rows.columns if c not in added],
+        *[(F.col(f"_{v}") + F.col(f"_base_{v}")).alias(f"{v}_before") for v in values])
+
+
 def prefix_scan(ordered: DataFrame, values: Sequence[str], purpose: str) -> DataFrame:
     """Add ``<value>_before`` for every column in ``values``: its sum over all
     earlier rows, in the order of partitions and of rows within them.
 
     Each task adds up its own partition while the rows pass through; the
     partitions' totals, one row each, are added up afterwards.  No task sees
-    more than its partition.  The rows are stored in between, because the
-    totals must belong to the same partitions.  Null counts as 0.
+    more than its partition.  Null counts as 0.
     """
-    schema = T.StructType([*ordered.schema.fields, T.StructField("_part", T.IntegerType()),
-                           *(T.StructField(f"_{v}", T.LongType()) for v in values)])
-
-    def scan(batches):
-        part, before = TaskContext.get().partitionId(), dict.fromkeys(values, 0)
-        for batch in batches:
-            columns = [*batch.columns, pa.array(np.full(batch.num_rows, part, np.int32))]
-            for v in values:
-                x = pc.fill_null(batch.column(v), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-                after = before[v] + np.cumsum(x)
-                columns.append(pa.array(after - x))
-                before[v] = int(after[-1]) if len(x) else before[v]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-    rows = stored(ordered.mapInArrow(scan, schema), purpose)
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (rows.groupBy("_part").agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
-             .select("_part", *[F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_base_{v}")
-                                for v in values]))
-    # One row per partition: small enough to broadcast at any size of input.
-    return (rows.join(F.broadcast(bases), "_part")
-            .select(*ordered.columns, *[(F.col(f"_{v}") + F.col(f"_base_{v}")).alias(f"{v}_before")
-                                        for v in values]))
+    schema = T.StructType([*ordered.schema.fields, *running_fields(values)])
+    return over_all(stored(ordered.mapInArrow(lambda b: running(b, values), schema), purpose), values)
