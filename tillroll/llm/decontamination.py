@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import slices, stored
+from tillroll.llm.tables import slices, stored, without
 from tillroll.llm.words import NOT_ALPHANUMERIC, split_words
 
 INDEX_SCHEMA = ("doc_ids array<bigint>, doc_words array<bigint>, terms array<string>, "
@@ -246,3 +246,9 @@ def contamination(index: DataFrame, matches: DataFrame, share: float = 0.05) ->
         "doc_id", "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (n_hit >= F.col("n_words") * F.lit(share).cast("decimal(9,6)"))).alias("contaminated"))
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, share: float = 0.05) -> DataFrame:
+    """The documents that passages of the items don't contaminate."""
+    index = build_index(docs)
+    return without(docs, contamination(index, search(index, items), share).where("contaminated"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.frames import join_dimension
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import stored, without
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
@@ -139,11 +139,12 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", **limits) -> Data
 
     All columns stay; ``n_chars``, if there is one, follows the new text.
     """
-    report = quality_report(docs, host, **limits).where("kept").select("doc_id", F.col("lines").alias("_lines"))
+    report = stored(quality_report(docs, host, **limits).select("doc_id", "kept", "lines"), "quality-report")
+    changed = report.where("kept and lines is not null").select("doc_id", F.col("lines").alias("_lines"))
     held = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(
         line.rlike(WORD) & F.array_contains("_lines", line_key(F.col(host), line)), F.lit(False)))
-    changed = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(held, "\n"))
-    kept = docs.join(report, "doc_id").withColumn("text", changed)
+    kept = join_dimension(without(docs, report.where("not kept")), changed, "doc_id", "left").withColumn(
+        "text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(held, "\n")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         kept = kept.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(length))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontamination, language, packing, page_text, quality, sharding, token_files, token_scan,
-                          url_rules)
+from tillroll.llm import (decontamination, language, near_duplicates, packing, page_text, quality, sharding,
+                          token_files, token_scan, url_rules)
 from tillroll.llm.tables import read_table
 from tillroll.session import new_run_dir
 
@@ -93,3 +93,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of training sequences with an even mixture."""
     return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), width=4)

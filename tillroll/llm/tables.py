@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.frames import join_dimension
 from tillroll.session import new_run_dir
 
 # Text bytes that a Python worker turns into arrays at once.
@@ -32,6 +33,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less those whose ``doc_id`` is in ``dropped``.  As long as few
+    are dropped, the texts aren't shuffled for it."""
+    return join_dimension(docs, stored(dropped.select("doc_id"), "dropped-documents"), "doc_id", "left_anti")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``max_bytes`` of
