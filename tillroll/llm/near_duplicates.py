@@ -25,11 +25,11 @@ from tillroll.llm.tables import slices, stored, without
 from tillroll.llm.words import WHITE_SPACE, split_words
 
 BANDS, ROWS = 32, 6     # misses 1 in 16,000 pairs of similarity 0.8
-HASHES = BANDS * ROWS
+HASHES = 2 * BANDS * ROWS   # the bands use half of them, the estimate all
 LOW_BITS = 2
 BY_CHANCE = 2.0 ** -LOW_BITS
 # Three standard deviations of the estimate at similarity 0.8.
-MARGIN = 0.1
+MARGIN = 0.073
 # Sets are broadcast up to so many shingles in all, at 8 bytes each.
 BROADCAST_SHINGLES = 4_000_000
 
@@ -88,7 +88,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 least = minima(sets, counts[some])
                 keys = np.zeros((len(some), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for i in range(ROWS):
-                    keys = mixed(keys + least[:, i::ROWS].astype(np.uint64) + np.uint64(i << 40))
+                    keys = mixed(keys + least[:, i:BANDS * ROWS:ROWS].astype(np.uint64) + np.uint64(i << 40))
                 shift = np.arange(0, 64, LOW_BITS, dtype=np.uint64)
                 packed = ((least & np.uint32(2 ** LOW_BITS - 1)).astype(np.uint64).reshape(len(some), -1, len(shift))
                           << shift).sum(axis=2, dtype=np.uint64)
@@ -149,8 +149,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     member = stored(signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "equal-sets")
-    firsts = signed.where("digest is not null").join(member.where("doc_id = first").select("doc_id"), "doc_id")
-    bits = stored(firsts.select("doc_id", "bits", "bands"), "class-signatures")
+    bits = without(signed.where("digest is not null"), member.where("doc_id != first")).select("doc_id", "bits", "bands")
     buckets = bits.select("doc_id", F.explode("bands").alias("band"))
 
     shared = stored(buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
