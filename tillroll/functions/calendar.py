@@ -14,7 +14,7 @@ from tillroll.functions.numeric import col
 
 # Accepted sale-date text: yyyy-MM-dd, optionally one space and HH:mm:ss.
 SALE_DATE_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?: ([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?: ([01]\d|2[0-3]):([0-5]\d):([0-5]\d))?\z"
 )
 
 
@@ -29,7 +29,7 @@ def parse_sale_date(c: Column | str) -> Column:
     c = col(c)
 
     def field(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
+        return F.substring(c, start, length).try_cast("int")
 
     has_time = F.length(c) > 10
     ts = F.try_make_timestamp_ntz(

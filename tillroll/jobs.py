@@ -17,7 +17,7 @@ from tillroll.operators import accounts as acc
 from tillroll.operators import approx, audits, cleaning, customers, financials, models, retention, synthetic
 from tillroll.operators import catalog as cat
 from tillroll.plans import pipeline, reports, sql_reports
-from tillroll.session import new_run_dir
+from tillroll.session import materialize, new_run_dir
 from tillroll.sources import feed, tables
 
 
@@ -153,6 +153,11 @@ def month_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return financials.month_calendar(_sales(spark, base_dir))
 
 
+def late_arrival_watermark_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that a stream with a week's lateness bound would have dropped."""
+    return financials.late_arrival_watermark_loss(_sales(spark, base_dir))
+
+
 def late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return financials.late_arrivals_by_month(_sales(spark, base_dir))
 
@@ -176,7 +181,8 @@ def cost_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cat.price_anomaly_scores(_sales(spark, base_dir))
+    """Each accepted sale's price against its product and month, or the catalog."""
+    return cat.price_anomaly_scores(_sales(spark, base_dir), tables.product_catalog(spark, base_dir))
 
 
 # -- retention ----------------------------------------------------------------
@@ -395,8 +401,9 @@ def partitioned_clean_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "partitioned-clean-export")
     clean = _sales(spark, base_dir)
     pipeline.write_month_partitions(clean, out_dir)
-    latest = clean.select("Month").distinct().orderBy(F.desc("Month")).limit(3)
-    pipeline.write_month_partitions(clean.join(latest, "Month", "left_semi"), out_dir)
+    table = pipeline.read_month_partitions(spark, out_dir, clean.schema)
+    latest = table.select("Month").distinct().orderBy(F.desc("Month")).limit(3)
+    pipeline.write_month_partitions(materialize(table.join(latest, "Month", "left_semi")), out_dir)
     table = pipeline.read_month_partitions(spark, out_dir, clean.schema)
     return pipeline.partition_summary(table)
 

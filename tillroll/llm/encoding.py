@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 END_OF_TEXT = 1
-PUNCTUATION = ".,;:!?|%$#&*()[]{}<>/=+-_"
+# ASCII punctuation but the apostrophe, which the tokenizer may join with letters.
+LETTER_THEN_PUNCTUATION = r"(\pL)([!-&(-/:-@\[-`{-~])"
 # Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -21,9 +22,9 @@ class TextEncoder:
     """Ids of texts under a tokenizer file that puts text in lower case, drops
     white space and never joins a letter with punctuation after it.
 
-    Under these rules a text's ids are those of its words in a row, and a
-    word's are those of its letters and of the punctuation at its end.  So each
-    distinct word is encoded once, and texts are put together from arrays.
+    Under these rules a text's ids are those of its words in a row, and it may
+    be cut between a letter and punctuation as well.  So each distinct piece is
+    encoded once, and texts are put together from arrays.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -33,28 +34,26 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _ids(self, words: Sequence[str]) -> list[tuple[int, ...]]:
+    def _ids(self, words: Sequence[str]) -> list[bytes]:
+        """Each word's ids, as unsigned 32-bit integers side by side."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        known, parts = self.known, []
-        for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            parts.append((stem, word[len(stem):]) if stem and stem[-1].isalpha() else (word, ""))
-        missing = {p for pair in parts for p in pair if p not in known}
+        new = [word for word in words if word not in self.known]
         # Lower-case ASCII letters pass the tokenizer's other steps unchanged.
-        plain = {p for p in missing if p.isascii() and p.isalpha()}
-        known.update((p, tuple(t.id for t in self.model.tokenize(p))) for p in plain)
-        other = sorted(missing - plain)
-        known.update((p, tuple(e.ids)) for p, e in zip(
+        plain = [word for word in new if word.isascii() and word.isalpha()]
+        self.known.update((w, array("I", [t.id for t in self.model.tokenize(w)]).tobytes()) for w in plain)
+        other = [word for word in new if word not in self.known]
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(
             other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)))
-        return [known[stem] + known[rest] if rest else known[stem] for stem, rest in parts]
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array, end_id: int = END_OF_TEXT) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each text's followed by ``end_id``, and how
         many each text has.  A null text has the end id only."""
-        marked = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts, "")), "\x00", " ")
+        lower = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), LETTER_THEN_PUNCTUATION, r"\1 \2")
+        marked = pc.binary_join_element_wise(lower, "\x00", " ")
         words = pc.split_pattern_regex(marked, r"[\x20\x09-\x0D]+")
         owner = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy(zero_copy_only=False))
         coded = words.flatten().dictionary_encode()
@@ -63,10 +62,10 @@ class TextEncoder:
         # The mark at each text's end stands for the end id; NUL within a text
         # is an ordinary character, so only the last word of a text is a mark.
         last = np.append(owner[1:] != owner[:-1], True) if len(owner) else np.empty(0, bool)
-        ids = self._ids(vocabulary) + [(end_id,)]
+        ids = self._ids(vocabulary) + [array("I", [end_id]).tobytes()]
         codes = np.where(last, len(vocabulary), codes)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         starts, counts = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
         ends = np.cumsum(counts)
         gather = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)

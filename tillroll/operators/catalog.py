@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.frames import join_dimension
 from tillroll.functions.numeric import decimal_sum, pct, pct_sql, to_cents
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
+from tillroll.session import materialize
 
 
 def _priced(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,28 +54,41 @@ def cost_mismatch(sales: DataFrame, catalog: DataFrame) -> DataFrame:
             .orderBy("Product"))
 
 
-def price_anomaly_scores(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Robust z-score of each accepted transaction's unit price within its
-    (product, month): ``0.6745 * (price - median) / MAD``.
+def price_anomaly_scores(sales: DataFrame, catalog: DataFrame, accuracy: int = 10_000,
+                         list_spread: float = 0.1) -> DataFrame:
+    """How many usual deviations each accepted transaction's unit price lies
+    from the median of its product and month.
 
-    Medians come from ``percentile_approx``, whose memory per group is
-    bounded, so a product-month holding a third of all rows does not have to
-    be held in one task's memory.  ``is_anomaly`` marks scores beyond 3.5.
+    The usual deviation comes from the median absolute deviation; where most
+    prices are equal and that is 0, from the mean one; and where all are equal,
+    the price is held against the catalog's list price, with ``list_spread`` of
+    it as the usual deviation.  Null products form a group of their own.  Every
+    row gets a score; ``is_anomaly`` marks those beyond 3.5.
+
+    Medians come from ``percentile_approx``, whose memory per group is bounded,
+    so a product-month may hold any share of the rows.
     """
-    price = F.col("Unit_Price").cast("double")
-    keys = ["Product", "Month"]
-    med = sales.groupBy(*keys).agg(F.percentile_approx(price, 0.5, accuracy).alias("_median"))
-    with_med = join_dimension(sales, med, keys, "left")
-    dev = F.abs(price - F.col("_median"))
-    mad = (with_med.groupBy(*keys)
-           .agg(F.percentile_approx(dev, 0.5, accuracy).alias("_mad")))
-    scored = join_dimension(with_med, mad, keys, "left")
-    score = F.when(F.col("_mad") > 0, F.lit(0.6745) * (price - F.col("_median")) / F.col("_mad")) \
-        .otherwise(F.when(price == F.col("_median"), F.lit(0.0)))
-    return scored.select("ingest_seq", "Transaction_ID", "Product", "Month", "Unit_Price",
-                         F.col("_median").alias("median_price"), F.col("_mad").alias("mad"),
-                         score.alias("score"),
-                         F.coalesce(F.abs(score) > 3.5, F.lit(False)).alias("is_anomaly"))
+    # Cleaned once; medians, deviations and scores then read the few columns.
+    rows = materialize(sales.select(
+        "ingest_seq", "Transaction_ID", "Product", "Month", "Unit_Price",
+        F.coalesce(F.concat(F.lit("="), "Product"), F.lit("")).alias("_product"),
+        F.col("Unit_Price").cast("double").alias("_price")))
+    keys = ["_product", "Month"]
+    median = materialize(rows.groupBy(*keys).agg(F.percentile_approx("_price", 0.5, accuracy).alias("_median")))
+    rows = join_dimension(rows, median, keys)
+    away = F.col("_price") - F.col("_median")
+    spread = materialize(rows.groupBy(*keys).agg(
+        F.percentile_approx(F.abs(away), 0.5, accuracy).alias("_mad"), F.avg(F.abs(away)).alias("_mean")))
+    listed = catalog.select(F.concat(F.lit("="), "Product").alias("_product"), F.col("list_price").alias("_list"))
+    rows = join_dimension(join_dimension(rows, spread, keys), listed, "_product", "left")
+    # 1.4826 and 1.2533 turn the two deviations into standard deviations.
+    score = (F.when(F.col("_mad") > 0, away / (1.4826 * F.col("_mad")))
+             .when(F.col("_mean") > 0, away / (1.2533 * F.col("_mean")))
+             .when(F.col("_list") > 0, (F.col("_price") - F.col("_list")) / (list_spread * F.col("_list")))
+             .otherwise(F.lit(0.0)))
+    return rows.select("ingest_seq", "Transaction_ID", "Product", "Month", "Unit_Price",
+                       F.col("_median").alias("median_price"), F.col("_mad").alias("mad"),
+                       score.alias("score"), (F.abs(score) > 3.5).alias("is_anomaly"))
 
 
 # Reference texts for DuckDB over the raw tables, used by tests.

@@ -240,6 +240,36 @@ def month_calendar(sales: DataFrame) -> DataFrame:
             .orderBy("Month"))
 
 
+def late_arrival_watermark_loss(sales: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Accepted transactions that a daily event-time stream would have dropped.
+
+    The stream takes the rows in ``ingest_seq`` order.  Its watermark is the
+    greatest sale time so far less ``lateness_days``, and a row is dropped if
+    its day ended at or before it.  Rows dated after their own arrival don't
+    move the watermark.  Returns the dropped rows with the number and revenue of
+    all dropped rows of their sale day.
+
+    As ``loaded_at`` grows with ``ingest_seq``, the greatest time of earlier
+    hours comes from one row per hour, and only the rows of an hour are sorted.
+    """
+    possible = F.when(wall_clock_micros("Date") <= F.unix_micros("loaded_at"), F.col("Date"))
+    rows = sales.select("ingest_seq", "Transaction_ID", "Date", "Revenue", possible.alias("_seen"),
+                        F.date_trunc("hour", "loaded_at").alias("_hour"))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("_hour").agg(F.max("_seen").alias("_top")).select(
+        "_hour", F.max("_top").over(earlier).alias("_before"))
+    within = Window.partitionBy("_hour").orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
+    day = F.to_date("Date")
+    watermark = F.greatest("_before", F.max("_seen").over(within)) - F.make_dt_interval(F.lit(lateness_days))
+    dropped = (rows.join(hours, "_hour").select("ingest_seq", "Transaction_ID", day.alias("sale_day"),
+                                                watermark.alias("watermark"), "Revenue")
+               .where(F.date_add("sale_day", 1).cast("timestamp_ntz") <= F.col("watermark")))
+    of_day = Window.partitionBy("sale_day")
+    return dropped.withColumns({
+        "day_lost_rows": F.count(F.lit(1)).over(of_day).cast("long"),
+        "day_lost_revenue": F.sum("Revenue").over(of_day).cast(MONEY)})
+
+
 def late_arrivals_by_month(sales: DataFrame, late_hours: int = 168) -> DataFrame:
     """Per month: rows, rows received more than ``late_hours`` after the sale,
     their revenue, and the longest delay in whole days rounded down (negative
@@ -426,6 +456,19 @@ SELECT {_MONTH_OF.format(m='cal.mi')} AS Month,
 FROM cal LEFT JOIN m USING (mi) ORDER BY 1
 """
 
+LATE_ARRIVAL_WATERMARK_LOSS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+w AS (SELECT *, CAST(Date AS DATE) AS sale_day,
+             max(CASE WHEN epoch_us(Date) <= epoch_us(loaded_at) THEN Date END)
+               OVER (ORDER BY ingest_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - INTERVAL 7 DAY AS watermark
+      FROM clean)
+SELECT ingest_seq, Transaction_ID, sale_day, watermark, Revenue,
+       CAST(count(*) OVER (PARTITION BY sale_day) AS BIGINT) AS day_lost_rows,
+       CAST(sum(Revenue) OVER (PARTITION BY sale_day) AS DECIMAL(18,2)) AS day_lost_revenue
+FROM w WHERE CAST(sale_day + 1 AS TIMESTAMP) <= watermark
+"""
+
 LATE_ARRIVALS_BY_MONTH_SQL = f"""
 WITH clean AS ({_CLEAN}),
 d AS (SELECT Month, Revenue, epoch_us(loaded_at) - epoch_us(Date) AS delay FROM clean)

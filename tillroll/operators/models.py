@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import index_to_label, wall_clock_micros
 from tillroll.operators.retention import customer_months
+from tillroll.session import materialize
 from tillroll.schema import MONEY
 
 CHURN_FEATURES = ("tenure", "gap", "active_3m", "active_6m", "active_12m", "active_ratio",
@@ -110,32 +111,34 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 42,
                            mapping[F.col("_cluster")].cast("long").alias("segment"))
 
 
-def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, history: int = 24) -> DataFrame:
+def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """Revenue per region for the ``horizon`` months after the last month.
 
     Rows dated after they were received are impossible (mistyped future
-    years) and are left out of the history.  Per region, a least-squares
-    trend over the last ``history`` months (months without sales counting as
-    zero revenue) is combined with the region's average seasonal offset for
-    the calendar month; each region is fitted from a handful of sums, so the
-    whole forecast is two small aggregations.
+    years) and are left out of the history.  Per region, a least-squares trend
+    over all months with sales is combined with the region's average seasonal
+    offset for the calendar month.  A month weighs as much as its transactions
+    over all regions, so a month that only holds a few mistyped dates has next
+    to no influence; a region without sales in a month counts as zero revenue.
     """
     possible = sales.where(wall_clock_micros("Date") <= F.unix_micros("loaded_at"))
-    per = (possible.groupBy("Region", (F.year("Date") * 12 + F.month("Date") - 1).alias("m"))
-           .agg(F.sum("Revenue").cast("double").alias("y")))
-    last = per.agg(F.max("m")).first()[0]
-    if last is None:
+    per = materialize(possible.groupBy("Region", (F.year("Date") * 12 + F.month("Date") - 1).alias("m"))
+                      .agg(F.sum("Revenue").cast("double").alias("y"), F.count(F.lit(1)).alias("rows")))
+    # One row per calendar month.
+    months = [(r.m, float(r.w)) for r in per.groupBy("m").agg(F.sum("rows").alias("w")).orderBy("m").collect()]
+    if not months:
         return sales.sparkSession.createDataFrame(
             [], "Region string, Month string, forecast_revenue decimal(18,2), "
                 "trend_slope double, history_months bigint")
-    lo = last - history + 1
-    regions = per.select("Region").distinct()
-    grid = regions.select("Region", F.explode(F.sequence(F.lit(lo), F.lit(last))).alias("m"))
-    hist = grid.join(per, ["Region", "m"], "left").withColumn("y", F.coalesce("y", F.lit(0.0)))
-    x = (F.col("m") - F.lit(lo)).cast("double")
+    lo, last = months[0][0], months[-1][0]
+    calendar = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(w).alias("w")) for m, w in months])
+    grid = per.select("Region").distinct().select("Region", F.inline(calendar))
+    hist = grid.join(per.select("Region", "m", "y"), ["Region", "m"], "left").withColumn(
+        "y", F.coalesce("y", F.lit(0.0)))
+    x, w = (F.col("m") - F.lit(lo)).cast("double"), F.col("w")
     fit = hist.groupBy("Region").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(F.col("y")).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * F.col("y")).alias("sxy"))
+        F.count(F.lit(1)).alias("months"), F.sum(w).alias("n"), F.sum(w * x).alias("sx"),
+        F.sum(w * F.col("y")).alias("sy"), F.sum(w * x * x).alias("sxx"), F.sum(w * x * F.col("y")).alias("sxy"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
         .otherwise(F.lit(0.0))
@@ -145,8 +148,8 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, history: int =
     season = (hist.join(fit.select("Region", "slope", "intercept"), "Region")
               .withColumn("resid", F.col("y") - trend)
               .groupBy("Region", F.pmod(F.col("m"), F.lit(12)).alias("moy"))
-              .agg(F.avg("resid").alias("season")))
-    future = fit.select("Region", "slope", "intercept", "n",
+              .agg((F.sum(w * F.col("resid")) / F.sum(w)).alias("season")))
+    future = fit.select("Region", "slope", "intercept", "months",
                         F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("m"))
     out = (future.withColumn("moy", F.pmod(F.col("m"), F.lit(12)))
            .join(season, ["Region", "moy"], "left")
@@ -154,5 +157,5 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3, history: int =
     return (out.select("Region", index_to_label("m").alias("Month"),
                        F.round("forecast", 2).cast(MONEY).alias("forecast_revenue"),
                        F.col("slope").alias("trend_slope"),
-                       F.col("n").cast("long").alias("history_months"))
+                       F.col("months").cast("long").alias("history_months"))
             .orderBy("Region", "Month"))

@@ -77,5 +77,5 @@ def run_sql_reports(spark: SparkSession, sales: DataFrame,
     """Run each named SQL text against ``sales``; ``{view}`` in a text names
     the fact table."""
     register_sales_view(sales, view)
-    return {name: spark.sql(text.format(view=view))
+    return {name: spark.sql(text.replace("{view}", view))
             for name, text in (texts or CORE_REPORTS).items()}
