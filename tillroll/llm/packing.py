@@ -140,7 +140,7 @@ def pack(docs: DataFrame, tokenizer_file: str, source: str = "source", targets:
         "doc_id", "ids", "n_tokens", F.col("queue").cast("long"), (F.col("base") + F.col("before")).alias("at"))
 
     def cut(batches):
-        for batch in slices(batches, "ids", 16_000_000):
+        for batch in slices(batches, "ids"):
             queue, at, n = (batch.column(c).to_numpy() for c in ("queue", "at", "n_tokens"))
             doc, start, length, position = rotation.pieces(queue, at, n, sequence)
             ids = batch.column("ids").to_pylist()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import slices
+from tillroll.llm.tables import short_batches, slices
 from tillroll.llm.url_rules import url_parts
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -149,6 +149,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: st
     agrees longer, so a host may be spread over any number of tasks.  Pages
     without a URL, and those alone on their host, are compared with none.
     """
+    short_batches(pages.sparkSession)
     host, path = url_parts(F.col(url))
     rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), host.alias("host"),
                         path.alias("path"), F.col(html).cast("string").alias("html"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator, Sequence
 
@@ -16,18 +17,28 @@ from pyspark.sql import types as T
 from tillroll.functions.frames import join_dimension
 from tillroll.session import new_run_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 # Text bytes that a Python worker turns into arrays at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_500_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` whole texts to a Python worker at once, unless the
+    session has a setting of its own; Spark's default suits short rows."""
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared one and read it
     back: later passes read files instead of repeating the work, also after an
     executor is lost."""
+    short_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -39,6 +50,15 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_dimension(docs, stored(dropped.select("doc_id"), "dropped-documents"), "doc_id", "left_anti")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine.  A Python worker serves many
+    tasks, and what it keeps is missing for the executor beside it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``max_bytes`` of
@@ -50,6 +70,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    release_memory()
 
 
 def running(batches: Iterator[pa.RecordBatch], values: Sequence[str]) -> Iterator[pa.RecordBatch]:

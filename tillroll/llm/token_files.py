@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.encoding import encoder
-from tillroll.llm.tables import over_all, running, running_fields, slices
+from tillroll.llm.tables import over_all, running, running_fields, short_batches, slices
 
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(64 << 20), "orc.row.index.stride": "10000",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
@@ -34,6 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(counts)],
                                              names=["doc_id", "ids", "n_tokens"])
 
+    short_batches(docs.sparkSession)
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType())),
                            T.StructField("n_tokens", T.LongType()), *running_fields(["n_tokens"])])
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
