@@ -19,7 +19,9 @@ from tillroll.llm.encoding import encoder
 from tillroll.llm.tables import slices, stored
 
 BLOCK_BYTES = 16 << 20
-TOKEN_BYTES = 4
+# Unsigned 16-bit integers hold the ids of vocabularies up to 65,536.
+TOKEN_TYPE = "<u2"
+TOKEN_BYTES = np.dtype(TOKEN_TYPE).itemsize
 
 
 def open_path(path: str) -> tuple[fs.FileSystem, str]:
@@ -30,7 +32,7 @@ def open_path(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_flat_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Write the ids of all texts as little-endian unsigned 32-bit integers, a
+    """Write the ids of all texts as little-endian unsigned 16-bit integers, a
     file per partition, each document followed by ``end_id``.  Returns which
     document is where: ``file``, ``ordinal`` in it, ``doc_id``.
 
@@ -44,7 +46,10 @@ def write_flat_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
         draft, n = f"{folder}/_{name}-{TaskContext.get().taskAttemptId()}", 0
         with store.open_output_stream(draft) as out:
             for batch in slices(batches, "text"):
-                out.write(encoder(tokenizer_file).encode(batch.column("text"), end_id)[0].astype("<u4").tobytes())
+                ids = encoder(tokenizer_file).encode(batch.column("text"), end_id)[0]
+                if ids.max() > np.iinfo(TOKEN_TYPE).max:
+                    raise ValueError("the vocabulary has too many ids for these files")
+                out.write(ids.astype(TOKEN_TYPE).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name] * batch.num_rows), pa.array(np.arange(n, n + batch.num_rows)),
                      batch.column("doc_id")], names=["file", "ordinal", "doc_id"])
@@ -68,7 +73,7 @@ def scan_flat_files(spark: SparkSession, path: str, end_id: int, block_bytes: in
             for name, at in zip(batch.column("path").to_pylist(), batch.column("at").to_pylist()):
                 store, file = open_path(name)
                 with store.open_input_file(file) as data:
-                    ids = np.frombuffer(data.read_at(min(block_bytes, data.size() - at), at), "<u4")
+                    ids = np.frombuffer(data.read_at(min(block_bytes, data.size() - at), at), TOKEN_TYPE)
                 ends = np.flatnonzero(ids == end_id) + at // TOKEN_BYTES + 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name.rsplit("/", 1)[1]]), pa.array([at]), pa.array([ends], pa.list_(pa.int64()))],
