@@ -170,10 +170,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
         "x != y").select("band")
-    open_members = stored(placed.join(mixed_buckets, "band").join(bits.select("doc_id", "bits"), "doc_id"), "open-buckets")
+    open_members = stored(placed.join(mixed_buckets, "band").join(bits, "doc_id"), "open-buckets")
     a, b = open_members.alias("a"), open_members.alias("b")
     across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-                    & near(F.col("a.bits"), F.col("b.bits"))).select(
+                    & near(F.col("a.bits"), F.col("b.bits"))
+                    # A pair may share many buckets; it counts in the first.
+                    & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band"))).select(
         F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
     rest = stored(across.join(stars, ["a", "b"], "left_anti"), "candidates")
     group = connected_components(links.unionByName(confirmed(rest, docs, width, percent)))
