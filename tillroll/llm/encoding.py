@@ -15,7 +15,7 @@ END_OF_TEXT = 1
 # ASCII punctuation but the apostrophe, which the tokenizer may join with letters.
 LETTER_THEN_PUNCTUATION = r"(\pL)([!-&(-/:-@\[-`{-~])"
 # Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 
 
 class TextEncoder:

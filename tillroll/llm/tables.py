@@ -17,21 +17,24 @@ from pyspark.sql import types as T
 from tillroll.functions.frames import join_dimension
 from tillroll.session import new_run_dir
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Spark's settings for batches that go to Python workers, with its defaults.
+BATCH_SETTINGS = (("spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "250"),
+                  ("spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "4194304b"))
 
 # Text bytes that a Python worker turns into arrays at once.
-SLICE_BYTES = 2_500_000
+SLICE_BYTES = 1_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def short_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send at most ``rows`` whole texts to a Python worker at once, unless the
-    session has a setting of its own; Spark's default suits short rows."""
-    if spark.conf.get(BATCH_ROWS) == "10000":
-        spark.conf.set(BATCH_ROWS, str(rows))
+def short_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python workers in short batches, unless the session
+    has settings of its own; Spark's defaults suit short rows."""
+    for setting, default, value in BATCH_SETTINGS:
+        if spark.conf.get(setting) == default:
+            spark.conf.set(setting, value)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
