@@ -25,6 +25,10 @@ def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_sales(tables.pos_transactions(spark, base_dir))
 
 
+# What the reports use of the clean facts.
+REPORT_COLUMNS = ("Date", "Month", "Customer_ID", "Region", "Product", "Quantity", "Revenue", "Cost", "Profit")
+
+
 def _small_result_from_shared_sales(spark: SparkSession, base_dir: str, build) -> DataFrame:
     """Clean the raw records once, persist them for every report ``build``
     derives from them, and return ``build``'s result (a handful of rows:
@@ -32,7 +36,7 @@ def _small_result_from_shared_sales(spark: SparkSession, base_dir: str, build) -
 
     Without this each report branch would deduplicate the raw table again.
     """
-    sales = _sales(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    sales = _sales(spark, base_dir).select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = build(sales)
         return spark.createDataFrame(result.collect(), result.schema)
@@ -74,6 +78,11 @@ def data_quality_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.data_quality_by_month(tables.pos_transactions(spark, base_dir))
 
 
+def load_quality_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose raw records arrived with far more defects than usual."""
+    return cleaning.load_quality_alerts(tables.pos_transactions(spark, base_dir))
+
+
 def category_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored values of the categorical columns and their spelling variants."""
     pos = tables.pos_transactions(spark, base_dir)
@@ -121,6 +130,11 @@ def product_monthly_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return financials.product_monthly_mix(_sales(spark, base_dir))
 
 
+def revenue_change_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly change of revenue by product, split into volume, price and assortment."""
+    return financials.revenue_change_bridge(_sales(spark, base_dir))
+
+
 def year_over_year_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return financials.year_over_year_growth(monthly_financials(spark, base_dir))
 
@@ -316,7 +330,7 @@ def run_record_json(spark: SparkSession, base_dir: str) -> DataFrame:
         summary = reports.executive_summary(
             sales, financials.monthly_financials(sales), retention.customer_churn(sales),
             financials.dimension_summary(sales))
-        return reports.run_record_json(cleaning.validation_report(raw, sales), summary)
+        return reports.run_record_json(cleaning.validation_report(raw), summary)
     return _small_result_from_shared_sales(spark, base_dir, build)
 
 
@@ -485,6 +499,19 @@ def feed_vs_pos_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.feed_vs_pos_reconciliation(combined_clean_sales(spark, base_dir))
 
 
+def suspected_double_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that look booked twice, in the tills or in the partner feed."""
+    return cleaning.suspected_double_sales(combined_clean_sales(spark, base_dir))
+
+
+def synthetic_dirty_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Generated transactions with known faults, for as many customers as there
+    are accounts and 800 at least."""
+    accounts = tables.customer_accounts(spark, base_dir)
+    customers = accounts.agg(F.count_distinct("Customer_ID")).first()[0]
+    return synthetic.synthetic_dirty_sales(tables.product_catalog(spark, base_dir), max(customers, 800))
+
+
 def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers whose CRM segment changed since their first purchase."""
     return acc.segment_migration(_sales(spark, base_dir), tables.customer_accounts(spark, base_dir))

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, StringType, StructField,
                                StructType, TimestampNTZType, TimestampType)
 
-from tillroll.functions.calendar import month_index, month_label, parse_sale_date
-from tillroll.functions.frames import one_row
+from tillroll.functions.calendar import floor_div, month_index, month_label, parse_sale_date
 from tillroll.functions.numeric import money, pct, to_cents
 from tillroll.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS, ORDER_COLUMN, UNKNOWN_REGION
 
@@ -165,34 +164,35 @@ def record_flags(raw: DataFrame) -> DataFrame:
     return with_rule_flags(flagged)
 
 
-def validation_report(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+def validation_report(raw: DataFrame) -> DataFrame:
     """Defect counters of the raw table and the rows cleaning keeps, as one row.
 
     Counters describe raw records and may overlap; null and NaN count as
-    neither an invalid quantity nor an invalid price.  ``clean`` is the
-    already cleaned table when the caller has it, else it is derived.
+    neither an invalid quantity nor an invalid price.
+
+    One pass: records collapse to one row per Transaction_ID, before the
+    shuffle already, with their counters and whether the first copy is valid.
     """
     require_columns(raw)
-    if clean is None:
-        clean = clean_sales(raw)
-    counters = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        # The struct makes a null ID one more distinct value.
-        F.count_distinct(F.struct("Transaction_ID")).alias("_ids"),
-        F.count_if(F.col("Region").isNull()).alias("missing_regions_imputed"),
-        F.count_if(F.coalesce(_number("Quantity") <= 0, F.lit(False))).alias("invalid_quantity_rows"),
-        F.count_if(F.coalesce(_number("Unit_Price") <= 0, F.lit(False))).alias("invalid_price_rows"),
-    )
-    kept = clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-    return one_row(counters, kept).select(
-        F.col("raw_rows").cast("long"),
-        (F.col("raw_rows") - F.col("_ids")).cast("long").alias("duplicate_transaction_ids"),
-        F.col("missing_regions_imputed").cast("long"),
-        F.col("invalid_quantity_rows").cast("long"),
-        F.col("invalid_price_rows").cast("long"),
-        F.col("clean_rows").cast("long"),
-        (F.col("raw_rows") - F.col("clean_rows")).cast("long").alias("rows_removed"),
-    )
+    arrival = F.coalesce(F.col(ORDER_COLUMN), F.lit((1 << 63) - 1))
+    per_id = with_rule_flags(raw).groupBy("Transaction_ID").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min_by("is_valid", arrival).alias("kept"),
+        F.count_if(F.col("Region").isNull()).alias("regions"),
+        F.count_if(F.coalesce(_number("Quantity") <= 0, F.lit(False))).alias("quantities"),
+        F.count_if(F.coalesce(_number("Unit_Price") <= 0, F.lit(False))).alias("prices"))
+
+    def total(name):
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    return per_id.agg(
+        total("records").alias("raw_rows"),
+        (total("records") - F.count(F.lit(1))).alias("duplicate_transaction_ids"),
+        total("regions").alias("missing_regions_imputed"),
+        total("quantities").alias("invalid_quantity_rows"),
+        total("prices").alias("invalid_price_rows"),
+        F.count_if("kept").alias("clean_rows"),
+        (total("records") - F.count_if("kept")).alias("rows_removed"))
 
 
 REJECT_REASONS = ("duplicate_id", "bad_date", "missing_customer", "bad_quantity",
@@ -267,19 +267,66 @@ def data_quality_by_month(raw: DataFrame) -> DataFrame:
     date fails the date rule).  Summed over months they equal the validation
     record."""
     require_columns(raw)
-    flagged = record_flags(raw)
-    month = F.when(F.col("date_ok"), month_label("_ts")).otherwise(F.lit("invalid"))
-    return (flagged.groupBy(month.alias("Month"))
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(~F.col("is_first")).alias("duplicate_records"),
-                 F.count_if(F.col("Region").isNull()).alias("null_region"),
-                 F.count_if(F.col("Customer_ID").isNull()).alias("null_customer"),
-                 F.count_if(F.coalesce(_number("Quantity") <= 0, F.lit(False))).alias("invalid_quantity"),
-                 F.count_if(F.coalesce(_number("Unit_Price") <= 0, F.lit(False))).alias("invalid_price"),
-                 F.count_if(F.col("is_first") & F.col("is_valid")).alias("clean_rows"))
-            .select("Month", *[F.col(c).cast("long") for c in (
-                "records", "duplicate_records", "null_region", "null_customer",
-                "invalid_quantity", "invalid_price", "clean_rows")]))
+    month = F.when(F.col("date_ok"), month_label("_ts")).otherwise(F.lit("invalid")).alias("Month")
+    records = with_rule_flags(raw).groupBy(month).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("Region").isNull()).alias("null_region"),
+        F.count_if(F.col("Customer_ID").isNull()).alias("null_customer"),
+        F.count_if(F.coalesce(_number("Quantity") <= 0, F.lit(False))).alias("invalid_quantity"),
+        F.count_if(F.coalesce(_number("Unit_Price") <= 0, F.lit(False))).alias("invalid_price"))
+    firsts = with_rule_flags(first_per_key(raw)).groupBy(month).agg(
+        F.count(F.lit(1)).alias("firsts"), F.count_if("is_valid").alias("clean_rows"))
+    # What isn't a first copy is a duplicate; a month may have none but those.
+    first, clean = (F.coalesce(c, F.lit(0)) for c in ("firsts", "clean_rows"))
+    return records.join(firsts, "Month", "left").select(
+        "Month", "records", (F.col("records") - first).alias("duplicate_records"), "null_region",
+        "null_customer", "invalid_quantity", "invalid_price", clean.alias("clean_rows"))
+
+
+# Checks of the daily loads, with the rule flag that a record fails.
+LOAD_CHECKS = {"missing_region": "region_ok", "bad_date": "date_ok", "missing_customer": "customer_ok",
+               "bad_quantity": "quantity_ok", "bad_price": "price_ok", "bad_cost": "cost_ok"}
+
+
+def load_day() -> Column:
+    """UTC calendar day of ``loaded_at``, whatever the session's time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_micros("loaded_at"), 86_400 * 1_000_000).cast("int"))
+
+
+def load_quality_alerts(raw: DataFrame, baseline_days: int = 28, deviations: int = 3) -> DataFrame:
+    """Defect rates of each day's arriving records against the days before.
+
+    One row per UTC day of ``loaded_at`` and check, with the day's records and
+    failures and the same counts over the ``baseline_days`` before it.
+    ``alert`` is true when the failures exceed what the baseline's rate leads to
+    expect by more than ``deviations`` standard deviations; never without a
+    baseline.  Records without a load time belong to no day.
+    """
+    require_columns(raw)
+    loads = raw.where(F.col("loaded_at").isNotNull()).withColumns(
+        {"load_day": load_day(), "region_ok": F.col("Region").isNotNull()})
+    days = with_rule_flags(loads).groupBy("load_day").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(~F.col(flag)).alias(check) for check, flag in LOAD_CHECKS.items()])
+    firsts = (first_per_key(raw.select("Transaction_ID", ORDER_COLUMN, "loaded_at"))
+              .groupBy(load_day().alias("load_day")).agg(F.count(F.lit(1)).alias("firsts")))
+    days = days.join(firsts, "load_day", "left").withColumn(
+        "duplicate_id", F.col("records") - F.coalesce("firsts", F.lit(0)))
+    checks = days.unpivot(["load_day", "records"], ["duplicate_id", *LOAD_CHECKS], "check_name", "failures")
+    # One row per day and check, so each window sees the calendar only.
+    before = (Window.partitionBy("check_name").orderBy(F.unix_date("load_day"))
+              .rangeBetween(-baseline_days, -1))
+    known = checks.withColumns({
+        "baseline_records": F.coalesce(F.sum("records").over(before), F.lit(0)),
+        "baseline_failures": F.coalesce(F.sum("failures").over(before), F.lit(0))})
+    # f > n p + d sqrt(n p (1 - p)) with p = F / B, times B and squared: whole
+    # numbers, so that equality is exact.
+    n, f, total, failed = (F.col(c).cast("double") for c in (
+        "records", "failures", "baseline_records", "baseline_failures"))
+    excess = f * total - n * failed
+    return known.select("load_day", "check_name", "records", "failures", "baseline_records", "baseline_failures",
+                        ((excess > 0) & (excess * excess > deviations ** 2 * n * failed * (total - failed)))
+                        .alias("alert"))
 
 
 def combined_clean_sales(pos: DataFrame, feed: DataFrame) -> DataFrame:
@@ -434,3 +481,44 @@ def feed_vs_pos_reconciliation(combined: DataFrame) -> DataFrame:
         money(F.coalesce(F.sum(F.when(is_feed, F.col("Revenue"))), F.lit(0))).alias("feed_revenue"))
     total = F.col("pos_revenue") + F.col("feed_revenue")
     return per.withColumn("feed_share_pct", pct("feed_revenue", total)).orderBy("Month", "Region")
+
+
+def suspected_double_sales(combined: DataFrame) -> DataFrame:
+    """Sales that look booked twice under different transaction IDs.
+
+    Cleaned sales match when customer, calendar day, product, quantity and
+    price are equal, null products alike.  One row per set of two or more, with
+    their IDs (null last), their sources and the revenue they may overstate.
+    """
+    ids = F.concat(F.array_sort(F.collect_list("Transaction_ID")),
+                   F.array_repeat(F.lit(None).cast("string"), F.count_if(F.col("Transaction_ID").isNull()).cast("int")))
+    sets = combined.groupBy("Customer_ID", F.to_date("Date").alias("sale_day"), "Product", "Quantity",
+                            "Unit_Price").agg(
+        F.count(F.lit(1)).alias("copies"), ids.alias("transaction_ids"),
+        F.array_sort(F.collect_set("source")).alias("sources"))
+    return sets.where("copies >= 2").withColumn(
+        "surplus_revenue", money((F.col("copies") - 1) * F.col("Quantity") * F.col("Unit_Price")))
+
+
+# Reference text of load_quality_alerts for DuckDB.
+LOAD_QUALITY_ALERTS_SQL = f"""
+WITH f AS ({RECORD_FLAGS_SQL}),
+c AS (
+  SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_day, unnest([
+    {{'name': 'duplicate_id', 'bad': NOT is_first}}, {{'name': 'missing_region', 'bad': Region IS NULL}},
+    {{'name': 'bad_date', 'bad': NOT date_ok}}, {{'name': 'missing_customer', 'bad': NOT customer_ok}},
+    {{'name': 'bad_quantity', 'bad': NOT quantity_ok}}, {{'name': 'bad_price', 'bad': NOT price_ok}},
+    {{'name': 'bad_cost', 'bad': NOT cost_ok}}]) AS k
+  FROM f WHERE loaded_at IS NOT NULL),
+d AS (SELECT load_day, k.name AS check_name, count(*) AS n, count(*) FILTER (WHERE k.bad) AS bad
+      FROM c GROUP BY ALL),
+b AS (SELECT d.load_day, d.check_name, any_value(d.n) AS n, any_value(d.bad) AS bad,
+             coalesce(sum(e.n), 0) AS bn, coalesce(sum(e.bad), 0) AS bbad
+      FROM d LEFT JOIN d e ON e.check_name = d.check_name AND e.load_day BETWEEN d.load_day - 28 AND d.load_day - 1
+      GROUP BY d.load_day, d.check_name)
+SELECT load_day, check_name, CAST(n AS BIGINT) AS records, CAST(bad AS BIGINT) AS failures,
+       CAST(bn AS BIGINT) AS baseline_records, CAST(bbad AS BIGINT) AS baseline_failures,
+       bn > 0 AND bad * bn > n * bbad
+         AND (bad * bn - n * bbad) * (bad * bn - n * bbad) > 9 * n * bbad * (bn - bbad) AS alert
+FROM b
+"""

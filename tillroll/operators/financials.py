@@ -117,6 +117,38 @@ def product_monthly_mix(sales: DataFrame) -> DataFrame:
     return per.withColumn("revenue_share_pct", pct("revenue", month_total))
 
 
+def revenue_change_bridge(sales: DataFrame) -> DataFrame:
+    """Each month's change of revenue by product: what came from volume, from
+    price, and from products that started or stopped selling.
+
+    A month is compared with the nearest earlier one that has sales.  One row
+    per month and product with sales in either; the effects of a month's rows
+    add up to its change of revenue.  A null product is a product of its own.
+    """
+    per = sales.groupBy("Month", "Product").agg(F.sum("Quantity").alias("q"), decimal_sum("Revenue").alias("r"))
+    by_month = Window.orderBy("Month")  # one row per month
+    months = per.select("Month").distinct().select(
+        "Month", F.lead("Month").over(by_month).alias("following"),
+        F.lag("Month").over(by_month).isNull().alias("is_first"))
+    placed = per.join(months, "Month")
+    none = F.lit(0).cast(MONEY)
+    now = placed.where("not is_first").select(
+        "Month", "Product", F.lit(0).alias("q0"), none.alias("r0"), F.col("q").alias("q1"), F.col("r").alias("r1"))
+    earlier = placed.where("following is not null").select(
+        F.col("following").alias("Month"), "Product", F.col("q").alias("q0"), F.col("r").alias("r0"),
+        F.lit(0).alias("q1"), none.alias("r1"))
+    both = now.unionByName(earlier).groupBy("Month", "Product").agg(
+        F.sum("q0").alias("q0"), F.sum("q1").alias("q1"),
+        decimal_sum("r0").alias("previous_revenue"), decimal_sum("r1").alias("revenue"))
+    change = F.col("revenue") - F.col("previous_revenue")
+    stays = (F.col("q0") > 0) & (F.col("q1") > 0)  # accepted sales have a quantity above 0
+    volume = F.when(stays, average(F.col("previous_revenue") * (F.col("q1") - F.col("q0")), "q0")).otherwise(none)
+    return both.withColumn("volume_effect", volume).select(
+        "Month", "Product", "previous_revenue", "revenue", "volume_effect",
+        money(F.when(stays, change - F.col("volume_effect")).otherwise(none)).alias("price_effect"),
+        money(F.when(stays, none).otherwise(change)).alias("assortment_effect"))
+
+
 def year_over_year_growth(monthly: DataFrame) -> DataFrame:
     """Each month's revenue against the same calendar month a year earlier."""
     cur = monthly.select("Month", F.col("Revenue").alias("revenue"),
@@ -517,3 +549,25 @@ WITH clean AS ({_CLEAN})
 SELECT Month, CAST(count(*) AS BIGINT) AS rows, CAST(sum(Revenue) AS DECIMAL(18,2)) AS revenue
 FROM clean GROUP BY Month ORDER BY Month
 """
+
+
+# Reference text of revenue_change_bridge for DuckDB.
+REVENUE_CHANGE_BRIDGE_SQL = f"""
+WITH clean AS ({_CLEAN}),
+p AS (SELECT Month, coalesce('=' || Product, '') AS k, sum(Quantity) AS q, sum(Revenue) AS r FROM clean GROUP BY ALL),
+m AS (SELECT Month, lag(Month) OVER (ORDER BY Month) AS prev FROM (SELECT DISTINCT Month FROM p)),
+x AS (
+  SELECT m.Month, u.k, coalesce(a.q, 0) AS q0, coalesce(a.r, 0) AS r0, coalesce(b.q, 0) AS q1, coalesce(b.r, 0) AS r1
+  FROM m JOIN (SELECT DISTINCT m.Month, p.k FROM m JOIN p ON p.Month IN (m.Month, m.prev)) u USING (Month)
+  LEFT JOIN p a ON a.Month = m.prev AND a.k = u.k
+  LEFT JOIN p b ON b.Month = m.Month AND b.k = u.k
+  WHERE m.prev IS NOT NULL),
+v AS (SELECT *, CASE WHEN q0 > 0 AND q1 > 0 THEN {_ratio_sql('r0 * (q1 - q0)', 'q0', 1, 'DECIMAL(18,2)')}
+                     ELSE 0 END AS volume FROM x)
+SELECT Month, CASE WHEN k <> '' THEN substr(k, 2) END AS Product,
+       CAST(r0 AS DECIMAL(18,2)) AS previous_revenue, CAST(r1 AS DECIMAL(18,2)) AS revenue,
+       CAST(volume AS DECIMAL(18,2)) AS volume_effect,
+       CAST(CASE WHEN q0 > 0 AND q1 > 0 THEN r1 - r0 - volume ELSE 0 END AS DECIMAL(18,2)) AS price_effect,
+       CAST(CASE WHEN q0 > 0 AND q1 > 0 THEN 0 ELSE r1 - r0 END AS DECIMAL(18,2)) AS assortment_effect
+FROM v
+"""

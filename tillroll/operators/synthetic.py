@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import index_to_first_day
 from tillroll.functions.frames import join_dimension
 from tillroll.schema import ORDER_COLUMN
-
-
-# Room for this many records received in the same second.
-SEQ_PER_SECOND = 1_000_000
+from tillroll.session import materialize
 
 
 def uniform(seed: int, tag: str, *keys: Column | str) -> Column:
@@ -42,14 +39,26 @@ def inject_defects(df: DataFrame, seed: int = 42, null_regions: int = 120,
     ``zero_quantities`` other records with a positive quantity get quantity
     0, then ``negative_prices`` further records with a positive price get
     the price negated.  Every other value is unchanged.
+
+    One pass draws enough candidates of every kind; the choice among them
+    touches only as many rows as there are defects to plant.
     """
-    regions = _pick(df.where(F.col("Region").isNotNull()), null_regions, seed, "region", key)
-    quantities = _pick(df.where(F.col("Quantity") > 0).join(regions, key, "left_anti"),
-                       zero_quantities, seed, "quantity", key)
-    taken = regions.unionByName(quantities)
-    prices = _pick(df.where(F.col("Unit_Price") > 0).join(taken, key, "left_anti"),
-                   negative_prices, seed, "price", key)
-    chosen = taken.unionByName(prices)
+    kinds = {"region": (F.col("Region").isNotNull(), null_regions),
+             "quantity": (F.col("Quantity") > 0, zero_quantities),
+             "price": (F.col("Unit_Price") > 0, negative_prices)}
+    fitting = F.array_compact(F.array(*[
+        F.when(fits, F.struct(F.lit(tag).alias("_tag"), uniform(seed, tag, key).alias("_u")))
+        for tag, (fits, _) in kinds.items()]))
+    drawn = df.select(key, F.explode(fitting).alias("_c")).select(key, "_c.*")
+    rank = F.row_number().over(Window.partitionBy("_tag").orderBy("_u", key))
+    needed = sum(n for _, n in kinds.values())
+    drawn = materialize(drawn.withColumn("_rank", rank).where(F.col("_rank") <= needed))
+    chosen = None
+    for tag, (_, n) in kinds.items():
+        of_kind = drawn.where(F.col("_tag") == tag)
+        free = of_kind if chosen is None else of_kind.join(chosen, key, "left_anti")
+        picked = free.orderBy("_u", key).limit(n).select(key, "_tag")
+        chosen = picked if chosen is None else chosen.unionByName(picked)
     marked = join_dimension(df, chosen, key, "left")
     tag = F.col("_tag")
     return marked.withColumns({
@@ -60,10 +69,11 @@ def inject_defects(df: DataFrame, seed: int = 42, null_regions: int = 120,
 
 
 def inject_duplicates(df: DataFrame, seed: int = 42, n: int = 15,
-                      key: str = ORDER_COLUMN) -> DataFrame:
+                      key: str = ORDER_COLUMN, among: Column | None = None) -> DataFrame:
     """Append exact copies of ``n`` different records, each with a new
-    arrival number greater than every existing one."""
-    picked = _pick(df, n, seed, "duplicate", key).select(key)
+    arrival number greater than every existing one.  Only records for which
+    ``among`` is true are copied, if it is given."""
+    picked = _pick(df if among is None else df.where(among), n, seed, "duplicate", key).select(key)
     # The greatest arrival number is one value, fetched once.
     top = df.agg(F.max(key)).first()[0] or 0
     copies = df.join(picked, key, "left_semi")
@@ -73,6 +83,72 @@ def inject_duplicates(df: DataFrame, seed: int = 42, n: int = 15,
     return df.unionByName(copies)
 
 
+REGIONS = ("East", "North", "South", "West")
+
+
+def company_sales(catalog: DataFrame, customers: int, seed: int = 42, first_month: str = "2023-01",
+                  months: int = 18) -> DataFrame:
+    """Faultless raw transactions of a company with ``customers`` customers.
+
+    27.5 % of them buy in the first month and 3.25 % start in each later one,
+    while any remain.  In month number ``k`` a customer stays with probability
+    ``0.86 + 0.03 * cos(k / 2)``; leavers never return.  An active customer makes
+    one to three transactions a month in one region, each of one to seven units of
+    a catalog product at 0.90 to 1.08 times its list price.  Each month's records
+    are received on the first day after it.
+
+    Every row follows from its customer, month and place by hashing, so nothing is
+    shuffled and the same arguments give the same rows.
+    """
+    year, month = (int(x) for x in first_month.split("-"))
+    opening, intake = round(0.275 * customers), max(1, round(0.0325 * customers))
+    c, k, last = F.col("_c"), F.col("_k"), F.lit(months - 1).cast("long")
+    start = F.when(c < opening, F.lit(0).cast("long")).otherwise(1 + F.call_function("div", c - opening, F.lit(intake)))
+    lives = (catalog.sparkSession.range(customers).select(F.col("id").alias("_c"))
+             .withColumn("_start", start).where(F.col("_start") <= last))
+    leaves = F.array_min(F.filter(F.sequence("_start", last), lambda m: (m > F.col("_start")) & (
+        uniform(seed, "stay", c, m) >= 0.86 + 0.03 * F.cos(m / 2))))
+    active = lives.select("_c", F.explode(F.sequence("_start", F.coalesce(leaves - 1, last))).alias("_k"))
+    bought = active.select("_c", "_k", F.explode(F.sequence(
+        F.lit(0), F.floor(uniform(seed, "count", "_c", "_k") * 3).cast("int"))).alias("_t"))
+
+    products = catalog.where("Product is not null and list_price > 0 and standard_cost >= 0").select(
+        "Product", "list_price", "standard_cost").withColumn("_p", F.row_number().over(Window.orderBy("Product")) - 1)
+    row = ("_c", "_k", "_t")
+    first_day = index_to_first_day(F.lit(year * 12 + month - 1) + k)
+    drawn = bought.withColumn("_p", F.floor(uniform(seed, "product", *row) * products.count()).cast("int"))
+    number = (k * customers + c) * 3 + F.col("_t") + 1
+    region = F.floor(uniform(seed, "region", "_c", "_k") * len(REGIONS)).cast("int")
+    received = F.unix_date(F.add_months(first_day, 1)).cast("long") * 86_400 + F.call_function(
+        "div", c * 86_400, F.lit(customers))
+    return join_dimension(drawn, products, "_p").select(
+        number.alias(ORDER_COLUMN),
+        F.concat(F.lit("TRX-"), padded(number, 6)).alias("Transaction_ID"),
+        F.date_format(F.date_add(first_day, F.floor(uniform(seed, "day", *row) * F.dayofmonth(
+            F.last_day(first_day))).cast("int")), "yyyy-MM-dd").alias("Date"),
+        F.concat(F.lit("CUST-"), padded(c + 1, 4)).alias("Customer_ID"),
+        F.get(F.array(*map(F.lit, REGIONS)), region).alias("Region"),
+        "Product",
+        (1 + F.floor(uniform(seed, "quantity", *row) * 7)).cast("long").alias("Quantity"),
+        F.round(F.col("list_price") * (0.90 + 0.18 * uniform(seed, "price", *row)), 2).alias("Unit_Price"),
+        F.col("standard_cost").cast("double").alias("Unit_Cost"),
+        F.timestamp_seconds(received).alias("loaded_at"))
+
+
+def padded(number: Column, digits: int) -> Column:
+    """A whole number with leading zeros up to ``digits`` digits, never cut."""
+    return F.format_string(f"%0{digits}d", number)
+
+
+def synthetic_dirty_sales(catalog: DataFrame, customers: int, seed: int = 42) -> DataFrame:
+    """:func:`company_sales` with known faults, to test cleaning end to end: 120
+    null regions, 10 quantities of 0 and 10 negative prices on different
+    records, and 15 undamaged records sent again at the end."""
+    damaged = inject_defects(company_sales(catalog, customers, seed), seed)
+    return inject_duplicates(damaged, seed, among=F.col("Region").isNotNull() & (F.col("Quantity") > 0)
+                             & (F.col("Unit_Price") > 0))
+
+
 def synthetic_sales(accounts: DataFrame, catalog: DataFrame, seed: int = 42,
                     first_month: str = "2023-01", months: int = 36,
                     opening_share: float = 0.275) -> DataFrame:
@@ -141,11 +217,21 @@ def synthetic_sales(accounts: DataFrame, catalog: DataFrame, seed: int = 42,
         F.round(F.col("list_price") * F.col("_price_f"), 2).alias("Unit_Price"),
         F.col("standard_cost").cast("double").alias("Unit_Cost"),
         loaded_s.alias("_loaded_s"))
-    # Arrival numbers grow with the receipt second and are unique: the
-    # second times a million plus the rank within that second (receipt
-    # times are spread evenly, so each window partition is a few rows).
-    within = F.row_number().over(Window.partitionBy("_loaded_s").orderBy("Transaction_ID"))
-    seq = F.col("_loaded_s") * F.lit(SEQ_PER_SECOND) + within
+    # Arrival numbers follow the receipt time without gaps: the records of
+    # earlier days, of earlier seconds of the day, and the rank in the second.
+    # Each window sees the days, the seconds of a day or the rows of a second.
+    seconds = rows.groupBy("_loaded_s").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_loaded_day", F.call_function("div", F.col("_loaded_s"), F.lit(86_400)))
+    days = seconds.groupBy("_loaded_day").agg(F.sum("_n").alias("_n"))
+
+    def earlier(window):
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    days = days.select("_loaded_day", earlier(Window.orderBy("_loaded_day")).alias("_days_before"))
+    seconds = seconds.withColumn("_before", earlier(Window.partitionBy("_loaded_day").orderBy("_loaded_s"))).join(
+        days, "_loaded_day").select("_loaded_s", (F.col("_before") + F.col("_days_before")).alias("_before"))
+    rows = rows.join(seconds, "_loaded_s")
+    seq = F.col("_before") + F.row_number().over(Window.partitionBy("_loaded_s").orderBy("Transaction_ID"))
     return rows.select(seq.alias(ORDER_COLUMN), "Transaction_ID", "Date", "Customer_ID", "Region",
                        "Product", "Quantity", "Unit_Price", "Unit_Cost",
                        F.timestamp_seconds("_loaded_s").alias("loaded_at"))
