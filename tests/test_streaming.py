@@ -35,6 +35,19 @@ def test_streaming_clean_sales_equals_batch(spark, scratch_dir):
     assert got.exceptAll(clean).count() == 0 and clean.exceptAll(got).count() == 0
 
 
+def test_files_may_arrive_out_of_order(spark, scratch_dir):
+    # One copy of each ID, as a re-sent one may come before its original here.
+    raw = edge_raw(spark).dropDuplicates(["Transaction_ID"]).cache()
+    source, sink = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "clean")
+    for part in ("ingest_seq > 10", "ingest_seq < 6", "ingest_seq between 6 and 10", "ingest_seq = 1"):
+        raw.where(part).coalesce(1).write.mode("append").parquet(source)
+        arrivals.start_clean_sales(arrivals.read_arrivals(spark, source, files_per_batch=1),
+                                   os.path.join(scratch_dir, "ckpt"), sink).awaitTermination()
+    clean = cleaning.clean_sales(raw)
+    got = arrivals.read_clean_sales(spark, sink, clean.schema)
+    assert got.exceptAll(clean).count() == 0 and clean.exceptAll(got).count() == 0
+
+
 def test_streaming_counters_and_monthly_totals(spark, scratch_dir):
     raw = edge_raw(spark)
     counts = os.path.join(scratch_dir, "counts")

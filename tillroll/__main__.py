@@ -1,6 +1,7 @@
 """Command line: run the reporting pipeline or one job over a tables folder.
 
     python -m tillroll run TABLES_DIR OUT_DIR
+    python -m tillroll run --csv CSV_DIR OUT_DIR
     python -m tillroll job NAME TABLES_DIR [--out PATH] [--show N]
     python -m tillroll list
 
@@ -18,8 +19,9 @@ import sys
 
 from tillroll import jobs
 from tillroll.plans import pipeline
-from tillroll.session import build_session
+from tillroll.session import build_session, materialize
 from tillroll.sources import tables
+from tillroll.sources.raw_csv import read_raw_csv
 
 
 def job_names() -> list[str]:
@@ -34,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="validate, clean, report and write a whole run")
     run.add_argument("tables_dir")
+    run.add_argument("--csv", action="store_true", help="the folder holds raw transactions as CSV files")
     run.add_argument("out_dir")
     one = sub.add_parser("job", help="run one job and show or write its result")
     one.add_argument("name", choices=job_names())
@@ -50,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.shared_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", args.shared_dir)
     if args.command == "run":
-        raw = tables.pos_transactions(spark, args.tables_dir)
+        raw = (materialize(read_raw_csv(spark, args.tables_dir)) if args.csv
+               else tables.pos_transactions(spark, args.tables_dir))
         summary = pipeline.sales_report_run(spark, raw, args.out_dir).first()
         print(json.dumps(summary.asDict(), default=str, indent=2))
         return 0

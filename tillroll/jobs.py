@@ -18,7 +18,7 @@ from tillroll.operators import approx, audits, cleaning, customers, financials,
 from tillroll.operators import catalog as cat
 from tillroll.plans import pipeline, reports, sql_reports
 from tillroll.session import materialize, new_run_dir
-from tillroll.sources import feed, tables
+from tillroll.sources import feed, raw_csv, tables
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -404,6 +404,13 @@ def sales_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.sales_report_run(spark, tables.pos_transactions(spark, base_dir), out_dir)
 
 
+def report_run_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The whole reporting run over a folder of raw CSV files; returns the clean facts."""
+    raw = materialize(raw_csv.read_raw_csv(spark, csv_dir))
+    pipeline.sales_report_run(spark, raw, new_run_dir(spark, "csv-report-run"))
+    return cleaning.clean_sales(raw).drop("ingest_seq")
+
+
 def report_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "report-csv-export")
     return pipeline.report_csv_export(spark, tables.pos_transactions(spark, base_dir), out_dir)

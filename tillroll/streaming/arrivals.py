@@ -2,12 +2,12 @@
 
 The first-arrival state lives in Spark's checkpointed state store: a
 streaming aggregation keyed by Transaction_ID (every null ID is one key)
-keeps, per ID, its first-arrived record (``min_by`` on ``ingest_seq``), its
-record count and its latest ``ingest_seq``.  In update mode each micro-batch
-emits the IDs it touched.  Because records arrive in ``ingest_seq`` order, an
-ID is new in a batch exactly when its first record's ``ingest_seq`` is above
-the largest one seen in earlier batches, which a small progress table keyed
-by batch id remembers.
+keeps, per ID, its first record (``min_by`` on ``ingest_seq``) and the times of
+the first and the latest micro-batch that held it.  In update mode each
+micro-batch emits the IDs it touched; an ID is new exactly when the two times
+are equal.  The time belongs to the micro-batch and is the same when that is
+run again, so files may arrive in any order.  Of copies in different
+micro-batches the one processed first is judged.
 
 Every output is written under its batch id with dynamic partition
 overwrite, so a batch replayed after a failure rewrites the same files and a
@@ -46,15 +46,14 @@ RAW_SCHEMA = StructType([
 
 
 def first_arrivals(raw_stream: DataFrame) -> DataFrame:
-    """Per Transaction_ID: first-arrived record, record count and latest
-    arrival number, kept in the state store (emit in update mode)."""
+    """Per Transaction_ID: its first record and the times of the first and the
+    latest micro-batch with it, kept in the state store (emit in update mode)."""
     key = F.coalesce(F.concat(F.lit("="), F.col("Transaction_ID")), F.lit("null"))
     cols = RAW_SCHEMA.fieldNames()
-    return (raw_stream.select(*cols).withColumn("_key", key)
+    return (raw_stream.select(*cols, key.alias("_key"), F.current_timestamp().alias("_batch_time"))
             .groupBy("_key")
             .agg(F.min_by(F.struct(*cols), "ingest_seq").alias("first"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.max("ingest_seq").alias("last_seq")))
+                 F.min("_batch_time").alias("first_batch"), F.max("_batch_time").alias("last_batch")))
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -63,20 +62,10 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def new_first_records(updated: DataFrame, batch_id: int, progress_dir: str) -> DataFrame:
-    """First records of the IDs that are new in this micro-batch.
-
-    ``updated`` is one micro-batch of :func:`first_arrivals`.  Records this
-    batch's largest arrival number under ``progress_dir``.
-    """
-    spark = updated.sparkSession
-    before = None
-    if path_exists(spark, progress_dir):
-        before = (spark.read.schema("max_seq long, batch_id long").parquet(progress_dir)
-                  .where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).first()[0])
-    _write_batch_partition(updated.agg(F.max("last_seq").alias("max_seq")), progress_dir, batch_id)
-    fresh = updated if before is None else updated.where(F.col("first.ingest_seq") > before)
-    return fresh.select("first.*")
+def new_first_records(updated: DataFrame) -> DataFrame:
+    """First records of the IDs that are new in a micro-batch of
+    :func:`first_arrivals`."""
+    return updated.where("first_batch = last_batch").select("first.*")
 
 
 def accepted_rows(first_records: DataFrame) -> DataFrame:
@@ -97,15 +86,9 @@ def _trigger(writer, available_now: bool):
 
 
 def _start(raw_stream: DataFrame, checkpoint_dir: str, handle, available_now: bool):
-    """Run ``handle(new_first_records, updated_batch, batch_id)`` per micro-batch."""
-    progress_dir = os.path.join(checkpoint_dir, "progress")
-
+    """Run ``handle(new_first_records, batch_id)`` per micro-batch."""
     def each_batch(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.persist()
-        try:
-            handle(new_first_records(updated, batch_id, progress_dir), updated, batch_id)
-        finally:
-            updated.unpersist()
+        handle(new_first_records(updated), batch_id)
 
     writer = (first_arrivals(raw_stream).writeStream.outputMode("update")
               .foreachBatch(each_batch)
@@ -117,7 +100,7 @@ def start_clean_sales(raw_stream: DataFrame, checkpoint_dir: str, sink_dir: str,
                       available_now: bool = True):
     """Append accepted rows to ``sink_dir`` exactly once, one partition per
     micro-batch; read the sink with :func:`read_clean_sales`."""
-    def handle(firsts: DataFrame, updated: DataFrame, batch_id: int) -> None:
+    def handle(firsts: DataFrame, batch_id: int) -> None:
         _write_batch_partition(accepted_rows(firsts), sink_dir, batch_id)
     return _start(raw_stream, checkpoint_dir, handle, available_now)
 
@@ -136,7 +119,7 @@ def start_validation_counts(raw_stream: DataFrame, checkpoint_dir: str, counts_d
     accepted first records) come from the first-arrival state.
     :func:`read_validation_counts` adds the parts up.
     """
-    def handle(firsts: DataFrame, updated: DataFrame, batch_id: int) -> None:
+    def handle(firsts: DataFrame, batch_id: int) -> None:
         flagged = cleaning.with_rule_flags(firsts)
         part = flagged.agg(F.count(F.lit(1)).alias("ids"),
                            F.count_if("is_valid").alias("clean_rows"))
@@ -193,7 +176,7 @@ def start_monthly_totals(raw_stream: DataFrame, state_dir: str, available_now: b
     updates_dir = os.path.join(state_dir, "updates")
     spark = raw_stream.sparkSession
 
-    def handle(firsts: DataFrame, updated: DataFrame, batch_id: int) -> None:
+    def handle(firsts: DataFrame, batch_id: int) -> None:
         rows = accepted_rows(firsts).persist()
         try:
             sums = rows.groupBy("Month").agg(
