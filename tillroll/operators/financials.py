@@ -170,9 +170,9 @@ def _month_totals(sales: DataFrame) -> DataFrame:
 def rolling_three_month_revenue(sales: DataFrame) -> DataFrame:
     """Trailing three-calendar-month revenue, rows and distinct customers.
 
-    Each (customer, month) pair is spread to the month itself and the next
-    two, then counted once per target month, so a customer active in several
-    months of a window still counts once.  Only months with sales are kept.
+    Each (customer, month) pair is spread to the month itself and the next two,
+    but not to where the customer's next active month takes over, so a plain
+    count is the number of distinct customers.  Only months with sales are kept.
     """
     m = month_index("Date")
     months = _month_totals(sales)
@@ -182,10 +182,11 @@ def rolling_three_month_revenue(sales: DataFrame) -> DataFrame:
         money(F.sum("_rev").over(window)).alias("revenue_3m"),
         F.sum("_n").over(window).cast("long").alias("transactions_3m"))
     pairs = sales.select("Customer_ID", m.alias("_m")).distinct()
-    spread = pairs.select("Customer_ID",
-                          F.explode(F.sequence(F.col("_m"), F.col("_m") + 2)).alias("_m"))
-    customers = (spread.join(months.select("_m"), "_m", "left_semi")
-                 .groupBy("_m").agg(F.count_distinct("Customer_ID").cast("long").alias("customers_3m")))
+    following = F.lead("_m").over(Window.partitionBy("Customer_ID").orderBy("_m"))
+    reach = F.col("_m") + 2
+    customers = (pairs.withColumn("_until", F.least(reach, F.coalesce(following - 1, reach)))
+                 .select(F.explode(F.sequence("_m", "_until")).alias("_m"))
+                 .groupBy("_m").agg(F.count(F.lit(1)).alias("customers_3m")))
     return (money_3m.join(customers, "_m", "left")
             .select(index_to_label("_m").alias("Month"), "revenue_3m", "transactions_3m",
                     F.coalesce("customers_3m", F.lit(0).cast("long")).alias("customers_3m"))
