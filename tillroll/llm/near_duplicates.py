@@ -146,8 +146,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     null ones are alone.  ``doc_id`` must be unique.
     """
     signed = signatures(docs, width)
-    classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    member = stored(signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
+    # Only sets that several texts have need a look-up; those texts stay where
+    # they are as long as the sets are few, however many copies one has.
+    classes = stored(signed.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "shared-sets")
+    member = stored(join_dimension(signed.select("doc_id", "n_shingles", "digest"), classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "equal-sets")
     bits = without(signed.where("digest is not null"), member.where("doc_id != first")).select("doc_id", "bits", "bands")
     buckets = bits.select("doc_id", F.explode("bands").alias("band"))
