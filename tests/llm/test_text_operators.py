@@ -139,3 +139,10 @@ def test_groups_of_near_duplicates(spark):
     assert [found[i].component_id for i in range(len(texts))] == group
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert sum(r.kept for r in found.values()) == len(set(group))
+
+
+def test_short_texts_that_differ_by_a_word_are_linked(spark):
+    # Eight words against the same without the last: four of five shingles.
+    texts = [" ".join(f"p{i}x{k}" for k in range(n)) for i in range(300) for n in (8, 7)]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts), width=4).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}

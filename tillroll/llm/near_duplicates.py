@@ -1,7 +1,7 @@
 """Near duplicates by b-bit MinHash.
 
 Texts are sets of word shingles.  Of each set's minima under many hash
-functions, bands of whole values find candidates, and the lowest bits alone,
+functions, bands of whole values find candidates, and a few bits of each,
 packed into a few numbers, estimate how similar two candidates are: equal bits
 are counted and those that agree by chance taken off.  Pairs that pass are
 confirmed on the full sets.
@@ -28,8 +28,8 @@ BANDS, ROWS = 32, 6     # misses 1 in 16,000 pairs of similarity 0.8
 HASHES = 2 * BANDS * ROWS   # the bands use half of them, the estimate all
 LOW_BITS = 2
 BY_CHANCE = 2.0 ** -LOW_BITS
-# Three standard deviations of the estimate at similarity 0.8.
-MARGIN = 0.073
+# Five standard deviations of the estimate at similarity 0.8.
+MARGIN = 0.122
 # Sets are broadcast up to so many shingles in all, at 8 bytes each.
 BROADCAST_SHINGLES = 4_000_000
 
@@ -74,6 +74,15 @@ def minima(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return found.T
 
 
+def low_bits(least: np.ndarray) -> np.ndarray:
+    """The bits kept of each minimum.  Those of the minimum itself follow from
+    the low bits of its shingle under every hash function, so two small sets
+    would agree by chance in all of them or in none; mixing parts them."""
+    x = (least ^ (least >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    x = (x ^ (x >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return (x ^ (x >> np.uint32(16))) & np.uint32(2 ** LOW_BITS - 1)
+
+
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, band keys and
     packed low bits.  Texts without words have no digest, bands or bits."""
@@ -90,7 +99,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 for i in range(ROWS):
                     keys = mixed(keys + least[:, i:BANDS * ROWS:ROWS].astype(np.uint64) + np.uint64(i << 40))
                 shift = np.arange(0, 64, LOW_BITS, dtype=np.uint64)
-                packed = ((least & np.uint32(2 ** LOW_BITS - 1)).astype(np.uint64).reshape(len(some), -1, len(shift))
+                packed = (low_bits(least).astype(np.uint64).reshape(len(some), -1, len(shift))
                           << shift).sum(axis=2, dtype=np.uint64)
                 for i, d, k, p in zip(some, np.stack([low, high], 1).view(np.int64).tolist(),
                                       keys.view(np.int64).tolist(), packed.view(np.int64).tolist()):
@@ -115,10 +124,8 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differ / HASHES - BY_CHANCE) / (1 - BY_CHANCE)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-
+def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents in ``ids``."""
     def collect(batches):
         for batch in slices(batches, "text"):
             sets, counts = shingle_sets(batch.column("text"), width)
@@ -126,15 +133,23 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = stored(join_dimension(texts, ids, "doc_id").mapInArrow(collect, "id bigint, shingles array<bigint>"),
-                  "candidate-sets")
+    return stored(join_dimension(texts, stored(ids.select("doc_id").distinct(), "candidate-ids"), "doc_id").mapInArrow(
+        collect, "id bigint, shingles array<bigint>"), "candidate-sets")
+
+
+def overlapping(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets share at least ``percent`` of their union."""
+    return F.size(F.array_intersect(a, b)) * (100 + percent) >= percent * (F.size(a) + F.size(b))
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+    sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     small = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES
     side = F.broadcast(sets) if small else sets
     for end in ("a", "b"):
         pairs = pairs.join(side.select(F.col("id").alias(end), F.col("shingles").alias(f"{end}_set")), end)
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.select("a", "b", F.size("a_set").alias("n"), F.size("b_set").alias("m"), shared.alias("shared")).where(
-        F.col("shared") * 100 >= percent * (F.col("n") + F.col("m") - F.col("shared"))).select("a", "b")
+    return pairs.where(overlapping(F.col("a_set"), F.col("b_set"), percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -173,15 +188,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
         "x != y").select("band")
-    open_members = stored(placed.join(mixed_buckets, "band").join(bits, "doc_id"), "open-buckets")
+    crowded = stored(placed.join(mixed_buckets, "band"), "open-buckets")
+    sets = full_sets(docs, crowded, width).withColumnRenamed("id", "doc_id")
+    open_members = stored(crowded.join(bits.join(sets, "doc_id"), "doc_id"), "open-members")
+    # Full sets are compared inside the join: a large group in which most pairs
+    # are just too different would otherwise leave its square in candidates.
     a, b = open_members.alias("a"), open_members.alias("b")
-    across = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
+    across = a.join(b.hint("merge"), (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
                     & near(F.col("a.bits"), F.col("b.bits"))
                     # A pair may share many buckets; it counts in the first.
-                    & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band"))).select(
-        F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
-    rest = stored(across.join(stars, ["a", "b"], "left_anti"), "candidates")
-    group = connected_components(links.unionByName(confirmed(rest, docs, width, percent)))
+                    & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band"))
+                    & overlapping(F.col("a.shingles"), F.col("b.shingles"), percent)).select(
+        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    group = connected_components(links.unionByName(stored(across, "near-links")))
 
     found = member.join(group, F.col("first") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
