@@ -106,6 +106,18 @@ def test_pages_lose_what_neighbours_share(spark):
                      6: "T\n\nTop of site\n\nx"}
 
 
+def main_texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    return {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+
+
+def test_story_beside_a_teaser_stays(spark):
+    def page(n):
+        return f"<div>Top of site</div><article>Teaser {n}</article><div>Story {n}</div><div>Imprint</div>"
+    found = main_texts(spark, [(i, f"http://h.example/{i}", page(i)) for i in (1, 2)] + [(3, "http://alone.example/", page(3))])
+    assert found == {1: "Teaser 1\n\nStory 1", 2: "Teaser 2\n\nStory 2", 3: "Teaser 3"}
+
+
 def test_longest_rule_decides(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1")]
     cases = {"http://a.EXAMPLE.org/es/x?q": ("example.org/es/", "block"), "https://example.org/en/12#t": ("example.org/en/1", "block"),

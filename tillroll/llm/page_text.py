@@ -132,12 +132,13 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], shared: set[int]) -> str:
-    """The article's lines if the page marks one, else all that are neither
-    shared with the neighbour nor marked as something else."""
-    article = [line.text for line in lines if line.place == "content"]
-    return "\n\n".join(article or [line.text for i, line in enumerate(lines)
-                                   if line.place == "open" and i not in shared])
+def main_text(lines: list[Line], shared: set[int] | None) -> str:
+    """The lines of a marked article, and those outside marked parts that the
+    neighbour doesn't share.  Without a neighbour (``None``) the latter count
+    only if the page marks no article."""
+    alone = shared is None and any(line.place == "content" for line in lines)
+    return "\n\n".join(line.text for i, line in enumerate(lines) if line.place == "content" or (
+        line.place == "open" and not alone and i not in (shared or ())))
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: str = "page_id") -> DataFrame:
@@ -165,10 +166,10 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: st
 
     def compared(before, page, after):
         other = before if nearness(before, page) >= nearness(page, after) else after
-        shared = set() if nearness(page, other) < 0 else shared_lines(
+        shared = None if nearness(page, other) < 0 else shared_lines(
             [line.text for line in page["lines"]], [line.text for line in other["lines"]])
         return {"key": page["key"], "url": page["url"], "text": main_text(page["lines"], shared),
-                "n_shared_lines": len(shared)}
+                "n_shared_lines": len(shared or ())}
 
     def extract(batches):
         before = page = None
