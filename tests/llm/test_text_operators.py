@@ -118,6 +118,16 @@ def test_story_beside_a_teaser_stays(spark):
     assert found == {1: "Teaser 1\n\nStory 1", 2: "Teaser 2\n\nStory 2", 3: "Teaser 3"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    def page(n, notice=""):
+        return f"<div>Top of site</div><aside>{notice}</aside><div>Story {n}</div><div>Imprint</div>"
+    rows = [(i, f"http://h.example/a?from={i}", page("A", f"notice {i // 2}")) for i in range(600)]
+    found = main_texts(spark, rows + [(600, "http://h.example/b", page("B")), (601, "http://g.example/", page("C")),
+                                      (602, "http://g.example/#top", page("C"))])
+    whole = "Top of site\n\nStory C\n\nImprint"
+    assert found == {i: "Story A" for i in range(600)} | {600: "Story B", 601: whole, 602: whole}
+
+
 def test_longest_rule_decides(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1")]
     cases = {"http://a.EXAMPLE.org/es/x?q": ("example.org/es/", "block"), "https://example.org/en/12#t": ("example.org/en/1", "block"),

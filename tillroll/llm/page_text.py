@@ -2,7 +2,8 @@
 
 Pages whose URLs are close share their template.  Each page is paired with the
 nearest one by URL path, their text lines are aligned by longest common
-subsequence, and the lines they share go: menus, notices, footers.
+subsequence, and the lines they share go: menus, notices, footers.  Copies of a
+page share its story as well, so they are passed over for the next page.
 
 Two things are known without a neighbour and take precedence: what the markup
 names as something else than content is dropped though it differs from page to
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import short_batches, slices
+from tillroll.llm.tables import SLICE_BYTES, short_batches, slices
 from tillroll.llm.url_rules import url_parts
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -141,14 +142,20 @@ def main_text(lines: list[Line], shared: set[int] | None) -> str:
         line.place == "open" and not alone and i not in (shared or ())))
 
 
+def body(page: dict) -> list[str]:
+    """The lines that may be main text; copies of a page agree in them."""
+    return [line.text for line in page["lines"] if line.place != "apart"]
+
+
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: str = "page_id") -> DataFrame:
     """``key``, ``url``, ``text`` and ``n_shared_lines`` of each page.
 
     Blocks of text are separated by an empty line.  A null or empty page has an
     empty text.  Pages are sorted by host and path over all tasks; each is
-    compared with the one before it or after it in its task, whichever path
-    agrees longer, so a host may be spread over any number of tasks.  Pages
-    without a URL, and those alone on their host, are compared with none.
+    compared with the next one before it or after it in its task that isn't a
+    copy of it, whichever path agrees longer, so a host may be spread over any
+    number of tasks.  Pages without a URL, and those that have only copies
+    beside them on their host, are compared with none.
     """
     short_batches(pages.sparkSession)
     host, path = url_parts(F.col(url))
@@ -171,18 +178,30 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: st
         return {"key": page["key"], "url": page["url"], "text": main_text(page["lines"], shared),
                 "n_shared_lines": len(shared or ())}
 
-    def extract(batches):
-        before = page = None
+    def results(batches):
+        before, copies, held = None, [], None
         for batch in slices(batches, "html"):
-            done = []
-            for after in batch.to_pylist():
-                after["lines"] = page_lines(after.pop("html"))
-                if page is not None:
-                    done.append(compared(before, page, after))
-                before, page = page, after
-            yield pa.RecordBatch.from_pylist(done, schema)
-        if page is not None:
-            yield pa.RecordBatch.from_pylist([compared(before, page, None)], schema)
+            for page in batch.to_pylist():
+                page["lines"] = page_lines(page.pop("html"))
+                found = body(page)
+                if copies and (page["host"] != copies[0]["host"] or found != held):
+                    yield from (compared(before, copy, page) for copy in copies)
+                    before, copies = copies[-1], []
+                elif copies and page["lines"] == copies[-1]["lines"]:
+                    page["lines"] = copies[-1]["lines"]     # held once
+                copies.append(page)
+                held = found
+        yield from (compared(before, copy, None) for copy in copies)
+
+    def extract(batches):
+        done, chars = [], 0
+        for row in results(batches):
+            done.append(row)
+            chars += len(row["text"])
+            if len(done) == 250 or chars >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(done, schema)
+                done, chars = [], 0
+        yield pa.RecordBatch.from_pylist(done, schema)
 
     kind = pages.schema[key].dataType.simpleString()
     schema = pa.schema([("key", pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()),
