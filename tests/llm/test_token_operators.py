@@ -79,6 +79,18 @@ def test_turns_follow_the_shares():
         assert np.bincount(queue[(turns >= start) & (turns < start + 50)], minlength=3).tolist() == [35, 10, 5]
 
 
+def test_every_small_source_keeps_its_share(spark, vocabulary):
+    rows = [(i, "a " * 63, f"s{i % 1100}") for i in range(8800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack(docs, vocabulary, sequence=64, chunk=8).select("doc_id", "sequence_id", "length").collect()
+    total = sum(p.length for p in pieces)
+    early = collections.Counter()
+    for p in pieces:
+        if 2 * 64 * p.sequence_id < total:
+            early[p.doc_id % 1100] += p.length
+    assert len(early) == 1100 and max(early.values()) - min(early.values()) <= 16
+
+
 def test_curve_goes_from_cell_to_neighbour():
     for n, bits in ((2, 4), (3, 3)):
         cells = np.stack(np.meshgrid(*[np.arange(2 ** bits)] * n), -1).reshape(-1, n)

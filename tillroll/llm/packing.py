@@ -20,50 +20,56 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.frames import join_dimension
 from tillroll.llm.encoding import encoder
-from tillroll.llm.tables import slices, stored
+from tillroll.llm.tables import prefix_scan, slices, stored
 
 SEQUENCE_TOKENS = 2048
 CHUNK_TOKENS = 128
-# The largest sources have a queue each; all others share one.
-OWN_QUEUES = 1000
-SHARES = 1_000_000
+SHARES = 1 << 40
 
 
 class Rotation:
-    """Order in which queues hand over their chunks."""
+    """Order in which queues hand over their chunks.
 
-    def __init__(self, tokens: list[int], weights: list[int], chunk: int):
+    Queues of the same weight and number of whole chunks form a kind and are
+    counted together.  Kinds stay few however many queues there are: a kind of
+    n chunks needs n chunks of the corpus.
+    """
+
+    def __init__(self, tokens: list[int], weights: list[int], chunk: int, members: list[int] | None = None):
         self.chunk, self.weights = chunk, np.array(weights, np.int64)
         self.full = np.array(tokens, np.int64) // chunk
-        rest = np.array(tokens, np.int64) - self.full * chunk
-        # Incomplete last chunks come after all others, one after the other.
-        self.rest_at = int(self.full.sum()) * chunk + np.cumsum(rest) - rest
+        self.members = np.array(members or [1] * len(tokens), np.int64)
 
-    def turn(self, queue: np.ndarray, k: np.ndarray) -> np.ndarray:
-        """How many chunks come before the queue's ``k``-th.
+    def turn(self, kind: np.ndarray, k: np.ndarray, member: np.ndarray | int = 0) -> np.ndarray:
+        """How many chunks come before the ``k``-th of a kind's ``member``.
 
         A queue's k-th chunk falls due when it has earned k + 1/2 chunks, at
         time (2k + 1) / weight; of those due at once the first queue goes first.
         """
-        own, before = self.weights[queue], np.zeros(len(queue), np.int64)
-        for other, (weight, full) in enumerate(zip(self.weights, self.full)):
-            due = ((2 * k + 1) * weight + own - (other >= queue)) // (2 * own)
-            before += np.minimum(due, full)
+        own, odd, before = self.weights[kind], 2 * k + 1, np.zeros(len(kind), np.int64) + member
+        for other, (weight, full, n) in enumerate(zip(self.weights.tolist(), self.full.tolist(), self.members.tolist())):
+            # odd * weight / (2 * own), in two steps as the product may not fit into 64 bits.
+            high, rest = np.divmod(odd * (weight >> 16), 2 * own)
+            due = (np.minimum(high, full) << 16) + (
+                (rest << 16) + odd * (weight & 0xFFFF) + own - (other >= kind)) // (2 * own)
+            before += n * np.minimum(due, full)
         return before
 
-    def pieces(self, queue: np.ndarray, start: np.ndarray, length: np.ndarray, sequence: int):
-        """Cut documents that lie at ``start`` in their queues.  Returns for
-        each piece the document's place in the arrays, the piece's start in the
-        document, its length and its position in the row of all sequences."""
+    def pieces(self, kind: np.ndarray, member: np.ndarray, rest_at: np.ndarray, start: np.ndarray, length: np.ndarray,
+               sequence: int):
+        """Cut documents that lie at ``start`` in their queues, whose incomplete
+        last chunks lie at ``rest_at``.  Returns for each piece the document's
+        place in the arrays, the piece's start in the document, its length and
+        its position in the row of all sequences."""
         first, last = start // self.chunk, (start + length - 1) // self.chunk
         counts = last - first + 1
         doc = np.repeat(np.arange(len(start)), counts)
         k = first[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
         begin = np.maximum(k * self.chunk, start[doc])
         end = np.minimum((k + 1) * self.chunk, (start + length)[doc])
-        whole = k < self.full[queue[doc]]
-        at = np.where(whole, 0, self.rest_at[queue[doc]])
-        at[whole] = self.turn(queue[doc][whole], k[whole]) * self.chunk
+        whole = k < self.full[kind[doc]]
+        at = np.where(whole, 0, rest_at[doc])
+        at[whole] = self.turn(kind[doc][whole], k[whole], member[doc][whole]) * self.chunk
         at += begin - k * self.chunk
         # Chunks fit into sequences, but the incomplete ones may run over an end.
         over = at // sequence != (at + end - begin - 1) // sequence
@@ -104,13 +110,38 @@ def encode_queues(docs: DataFrame, tokenizer_file: str, source: str) -> DataFram
         encode, "doc_id bigint, source string, ids binary, n_tokens bigint, part int, before bigint"), "token-queues")
 
 
+def queues(sources: DataFrame, targets: Mapping[str, float], chunk: int) -> tuple[DataFrame, Rotation]:
+    """Place of every source's queue (``source``, ``kind``, ``member``,
+    ``rest_at``) and their rotation, from the ``tokens`` of each ``source``."""
+    named = sources.sparkSession.createDataFrame(
+        [(name, float(share)) for name, share in targets.items()], "source string, share double")
+    sized = join_dimension(sources, named, "source", "left").withColumn("full", F.floor(F.col("tokens") / chunk))
+    whole, unnamed = sized.agg(F.sum("full"), F.sum(F.when(F.col("share").isNull(), F.col("full")))).first()
+    left = max(0.0, 1 - sum(targets.values()))
+    share = F.coalesce("share", F.col("full") * (left / (unnamed or 1)))
+    sized = sized.select("source", "full", (F.col("tokens") % chunk).alias("rest"), F.lit(1).alias("queues"),
+                         F.greatest(F.lit(1), F.round(share * SHARES).cast("long")).alias("weight"))
+    order = (F.desc("weight"), F.desc("full"), "source")
+    # Incomplete last chunks come after all others, one after the other.
+    placed = prefix_scan(sized.repartitionByRange(*order).sortWithinPartitions(*order), ["queues", "rest"], "queue-order")
+    kinds = placed.groupBy("weight", "full").agg(F.count("*").alias("n"), F.min("queues_before").alias("first")).orderBy(
+        "first").collect()
+    numbers = sources.sparkSession.createDataFrame(
+        [(k.weight, k.full, k.first, i) for i, k in enumerate(kinds)], "weight long, full long, first long, kind long")
+    return placed.join(F.broadcast(numbers), ["weight", "full"]).select(
+        "source", "kind", (F.col("queues_before") - F.col("first")).alias("member"),
+        (F.col("rest_before") + (whole or 0) * chunk).alias("rest_at")), Rotation(
+        [k.full * chunk for k in kinds], [k.weight for k in kinds], chunk, [k.n for k in kinds])
+
+
 def pack(docs: DataFrame, tokenizer_file: str, source: str = "source", targets: Mapping[str, float] | None = None,
          sequence: int = SEQUENCE_TOKENS, chunk: int = CHUNK_TOKENS) -> DataFrame:
     """Pack all documents into sequences of ``sequence`` tokens.
 
     ``targets`` gives the wanted share of tokens by source; by default each has
-    its share in the corpus, so that all queues end together.  A queue that ends
-    early leaves its turns to the others.  ``chunk`` must divide ``sequence``;
+    its share in the corpus, so that all queues end together.  Sources that it
+    doesn't name divide what it leaves in the same way.  A queue that ends early
+    leaves its turns to the others.  ``chunk`` must divide ``sequence``;
     a source is never further from its target than a chunk.
 
     Returns a row per piece: ``doc_id``; ``start`` in the document's ids;
@@ -123,26 +154,17 @@ def pack(docs: DataFrame, tokenizer_file: str, source: str = "source", targets:
         raise ValueError("chunk must divide sequence")
     rows = encode_queues(docs, tokenizer_file, source)
     runs = stored(rows.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens")), "queue-runs")
-    sources = runs.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    total = runs.agg(F.sum("tokens")).first()[0] or 0
-    largest = sources.orderBy(F.desc("tokens"), "source").limit(OWN_QUEUES).collect()
-    shared = total - sum(r.tokens for r in largest)
-    tokens = [r.tokens for r in largest] + [shared]
-    share = [(targets or {}).get(r.source, 0) if targets else r.tokens / total for r in largest]
-    share.append(max(0.0, 1 - sum(share)))
-    rotation = Rotation(tokens, [max(1, round(s * SHARES)) for s in share], chunk)
-
-    queues = docs.sparkSession.createDataFrame([(r.source, i) for i, r in enumerate(largest)], "source string, queue int")
-    earlier = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (runs.join(F.broadcast(queues), "source", "left").fillna(len(largest), "queue")
-             .select("source", "part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base")))
+    places, rotation = queues(runs.groupBy("source").agg(F.sum("tokens").alias("tokens")), targets or {}, chunk)
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = runs.withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))).drop("tokens").join(places, "source")
     placed = join_dimension(rows, stored(bases, "queue-bases"), ["source", "part"]).select(
-        "doc_id", "ids", "n_tokens", F.col("queue").cast("long"), (F.col("base") + F.col("before")).alias("at"))
+        "doc_id", "ids", "n_tokens", "kind", "member", "rest_at", (F.col("base") + F.col("before")).alias("at"))
 
     def cut(batches):
         for batch in slices(batches, "ids"):
-            queue, at, n = (batch.column(c).to_numpy() for c in ("queue", "at", "n_tokens"))
-            doc, start, length, position = rotation.pieces(queue, at, n, sequence)
+            kind, member, rest_at, at, n = (
+                batch.column(c).to_numpy() for c in ("kind", "member", "rest_at", "at", "n_tokens"))
+            doc, start, length, position = rotation.pieces(kind, member, rest_at, at, n, sequence)
             ids = batch.column("ids").to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length),
