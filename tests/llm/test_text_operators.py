@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, language, near_duplicates, page_text, quality, url_rules
 
@@ -77,6 +78,16 @@ def test_lines_of_a_whole_source_go_but_once(spark):
     assert all(kept[i] == copied for i in range(61, 101))  # copies of one text are no boilerplate
 
 
+def test_repeated_lines_go_from_small_and_large_sources(spark):
+    def source(name, size, holders):
+        return [(f"{name} line\n" if i < holders else "") + f"{name} text {'x' * i}" for i in range(size)]
+    docs = documents(spark, source("large", 600, 25), "large").union(
+        documents(spark, source("small", 100, 12), "small")).union(documents(spark, source("tiny", 10, 4), "tiny"))
+    lines = quality.boilerplate_lines(docs).join(docs.select(
+        "source", quality.line_key(docs["source"], F.concat("source", F.lit(" line"))).alias("line")).distinct(), "line")
+    assert {r.source for r in lines.collect()} == {"large", "small"}
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(4)
     parts = {"aa": ["ka", "lo", "mi", "ru"], "bb": ["sten", "gra", "olf", "ung"], "cc": ["eau", "ille", "oir", "ka"]}

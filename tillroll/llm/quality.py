@@ -1,8 +1,9 @@
 """Quality rules: text statistics, and lines that many documents of a host share.
 
-A line that a large share of a host's documents carry is boilerplate.  It is
-removed from all of them but the first, and a document that loses most of its
-text this way is rejected.  Everything here is a DataFrame expression.
+A line that many of a host's documents carry, or a large share of them, is
+boilerplate.  It is removed from all of them but the first, and a document that
+loses most of its text this way is rejected.  Everything here is a DataFrame
+expression.
 """
 
 from __future__ import annotations
@@ -85,12 +86,13 @@ def line_key(host: Column, line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", least_docs: int = 20,
-                      share: float = 0.05) -> DataFrame:
+                      share: float = 0.05, few_docs: int = 5) -> DataFrame:
     """Lines above the limits: ``line``, their key, and ``first_doc``.
 
     A line is above them if more than ``least_docs`` documents of its host hold
-    it, and more than ``share`` of them.  Documents with equal texts count as
-    one, so that copies of an article don't make boilerplate of it.
+    it, however large the host is.  On small hosts more than ``share`` of the
+    documents suffice, if they are more than ``few_docs``.  Documents with equal
+    texts count as one, so that copies of an article don't make boilerplate of it.
     """
     texts = docs.where("text is not null").select(
         "doc_id", F.col(host).alias("host"), F.xxhash64("text").alias("copy"), "text")
@@ -99,9 +101,10 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", least_docs: int = 2
         lines_of(F.col("text")), lambda line: line_key(F.col("host"), line)))).alias("line"))
     counted = (lines.groupBy("host", "line", "copy").agg(F.min("doc_id").alias("first_doc"))
                .groupBy("host", "line").agg(F.count("*").alias("n_docs"), F.min("first_doc").alias("first_doc"))
-               .where(F.col("n_docs") > least_docs))
+               .where(F.col("n_docs") > min(least_docs, few_docs)))
     return (counted.join(hosts, counted["host"].eqNullSafe(hosts["host"]))
-            .where(F.col("n_docs") > share * F.col("host_docs")).select("line", "first_doc"))
+            .where((F.col("n_docs") > least_docs) | (F.col("n_docs") > few_docs)
+                   & (F.col("n_docs") > share * F.col("host_docs"))).select("line", "first_doc"))
 
 
 def removed_lines(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
