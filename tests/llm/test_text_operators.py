@@ -105,6 +105,12 @@ def test_languages_of_held_out_documents(spark):
     assert all(0 <= f.score <= 1 for f in found.values())
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(["plain words", "日本語", "12 !", "", None])],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.keep_language(docs, language.fit(docs)).collect()} == {0, 1}
+
+
 def test_pages_lose_what_neighbours_share(spark):
     def page(body):
         return f"<body><div>Top of site</div><div>{body} &amp; more</div><div>Imprint</div><script>x</script>"

@@ -180,7 +180,13 @@ def predict(docs: DataFrame, filters: Filters, text: str = "text") -> Column:
 
 
 def keep_language(docs: DataFrame, filters: Filters, least_score: float = 0.2) -> DataFrame:
-    """The documents with a recognised language, which becomes their ``lang``."""
+    """The documents with a recognised language, which becomes their ``lang``.
+
+    Filters that were fitted without any label know no language.  Then all
+    documents that hold letters are kept as they are.
+    """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", predict(docs, filters))
     return (found.where((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score))
             .withColumn("lang", F.col("_language.lang_pred")).select(docs.columns))
