@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontamination, language, near_duplicates, packing, page_text, quality, sharding,
-                          token_files, token_scan, url_rules)
+from tillroll.llm import (curriculum, decontamination, language, near_duplicates, packing, page_text, quality,
+                          sharding, token_files, token_scan, url_rules, whitening)
 from tillroll.llm.tables import read_table
 from tillroll.session import new_run_dir
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
 
+# Weights over training time: the largest fade out, the smallest come in.
+SCHEDULES = (((0, 6), (1, 4)), ((0, 2), (1, 2)), ((0, 0), (0.5, 1), (1, 2)))
+
 VOCABULARY = "word_bpe_49k.json"
 SEPARATOR = 49407  # <|endoftext|>, which no text is encoded to
 
@@ -98,3 +101,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's place on the first 16 principal components, a row for each."""
+    places = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).select(
+        "vec_id", "n", "deviation", "identity_error", places).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained", "identity_error")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a training mix of all sources takes."""
+    plan = curriculum.plan_mix(read_table(spark, tables_dir, "documents"), SCHEDULES)
+    taken = curriculum.training_order(plan, SCHEDULES).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return plan.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
