@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,20 @@ def test_forecast_covers_next_three_months(sales):
     months = sorted({r["Month"] for r in fc.collect()})
     assert months == ["2026-01", "2026-02", "2026-03"]
     assert fc.where(F.col("forecast_revenue") < 0).count() == 0
+
+
+def test_value_forecast_ranks_and_sums_months_it_has_not_seen(spark, sales):
+    forecast = {r[0]: r[1] for r in models.customer_value_forecast(sales).collect()}
+    period = (F.col("Date") >= "2025-10-01") & (F.col("Date") < "2026-01-01")
+    before, after = ({r[0]: float(r[1]) for r in sales.where(rows).groupBy("Customer_ID").agg(F.sum("Revenue")).collect()}
+                     for rows in (F.col("Date") < "2025-10-01", period))
+    assert set(forecast) == set(before) and all(0 <= v < math.inf for v in forecast.values())
+    largest = set(sorted(before, key=before.get)[-10:])     # chance rules their totals
+    pairs = [(forecast[c], after.get(c, 0.0)) for c in before if c not in largest]
+    ranks = [pd.Series(side).rank() for side in zip(*pairs)]
+    assert ranks[0].corr(ranks[1]) >= 0.5
+    assert 0.7 <= sum(p for p, _ in pairs) / sum(q for _, q in pairs) <= 1.3
+
+
+def test_value_forecast_of_nothing(sales):
+    assert models.customer_value_forecast(sales.where("false")).collect() == []

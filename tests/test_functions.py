@@ -54,7 +54,7 @@ def test_count_below_matches_brute_force(spark):
     values = [rng.choice([-3, -1, 0, 0, 2, 5, 5, 5]) * rng.choice([1, 10]) for _ in range(500)]
     df = spark.createDataFrame([(v, float(v) * 2) for v in values], "v long, w double")
     got = {r["v"]: (r["n"], r["n_below"], r["w_below"])
-           for r in count_below(df, "v", buckets=4, weight="w").collect()}
+           for r in count_below(df, "v", weight="w").collect()}
     for v in set(values):
         below = [x for x in values if x < v]
         assert got[v] == (values.count(v), len(below), float(sum(2 * x for x in below)))

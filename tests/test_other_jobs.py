@@ -65,10 +65,21 @@ def test_run_record_parses_to_both_records(spark, sf001):
 def test_price_anomaly_scores_centre_on_median(spark, odd_dir):
     scores = jobs.price_anomaly_scores(spark, odd_dir)
     assert scores.count() == jobs.clean_sales(spark, odd_dir).count()
-    at_median = scores.where("Unit_Price = median_price").collect()
+    at_median = scores.where("Unit_Price = median_price and mad > 0").collect()
     assert at_median and all(r["score"] == 0 for r in at_median)
 
 
+def test_few_or_equal_prices_are_held_against_the_list_price(spark):
+    # Made-up sales: a keying error among four, and a product sold at one wrong price.
+    prices = {"A": [100, 100, 9999, 100], "B": [10, 10], "C": [5, 5, 5, 5, 5, 50]}
+    rows = [(i, p, float(price)) for i, (p, price) in enumerate((p, x) for p, all_ in prices.items() for x in all_)]
+    sales = spark.createDataFrame(rows, "ingest_seq long, Product string, Unit_Price double").withColumns(
+        {"Transaction_ID": F.lit("T"), "Month": F.lit("2024-01")})
+    listed = spark.createDataFrame([("A", 100.0), ("B", 100.0), ("C", 5.0)], "Product string, list_price double")
+    found = catalog.price_anomaly_scores(sales, listed).where("is_anomaly").collect()
+    assert sorted((r.Product, r.Unit_Price) for r in found) == [("A", 9999.0), ("B", 10.0), ("B", 10.0), ("C", 50.0)]
+
+
 def test_report_csv_export_counts(spark, sf001):
     rows = {r["dataset"]: r for r in jobs.report_csv_export(spark, sf001).collect()}
     assert rows["clean_sales"]["rows"] == jobs.clean_sales(spark, sf001).count()

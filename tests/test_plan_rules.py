@@ -6,6 +6,8 @@ import os
 import pytest
 
 from tillroll import jobs
+from tillroll.schema import BUSINESS_COLUMNS
+from tillroll.sources import tables
 
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if fn.__module__ == jobs.__name__ and not name.startswith("_"))
@@ -20,8 +22,12 @@ def smallest(request):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_has_no_cross_join_or_row_udf(spark, smallest, name):
-    df = getattr(jobs, name)(spark, smallest)
+def test_plan_has_no_cross_join_or_row_udf(spark, smallest, scratch_dir, name):
+    source = smallest
+    if name == "report_run_from_csv":
+        source = os.path.join(scratch_dir, "csv")
+        tables.pos_transactions(spark, smallest).select(*BUSINESS_COLUMNS).write.option("header", "true").csv(source)
+    df = getattr(jobs, name)(spark, source)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in plan, (name, forbidden)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import accounts as acc
 from tillroll.operators import approx, audits, cleaning, customers, financials, models, retention, synthetic
 from tillroll.operators import catalog as cat
-from tillroll.plans import pipeline, reports, sql_reports
+from tillroll.plans import pipeline, reports, sql_reports, star_schema
 from tillroll.session import materialize, new_run_dir
 from tillroll.sources import feed, raw_csv, tables
 
@@ -31,15 +31,13 @@ REPORT_COLUMNS = ("Date", "Month", "Customer_ID", "Region", "Product", "Quantity
 
 def _small_result_from_shared_sales(spark: SparkSession, base_dir: str, build) -> DataFrame:
     """Clean the raw records once, persist them for every report ``build``
-    derives from them, and return ``build``'s result (a handful of rows:
-    one per month, region or product at most) as a new DataFrame.
+    derives from them, and return ``build``'s result, stored.
 
     Without this each report branch would deduplicate the raw table again.
     """
     sales = _sales(spark, base_dir).select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = build(sales)
-        return spark.createDataFrame(result.collect(), result.schema)
+        return materialize(build(sales))
     finally:
         sales.unpersist()
 
@@ -284,6 +282,11 @@ def top_products_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.top_products_per_region(_sales(spark, base_dir))
 
 
+def product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that customers buy in the same month, compared with chance."""
+    return customers.product_affinity(_sales(spark, base_dir))
+
+
 # -- CRM accounts -------------------------------------------------------------
 
 def current_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,6 +414,14 @@ def report_run_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     return cleaning.clean_sales(raw).drop("ingest_seq")
 
 
+def sales_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean sales as a star schema and return them joined with its dimensions."""
+    out_dir = new_run_dir(spark, "sales-star-schema")
+    star_schema.write_star_schema(spark, _sales(spark, base_dir), tables.customer_accounts(spark, base_dir),
+                                  tables.product_catalog(spark, base_dir), out_dir)
+    return star_schema.read_star_schema(spark, out_dir)
+
+
 def report_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "report-csv-export")
     return pipeline.report_csv_export(spark, tables.pos_transactions(spark, base_dir), out_dir)
@@ -466,6 +477,11 @@ def churn_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.churn_propensity_model(_sales(spark, base_dir))
 
 
+def customer_value_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue to expect from each customer in the next three months."""
+    return models.customer_value_forecast(_sales(spark, base_dir))
+
+
 def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.customer_segments_kmeans(_sales(spark, base_dir))
 

@@ -59,8 +59,9 @@ def price_anomaly_scores(sales: DataFrame, catalog: DataFrame, accuracy: int = 1
     """How many usual deviations each accepted transaction's unit price lies
     from the median of its product and month.
 
-    The usual deviation comes from the median absolute deviation; where most
-    prices are equal and that is 0, from the mean one; and where all are equal,
+    The usual deviation comes from the median absolute deviation, or from the
+    mean one where most prices are equal and the median one is 0.  Where all are
+    equal, or all but one of fewer than five, which can't stand out among them,
     the price is held against the catalog's list price, with ``list_spread`` of
     it as the usual deviation.  Null products form a group of their own.  Every
     row gets a score; ``is_anomaly`` marks those beyond 3.5.
@@ -78,12 +79,13 @@ def price_anomaly_scores(sales: DataFrame, catalog: DataFrame, accuracy: int = 1
     rows = join_dimension(rows, median, keys)
     away = F.col("_price") - F.col("_median")
     spread = materialize(rows.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(away), 0.5, accuracy).alias("_mad"), F.avg(F.abs(away)).alias("_mean")))
+        F.percentile_approx(F.abs(away), 0.5, accuracy).alias("_mad"), F.avg(F.abs(away)).alias("_mean"),
+        F.count(F.lit(1)).alias("_sales")))
     listed = catalog.select(F.concat(F.lit("="), "Product").alias("_product"), F.col("list_price").alias("_list"))
     rows = join_dimension(join_dimension(rows, spread, keys), listed, "_product", "left")
     # 1.4826 and 1.2533 turn the two deviations into standard deviations.
     score = (F.when(F.col("_mad") > 0, away / (1.4826 * F.col("_mad")))
-             .when(F.col("_mean") > 0, away / (1.2533 * F.col("_mean")))
+             .when((F.col("_mean") > 0) & ((F.col("_sales") >= 5) | F.col("_list").isNull()), away / (1.2533 * F.col("_mean")))
              .when(F.col("_list") > 0, (F.col("_price") - F.col("_list")) / (list_spread * F.col("_list")))
              .otherwise(F.lit(0.0)))
     return rows.select("ingest_seq", "Transaction_ID", "Product", "Month", "Unit_Price",

@@ -319,14 +319,17 @@ def load_quality_alerts(raw: DataFrame, baseline_days: int = 28, deviations: int
     known = checks.withColumns({
         "baseline_records": F.coalesce(F.sum("records").over(before), F.lit(0)),
         "baseline_failures": F.coalesce(F.sum("failures").over(before), F.lit(0))})
-    # f > n p + d sqrt(n p (1 - p)) with p = F / B, times B and squared: whole
-    # numbers, so that equality is exact.
-    n, f, total, failed = (F.col(c).cast("double") for c in (
-        "records", "failures", "baseline_records", "baseline_failures"))
-    excess = f * total - n * failed
+
+    def exceeds(kind: str) -> Column:
+        # f > n p + d sqrt(n p (1 - p)) with p = F / B, times B and squared.
+        n, f, total, failed = (F.col(c).cast(kind) for c in ("records", "failures", "baseline_records", "baseline_failures"))
+        excess, times = f * total - n * failed, F.try_multiply
+        allowed = times(times(n * failed, total - failed), F.lit(deviations ** 2).cast(kind))
+        return (excess > 0) & (times(excess, excess) > allowed)
+
+    # Whole numbers tell equality exactly; only beyond 38 digits they don't fit.
     return known.select("load_day", "check_name", "records", "failures", "baseline_records", "baseline_failures",
-                        ((excess > 0) & (excess * excess > deviations ** 2 * n * failed * (total - failed)))
-                        .alias("alert"))
+                        F.coalesce(exceeds("decimal(19,0)"), exceeds("double")).alias("alert"))
 
 
 def combined_clean_sales(pos: DataFrame, feed: DataFrame) -> DataFrame:

@@ -2,66 +2,33 @@
 
 Customer-level tables can be as large as the customer base, so nothing here
 ranks all customers in one task.  Ranks come from :func:`count_below`, which
-splits the value range into buckets by approximate quantiles and adds
-per-bucket offsets to a per-bucket running count.
+counts along the distinct values, sorted over all tasks.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.frames import join_dimension
 from tillroll.functions.numeric import decimal_sum, pct, pct_sql, ratio_sql, scaled_ratio
+from tillroll.functions.ordered import with_earlier
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
 from tillroll.session import materialize
 from tillroll.schema import PERCENT
 
 
-def quantile_cuts(df: DataFrame, columns, buckets: int = 64) -> dict[str, list[float]]:
-    """Approximate bucket boundaries for several numeric columns in one pass;
-    only ``buckets - 1`` numbers per column reach Spark's driver."""
-    columns = list(columns)
-    probs = [i / buckets for i in range(1, buckets)]
-    found = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).approxQuantile(
-        columns, probs, 0.001)
-    return {c: sorted({x for x in cuts if x is not None and not math.isnan(x)})
-            for c, cuts in zip(columns, found)}
-
-
-def count_below(values: DataFrame, value: str, buckets: int = 64,
-                weight: str | None = None, cuts: list[float] | None = None) -> DataFrame:
+def count_below(values: DataFrame, value: str, weight: str | None = None) -> DataFrame:
     """For each distinct ``value``: how many rows (and, with ``weight``, how
     much weight) lie strictly below it.
 
-    Returns ``value, n, w, n_below, w_below``.  Work is spread over quantile
-    buckets of the distinct values: each bucket is ranked in its own task and
-    shifted by the totals of the buckets before it, a table with one row per
-    bucket.
+    Returns ``value, n, w, n_below, w_below``.  Rows are counted by value before
+    they are sorted, so a value that most of them share is one row.
     """
-    w_expr = F.col(weight) if weight else F.lit(0)
     distinct = values.groupBy(value).agg(F.count(F.lit(1)).alias("n"),
-                                         F.sum(w_expr).alias("w"))
-    key = F.col(value).cast("double")
-    if cuts is None:
-        cuts = quantile_cuts(distinct, [value], buckets)[value]
-    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < key)) \
-        if cuts else F.lit(0)
-    tagged = distinct.withColumn("_b", bucket)
-    totals = tagged.groupBy("_b").agg(F.sum("n").alias("_bn"), F.sum("w").alias("_bw"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-                            F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_ow"))
-    inside = Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumns({
-        "_ln": F.coalesce(F.sum("n").over(inside), F.lit(0)),
-        "_lw": F.coalesce(F.sum("w").over(inside), F.lit(0)),
-    })
-    # ``offsets`` has one row per bucket.
-    return (local.join(F.broadcast(offsets), "_b")
-            .select(value, "n", "w", (F.col("_on") + F.col("_ln")).alias("n_below"),
-                    (F.col("_ow") + F.col("_lw")).alias("w_below")))
+                                         F.sum(F.col(weight) if weight else F.lit(0)).alias("w"))
+    return with_earlier(distinct, [value], sums=["n", "w"]).select(
+        value, "n", "w", F.col("n_before").alias("n_below"), F.col("w_before").alias("w_below"))
 
 
 def customer_lifetime_summary(sales: DataFrame) -> DataFrame:
@@ -76,13 +43,11 @@ def customer_lifetime_summary(sales: DataFrame) -> DataFrame:
                  F.count_distinct("Region").cast("long").alias("regions")))
 
 
-def _score(keyed: DataFrame, measure: str, cuts: list[float]) -> DataFrame:
-    """Add ``_b_<measure>``: customers strictly worse on ``measure``, whose
-    ranking key (larger is better) is ``_key_<measure>``."""
-    key = "_key_" + measure
-    below = count_below(keyed.select(key), key, cuts=cuts).select(
-        key, F.col("n_below").alias(f"_b_{measure}"))
-    return keyed.join(below, key).drop(key)
+def fifth_thresholds(values: DataFrame, value: str, n: int) -> list:
+    """The smallest values that have at least 1, 2, 3 and 4 fifths of the ``n``
+    rows below them; null where no value has."""
+    below = count_below(values.select(value), value)
+    return list(below.agg(*[F.min(F.when(5 * F.col("n_below") >= k * n, F.col(value))) for k in range(1, 5)]).first())
 
 
 def customer_rfm_scores(sales: DataFrame, reference_date: str = "2026-01-01") -> DataFrame:
@@ -101,20 +66,14 @@ def customer_rfm_scores(sales: DataFrame, reference_date: str = "2026-01-01") ->
     per = materialize(per)
     # N is one number; it is fetched once and used as a literal.
     n = per.count()
-    measures = {"recency_days": False, "frequency": True, "monetary": True}
-    scored = per.withColumns({f"_key_{m}": F.col(m) if higher else -F.col(m)
-                              for m, higher in measures.items()})
-    cuts = quantile_cuts(scored, [f"_key_{m}" for m in measures])
-    for measure in measures:
-        scored = _score(scored, measure, cuts[f"_key_{measure}"])
+    better = {"recency_days": -F.col("recency_days"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
 
     def score(measure: str) -> Column:
-        return (F.call_function("div", F.col(f"_b_{measure}") * 5, F.lit(max(n, 1))) + 1).cast("long")
+        cuts = fifth_thresholds(per.select(better[measure].alias("key")), "key", n)
+        return sum([(better[measure] >= F.lit(cut)).cast("long") for cut in cuts if cut is not None], F.lit(1).cast("long"))
 
-    out = scored.select("Customer_ID", "recency_days", "frequency", "monetary",
-                        score("recency_days").alias("r_score"),
-                        score("frequency").alias("f_score"),
-                        score("monetary").alias("m_score"))
+    out = per.select("Customer_ID", "recency_days", "frequency", "monetary", score("recency_days").alias("r_score"),
+                     score("frequency").alias("f_score"), score("monetary").alias("m_score"))
     return out.withColumn("rfm", F.concat(*[F.col(c).cast("string")
                                             for c in ("r_score", "f_score", "m_score")]))
 
@@ -207,9 +166,48 @@ def top_products_per_region(sales: DataFrame, k: int = 3) -> DataFrame:
             .orderBy("Region", "rank"))
 
 
+def product_affinity(sales: DataFrame) -> DataFrame:
+    """How often customers buy two products in the same month.
+
+    A basket is the set of products of a customer's month; sales without a
+    product don't count.  Equal baskets are counted together before their pairs
+    are formed, so the work follows the number of different baskets.  Returns both
+    directions of each pair found: ``baskets_a``, ``baskets_both``, their ratio
+    ``confidence_pct``, and ``lift``, how many times more baskets hold both than
+    if the products were bought independently.
+    """
+    baskets = (sales.where(F.col("Product").isNotNull()).groupBy("Customer_ID", "Month")
+               .agg(F.array_sort(F.collect_set("Product")).alias("products")))
+    baskets = materialize(baskets.groupBy("products").agg(F.count(F.lit(1)).alias("baskets")))
+    total = baskets.agg(F.sum("baskets")).first()[0] or 0
+
+    def single(side: str) -> DataFrame:
+        return baskets.select(F.explode("products").alias(f"product_{side}"), "baskets").groupBy(f"product_{side}").agg(
+            F.sum("baskets").alias(f"baskets_{side}"))
+
+    pairs = (baskets.where(F.size("products") > 1).select("products", "baskets", F.explode("products").alias("product_a"))
+             .select("product_a", "baskets", F.explode("products").alias("product_b")).where("product_a != product_b")
+             .groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets_both")))
+    found = join_dimension(join_dimension(pairs, single("a"), "product_a"), single("b"), "product_b")
+    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return found.select("product_a", "product_b", "baskets_a", "baskets_both", pct("baskets_both", "baskets_a").alias("confidence_pct"),
+                        (F.col("baskets_both").cast("double") * F.lit(total) / expected).alias("lift"))
+
+
 # Reference texts for DuckDB over the raw tables, used by tests.
 _CLEAN = CLEAN_SALES_SQL
 
+PRODUCT_AFFINITY_SQL = f"""
+WITH b AS (SELECT DISTINCT Customer_ID, Month, Product FROM ({_CLEAN}) WHERE Product IS NOT NULL),
+n AS (SELECT count(*) AS total FROM (SELECT DISTINCT Customer_ID, Month FROM b)),
+s AS (SELECT Product, count(*) AS baskets FROM b GROUP BY Product),
+p AS (SELECT x.Product AS product_a, y.Product AS product_b, count(*) AS baskets_both
+      FROM b x JOIN b y USING (Customer_ID, Month) WHERE x.Product != y.Product GROUP BY ALL)
+SELECT product_a, product_b, sa.baskets AS baskets_a, baskets_both, {pct_sql("baskets_both", "sa.baskets")} AS confidence_pct,
+       CAST(baskets_both AS DOUBLE) * total / (CAST(sa.baskets AS DOUBLE) * sb.baskets) AS lift
+FROM p JOIN s sa ON sa.Product = product_a JOIN s sb ON sb.Product = product_b, n
+"""
+
 CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
 WITH clean AS ({_CLEAN})
 SELECT Customer_ID, min(Month) AS first_month, max(Month) AS last_month,

@@ -15,6 +15,7 @@ from tillroll.functions.calendar import (floor_div, index_to_first_day, index_to
                                          label_to_index, month_index, quarter_label,
                                          wall_clock_micros)
 from tillroll.functions.numeric import average, decimal_sum, money, pct, zero_if_null
+from tillroll.functions.ordered import with_earlier
 from tillroll.schema import MONEY
 from tillroll.functions.numeric import pct_sql as _pct_sql, ratio_sql as _ratio_sql
 from tillroll.operators.cleaning import CLEAN_SALES_SQL as _CLEAN
@@ -281,21 +282,13 @@ def late_arrival_watermark_loss(sales: DataFrame, lateness_days: int = 7) -> Dat
     its day ended at or before it.  Rows dated after their own arrival don't
     move the watermark.  Returns the dropped rows with the number and revenue of
     all dropped rows of their sale day.
-
-    As ``loaded_at`` grows with ``ingest_seq``, the greatest time of earlier
-    hours comes from one row per hour, and only the rows of an hour are sorted.
     """
     possible = F.when(wall_clock_micros("Date") <= F.unix_micros("loaded_at"), F.col("Date"))
-    rows = sales.select("ingest_seq", "Transaction_ID", "Date", "Revenue", possible.alias("_seen"),
-                        F.date_trunc("hour", "loaded_at").alias("_hour"))
-    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy("_hour").agg(F.max("_seen").alias("_top")).select(
-        "_hour", F.max("_top").over(earlier).alias("_before"))
-    within = Window.partitionBy("_hour").orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
-    day = F.to_date("Date")
-    watermark = F.greatest("_before", F.max("_seen").over(within)) - F.make_dt_interval(F.lit(lateness_days))
-    dropped = (rows.join(hours, "_hour").select("ingest_seq", "Transaction_ID", day.alias("sale_day"),
-                                                watermark.alias("watermark"), "Revenue")
+    rows = with_earlier(sales.select("ingest_seq", "Transaction_ID", "Date", "Revenue", possible.alias("seen")),
+                        ["ingest_seq"], maxima=["seen"])
+    watermark = F.col("seen_before") - F.make_dt_interval(F.lit(lateness_days))
+    dropped = (rows.select("ingest_seq", "Transaction_ID", F.to_date("Date").alias("sale_day"),
+                           watermark.alias("watermark"), "Revenue")
                .where(F.date_add("sale_day", 1).cast("timestamp_ntz") <= F.col("watermark")))
     of_day = Window.partitionBy("sale_day")
     return dropped.withColumns({

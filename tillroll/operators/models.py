@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import index_to_label, wall_clock_micros
+from tillroll.functions.calendar import index_to_label, month_index, wall_clock_micros
+from tillroll.functions.frames import join_dimension
 from tillroll.operators.retention import customer_months
 from tillroll.session import materialize
 from tillroll.schema import MONEY
@@ -77,6 +78,45 @@ def churn_propensity_model(sales: DataFrame, train_until: str = "2025-10",
                          vector_to_array("probability")[1].alias("churn_probability"))
 
 
+def spending_history(sales: DataFrame, origins: list[int], months: int) -> DataFrame:
+    """What was known of each customer at the start of each month in ``origins``,
+    for customers that had bought by then: ``since_last`` purchase month (at most
+    13), ``recent``, the active ones of the last three months, ``monthly``, the mean
+    revenue of an active month, and ``spent`` in the ``months`` that followed."""
+    known, m = F.col("m") < F.col("origin"), F.col("m")
+    spans = customer_months(sales).withColumn("origin", F.explode(F.array(*map(F.lit, origins)))).where(m < F.col("origin") + months)
+    revenue = F.col("revenue").cast("double")
+    per = spans.groupBy("Customer_ID", "origin").agg(
+        F.max(F.when(known, m)).alias("last"), F.count_if(known & (m >= F.col("origin") - 3)).alias("recent"),
+        F.avg(F.when(known, revenue)).alias("monthly"), F.coalesce(F.sum(F.when(~known, revenue)), F.lit(0.0)).alias("spent"))
+    return per.where("last is not null").select(
+        "Customer_ID", "origin", F.least(F.col("origin") - F.col("last"), F.lit(13)).alias("since_last"), "recent", "monthly", "spent")
+
+
+def customer_value_forecast(sales: DataFrame, start: str = "2025-10", months: int = 3, lessons: int = 4) -> DataFrame:
+    """Revenue to expect from each customer in the ``months`` from ``start`` on.
+
+    A customer that has just bought, or buys every month, will spend more of its
+    usual amount than one that has been away.  How much more is learned from
+    ``lessons`` earlier periods of the same length: per time since the last
+    purchase and activity in the last three months, the revenue that followed in
+    terms of the customers' mean active month.  The percent of customers that
+    spend the most is left out of this, as one of them could outweigh all others.
+    Nothing from ``start`` on is used.
+    """
+    first = _label_index(start)
+    origins = [first - months * i for i in range(lessons + 1)]
+    history = materialize(spending_history(sales.where(month_index("Date") < first), origins, months))
+    past = history.where(F.col("origin") < first)
+    largest = past.agg(F.percentile_approx("monthly", 0.99, 10_000)).first()[0] or 0.0
+    share = F.sum("spent") / F.sum("monthly")
+    usual = past.where(F.col("monthly") <= largest)
+    overall = usual.agg(share).first()[0] or 0.0
+    learned = usual.groupBy("since_last", "recent").agg(share.alias("share"))
+    return join_dimension(history.where(F.col("origin") == first), learned, ["since_last", "recent"], "left").select(
+        "Customer_ID", (F.coalesce("share", F.lit(overall)) * F.col("monthly")).alias("expected_revenue"))
+
+
 def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 42,
                              reference_date: str = "2026-01-01") -> DataFrame:
     """Behavioural segments from recency, frequency and spend.
