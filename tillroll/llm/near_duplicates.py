@@ -188,18 +188,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
         "x != y").select("band")
-    crowded = stored(placed.join(mixed_buckets, "band"), "open-buckets")
-    sets = full_sets(docs, crowded, width).withColumnRenamed("id", "doc_id")
-    open_members = stored(crowded.join(bits.join(sets, "doc_id"), "doc_id"), "open-members")
-    # Full sets are compared inside the join: a large group in which most pairs
-    # are just too different would otherwise leave its square in candidates.
-    a, b = open_members.alias("a"), open_members.alias("b")
-    across = a.join(b.hint("merge"), (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-                    & near(F.col("a.bits"), F.col("b.bits"))
-                    # A pair may share many buckets; it counts in the first.
-                    & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band"))
-                    & overlapping(F.col("a.shingles"), F.col("b.shingles"), percent)).select(
-        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    crowded = stored(placed.join(mixed_buckets, "band").join(bits, "doc_id"), "open-buckets")
+
+    def meeting(a, b, how, condition):
+        # A pair may share many buckets; it counts in the first.
+        first = F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band")
+        return a.alias("a").join(b.hint("merge").alias("b"), (F.col("a.band") == F.col("b.band")) & near(
+            F.col("a.bits"), F.col("b.bits")) & first & condition, how)
+
+    # Full sets are large, so only those that have someone to meet are fetched.
+    close = stored(meeting(crowded, crowded, "left_semi", F.col("a.component") != F.col("b.component")), "close-members")
+    sets = full_sets(docs, close, width).withColumnRenamed("id", "doc_id")
+    close = stored(close.join(sets, "doc_id"), "close-sets")
+    # They are compared inside the join: a large group in which most pairs are
+    # just too different would otherwise leave its square in candidates.
+    across = meeting(close, close, "inner", (F.col("a.component") < F.col("b.component")) & overlapping(
+        F.col("a.shingles"), F.col("b.shingles"), percent)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     group = connected_components(links.unionByName(stored(across, "near-links")))
 
     found = member.join(group, F.col("first") == F.col("id"), "left").select(
