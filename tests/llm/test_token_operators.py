@@ -2,11 +2,14 @@
 
 import collections
 import os
+import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import packing, sharding, token_files, token_scan
+from tillroll.llm.encoding import TextEncoder
 from tillroll.llm.queries import SEPARATOR, VOCABULARY
 
 TEXTS = [None, "", "Plain words, twice. Plain words!", "it's I'll x' . y'. straße ÉCOLE é.",
@@ -21,13 +24,27 @@ def vocabulary():
     return os.path.join(folder, VOCABULARY)
 
 
-@pytest.fixture(scope="module")
-def ids(vocabulary):
+def library_ids(vocabulary, texts, plain=False):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+    tokenizer.encode_special_tokens = plain
+    return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+@pytest.fixture(scope="module")
+def ids(vocabulary):
+    return library_ids(vocabulary, TEXTS)
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_ids_are_those_of_the_library(vocabulary, plain):
+    letters = [chr(c) for c in range(0x80, 0x30000) if unicodedata.category(chr(c))[0] in "LM"]
+    texts = TEXTS + ["a<|endoftext|>b <|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext|>"] + [f"{x}. {x}a-{x}" for x in letters]
+    found, counts = TextEncoder(vocabulary, plain).encode(pa.array(texts, pa.string()))
+    ends = np.cumsum(counts)
+    for text, start, end, want in zip(texts, ends - counts, ends, library_ids(vocabulary, texts, plain)):
+        assert found[start:end].tolist() == want + [1], text
 
 
 @pytest.fixture
@@ -47,7 +64,9 @@ def test_token_files_round_trip(spark, docs, ids, vocabulary, scratch_dir):
     assert "In(doc_id" in one._jdf.queryExecution().toString() or "EqualTo(doc_id" in one._jdf.queryExecution().toString()
 
 
-def test_flat_files_are_counted_over_any_blocks(spark, docs, ids, vocabulary, scratch_dir):
+def test_flat_files_are_counted_over_any_blocks(spark, docs, vocabulary, scratch_dir):
+    # The id that separates documents must not come from a text.
+    ids = library_ids(vocabulary, TEXTS, plain=True)
     path = os.path.join(scratch_dir, "flat")
     contents = token_scan.write_flat_files(docs, path, vocabulary, SEPARATOR)
     for block in (64, 1 << 20):

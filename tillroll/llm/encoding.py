@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -13,45 +14,70 @@ import pyarrow.compute as pc
 
 END_OF_TEXT = 1
 # ASCII punctuation but the apostrophe, which the tokenizer may join with letters.
-LETTER_THEN_PUNCTUATION = r"(\pL)([!-&(-/:-@\[-`{-~])"
-# Distinct words whose ids a worker remembers before it starts afresh.
+LETTER_THEN_PUNCTUATION = r"([a-z])([!-&(-/:-@\[-`{-~])"
+# Distinct words whose ids a worker remembers before it begins to forget those
+# that it hasn't seen since.
 REMEMBERED_WORDS = 100_000
 
+# Byte-level vocabularies write each byte as a character: printable ones of
+# Latin-1 as themselves, the others as those from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = dict(zip(sorted(set(range(256)) - PRINTABLE), range(0x100, 0x200)))
+
+
+def as_bytes(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+
 
 class TextEncoder:
-    """Ids of texts under a tokenizer file that puts text in lower case, drops
+    """Ids of texts under a byte-level tokenizer file that puts text in lower case, drops
     white space and never joins a letter with punctuation after it.
 
     Under these rules a text's ids are those of its words in a row, and it may
     be cut between a letter and punctuation as well.  So each distinct piece is
-    encoded once, and texts are put together from arrays.
+    encoded once, and texts are put together from arrays.  Strings that stand for
+    special tokens get their ids, unless ``plain`` says that they are text.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, words: Sequence[str]) -> list[bytes]:
         """Each word's ids, as unsigned 32-bit integers side by side."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        # Lower-case ASCII letters pass the tokenizer's other steps unchanged.
-        plain = [word for word in new if word.isascii() and word.isalpha()]
-        self.known.update((w, array("I", [t.id for t in self.model.tokenize(w)]).tobytes()) for w in plain)
+            self.known, self.older = {}, self.known
+        missing = [word for word in words if word not in self.known]
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self.older]
+        # Letters in lower case pass the tokenizer's other steps unchanged.
+        plain = [word for word in new if word.isalpha() and word == word.lower() and is_normalized("NFC", word)]
+        self.known.update((w, array("I", [t.id for t in self.model.tokenize(as_bytes(w))]).tobytes()) for w in plain)
         other = [word for word in new if word not in self.known]
         self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(
             other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)))
         return list(map(self.known.__getitem__, words))
 
+    def _whole(self, texts: pa.Array) -> dict[int, list[int]]:
+        """Ids of the texts that hold special tokens, by place."""
+        found = np.zeros(len(texts), bool)
+        for token in self.special:
+            found |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        return {int(i): self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(found)}
+
     def encode(self, texts: pa.Array, end_id: int = END_OF_TEXT) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, each text's followed by ``end_id``, and how
         many each text has.  A null text has the end id only."""
+        whole = self._whole(texts)
+        if whole:
+            texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
         lower = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), LETTER_THEN_PUNCTUATION, r"\1 \2")
         marked = pc.binary_join_element_wise(lower, "\x00", " ")
         words = pc.split_pattern_regex(marked, r"[\x20\x09-\x0D]+")
@@ -69,10 +95,17 @@ class TextEncoder:
         starts, counts = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
         ends = np.cumsum(counts)
         gather = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
-        return flat[gather], np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64)
+        found, sizes = flat[gather], np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64)
+        if whole:
+            # Their places hold the end id only, and their other ids go before it.
+            begins = np.cumsum(sizes) - sizes
+            found = np.insert(found, np.repeat(begins[list(whole)], list(map(len, whole.values()))),
+                              [i for ids in whole.values() for i in ids])
+            sizes[list(whole)] += list(map(len, whole.values()))
+        return found, sizes
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> TextEncoder:
+def encoder(tokenizer_file: str, plain: bool = False) -> TextEncoder:
     """The worker's encoder for a file, kept between tasks."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, plain)

@@ -76,6 +76,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
     release_memory()
 
 
+def gathered(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Put short batches together until they hold about ``max_bytes`` of ``column``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += pc.sum(pc.binary_length(batch.column(column))).as_py() or 0
+        if size >= max_bytes:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def running(batches: Iterator[pa.RecordBatch], values: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Add the task's partition number, ``_part``, and for every column in
     ``values`` its sum over the earlier rows of the partition, ``_<value>``."""

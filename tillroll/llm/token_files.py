@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.encoding import encoder
-from tillroll.llm.tables import over_all, running, running_fields, short_batches, slices
+from tillroll.llm.tables import gathered, over_all, running, running_fields, short_batches, slices
 
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(64 << 20), "orc.row.index.stride": "10000",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
+# Text bytes encoded at once: the more, the fewer words are looked up twice.
+ENCODED_BYTES = 4_000_000
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
@@ -28,7 +30,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     ``doc_id``, over all files.  Every document ends with the end id; a null
     or empty text has nothing else."""
     def encode(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(gathered(batches, "text", ENCODED_BYTES), "text", ENCODED_BYTES):
             ids, counts = encoder(tokenizer_file).encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids.astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(counts)],

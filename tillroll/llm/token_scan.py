@@ -46,7 +46,7 @@ def write_flat_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
         draft, n = f"{folder}/_{name}-{TaskContext.get().taskAttemptId()}", 0
         with store.open_output_stream(draft) as out:
             for batch in slices(batches, "text"):
-                ids = encoder(tokenizer_file).encode(batch.column("text"), end_id)[0]
+                ids = encoder(tokenizer_file, plain=True).encode(batch.column("text"), end_id)[0]
                 if ids.max() > np.iinfo(TOKEN_TYPE).max:
                     raise ValueError("the vocabulary has too many ids for these files")
                 out.write(ids.astype(TOKEN_TYPE).tobytes())
