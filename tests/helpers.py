@@ -10,7 +10,8 @@ from decimal import Decimal
 
 import duckdb
 
-VIEW_TABLES = ("pos_transactions", "customer_accounts", "feed_lines", "product_catalog")
+VIEW_TABLES = ("pos_transactions", "customer_accounts", "feed_lines", "product_catalog", "invoices",
+               "exchange_rates", "account_contracts")
 
 
 def _norm(v):

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import accounts as acc
-from tillroll.operators import approx, audits, cleaning, customers, financials, models, retention, synthetic
+from tillroll.operators import (approx, audits, billing, cleaning, contracts, customers, financials, harmonize, models,
+                                retention, synthetic, versions)
 from tillroll.operators import catalog as cat
-from tillroll.plans import pipeline, reports, sql_reports, star_schema
+from tillroll.plans import pipeline, release, reports, sql_reports, star_schema
 from tillroll.session import materialize, new_run_dir
 from tillroll.sources import feed, raw_csv, tables
 
@@ -538,3 +539,41 @@ def synthetic_dirty_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers whose CRM segment changed since their first purchase."""
     return acc.segment_migration(_sales(spark, base_dir), tables.customer_accounts(spark, base_dir))
+
+
+# -- billing, contracts and past versions ---------------------------------------
+
+def monthly_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billed revenue in euros without tax, per month and invoice currency.
+    Invoices that can't be converted are written to a table of their own."""
+    converted = materialize(billing.with_net(tables.invoices(spark, base_dir), tables.exchange_rates(spark, base_dir)))
+    converted.where("net is null").drop("code", "gross", "net").write.parquet(new_run_dir(spark, "unconvertible-invoices"))
+    return billing.monthly_net_revenue(converted)
+
+
+def billing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that were not billed, or wrongly, and invoices without a sale."""
+    converted = billing.with_net(tables.invoices(spark, base_dir), tables.exchange_rates(spark, base_dir))
+    return billing.billing_reconciliation(_sales(spark, base_dir), converted)
+
+
+def contract_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly churn by service contract, and where purchases say otherwise."""
+    return contracts.contract_churn(tables.account_contracts(spark, base_dir), _sales(spark, base_dir))
+
+
+def harmonized_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales after spelling variants of IDs, regions and products are merged."""
+    return harmonize.harmonized_sales(tables.pos_transactions(spark, base_dir))
+
+
+def report_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every daily version of each month's financial and churn figures."""
+    return versions.report_version_history(_sales(spark, base_dir))
+
+
+def gated_report_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish a run's reports as one release if they pass all audits, and read it back."""
+    store = new_run_dir(spark, "report-releases")
+    release.publish(spark, tables.pos_transactions(spark, base_dir), store)
+    return release.summary(spark, store)

@@ -43,3 +43,18 @@ def feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price list, one row per product."""
     return read_table(spark, base_dir, PRODUCT_CATALOG)
+
+
+def invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billing export, one row per invoice or credit note."""
+    return read_table(spark, base_dir, "invoices")
+
+
+def exchange_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published daily rates, units of a currency for one euro."""
+    return read_table(spark, base_dir, "exchange_rates")
+
+
+def account_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service contracts, one row per contract term."""
+    return read_table(spark, base_dir, "account_contracts")
