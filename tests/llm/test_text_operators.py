@@ -185,3 +185,23 @@ def test_short_texts_that_differ_by_a_word_are_linked(spark):
     texts = [" ".join(f"p{i}x{k}" for k in range(n)) for i in range(300) for n in (8, 7)]
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts), width=4).collect()}
     assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_markup_inside_an_article_loses_nothing():
+    def text(html):
+        return page_text.main_text(page_text.page_lines(html), None)
+
+    assert text("<article><p class='ad'>Buy<p>Story one<p>Story two</article>") == "Story one\n\nStory two"
+    assert text("<main><div class='entry-header'><h1 class='header'>Title</h1></div>See <a class='related'>this</a> too"
+                "<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><div class='comments'>x</div></main>") == (
+        "Title\n\nSee this too\n\na\n\nb\n\nc\n\nd")
+    assert text("<div>" * 40_000 + "</p></span>" * 40_000 + "deep") == "deep"
+
+
+def test_text_does_not_depend_on_partitions(spark):
+    # Eight made-up pages of one template without marked parts.
+    rows = [(i, f"http://a.org/p{i}", f"<div>Menu</div><div>Story {i}</div><div>Legal</div>") for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in (1, 3, 8):
+        found = {r.page_id: r.text for r in page_text.extract_text(pages.repartition(parts)).collect()}
+        assert found == {i: f"Story {i}" for i in range(8)}

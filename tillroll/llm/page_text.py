@@ -13,6 +13,7 @@ page, and the inside of an article stays though another page repeats it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,6 +30,12 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 UNSEEN = frozenset("head script style noscript template iframe object svg select textarea button".split())
 APART = frozenset("nav footer aside form dialog menu".split())
 CONTENT = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose end tag may be left out, with the open ones that they end.
+ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
+        "tr": {"td", "th", "tr", "p"}} | dict.fromkeys(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form header hr main menu nav ol p "
+    "pre section table ul".split(), {"p"}) | dict.fromkeys(HEADINGS, {"p"})
 # Words in class, id or role that name parts other than the main text.
 APART_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
@@ -36,11 +43,21 @@ APART_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
+PAGES_PER_TASK = 2_000
+
+
 class Line(NamedTuple):
     text: str
     place: str      # "content", "apart" or "open"
 
 
+def part_names(attrs: list[tuple[str, str | None]], place: str) -> set[str]:
+    """Names that may tell what a part is.  Around the main text a word of a name
+    is enough, as in "site-header"; inside it only whole names count."""
+    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+    return set(names.split() if place == "content" else re.split(r"[\s_-]+", names))
+
+
 class PageLines(HTMLParser):
     """Text of a page, a line for each block, with where it stands."""
 
@@ -48,7 +65,8 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.words: list[str] = []
-        self.open: list[tuple[str, str]] = [("", "open")]
+        self.open: list[tuple[str, str]] = [("", "open")]   # blocks only: inline tags don't change the place
+        self.counts: Counter[str] = Counter()
 
     def end_line(self):
         text = " ".join("".join(self.words).split())
@@ -56,35 +74,39 @@ class PageLines(HTMLParser):
             self.lines.append(Line(text, self.open[-1][1]))
         self.words = []
 
+    def close_block(self):
+        self.counts[self.open.pop()[0]] -= 1
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.words.append(" ")
-        if tag not in INLINE:
-            self.end_line()
+        if tag in INLINE:
+            return
+        self.end_line()
+        while self.open[-1][0] in ENDS.get(tag, ()):
+            self.close_block()
         if tag in VOID:
             return
         place = self.open[-1][1]
         if place != "unseen":
-            names = set(re.split(r"[\s_-]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
             if tag in UNSEEN:
                 place = "unseen"
-            elif tag in APART or tag == "header" and place != "content" or tag not in ("html", "body") and names & APART_NAMES:
+            elif tag in APART or tag == "header" and place != "content" or (
+                    tag not in ("html", "body") and tag not in HEADINGS and part_names(attrs, place) & APART_NAMES):
                 place = "apart"
             elif tag in CONTENT and place == "open":
                 place = "content"
-        if place != self.open[-1][1]:
-            self.end_line()
         self.open.append((tag, place))
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
-            self.end_line()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                if self.open[i][1] != self.open[i - 1][1]:
-                    self.end_line()
-                del self.open[i:]
-                break
+        if tag in INLINE:
+            return
+        self.end_line()
+        if self.counts[tag]:
+            while self.open[-1][0] != tag:
+                self.close_block()
+            self.close_block()
 
     def handle_data(self, data):
         if self.open[-1][1] != "unseen":
@@ -151,10 +173,10 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: st
     """``key``, ``url``, ``text`` and ``n_shared_lines`` of each page.
 
     Blocks of text are separated by an empty line.  A null or empty page has an
-    empty text.  Pages are sorted by host and path over all tasks; each is
-    compared with the next one before it or after it in its task that isn't a
-    copy of it, whichever path agrees longer, so a host may be spread over any
-    number of tasks.  Pages without a URL, and those that have only copies
+    empty text.  Pages are sorted by host and path over all tasks, some thousands
+    to a task; each is compared with the next one before it or after it in its task
+    that isn't a copy of it, whichever path agrees longer.  The first and last page
+    of a task have a neighbour on one side only, as have those of a host.  Pages without a URL, and those that have only copies
     beside them on their host, are compared with none.
     """
     short_batches(pages.sparkSession)
@@ -206,6 +228,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", key: st
     kind = pages.schema[key].dataType.simpleString()
     schema = pa.schema([("key", pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()),
                         ("url", pa.string()), ("text", pa.string()), ("n_shared_lines", pa.int64())])
-    return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = -(-pages.count() // PAGES_PER_TASK) or 1    # not left to the session's settings
+    return (rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
             .mapInArrow(extract, f"key {kind}, url string, text string, n_shared_lines bigint")
             .withColumnRenamed("key", key))
