@@ -18,6 +18,7 @@ per record or per key.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,10 @@ def first_arrivals(raw_stream: DataFrame) -> DataFrame:
                  F.min("_batch_time").alias("first_batch"), F.max("_batch_time").alias("last_batch")))
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*by, "batch_id").parquet(path))
 
 
 def new_first_records(updated: DataFrame) -> DataFrame:
@@ -169,7 +170,8 @@ def start_monthly_totals(raw_stream: DataFrame, state_dir: str, available_now: b
     Each micro-batch writes, under its batch id, its per-month sums and the
     (month, customer) pairs not seen in earlier batches, then a snapshot of
     the months it changed.  Pairs are pre-aggregated per batch, so the
-    exact distinct count never needs the individual transactions again.
+    exact distinct count never needs the individual transactions again, and they
+    lie in folders by month, so a micro-batch reads those of its own months only.
     """
     sums_dir = os.path.join(state_dir, "sums")
     pairs_dir = os.path.join(state_dir, "pairs")
@@ -183,15 +185,13 @@ def start_monthly_totals(raw_stream: DataFrame, state_dir: str, available_now: b
                 F.count(F.lit(1)).alias("transactions"), F.sum("Revenue").alias("revenue"),
                 F.sum("Cost").alias("cost"), F.sum("Profit").alias("profit"))
             _write_batch_partition(sums, sums_dir, batch_id)
+            months = [r.Month for r in sums.select("Month").collect()]     # bounded by the calendar
             pairs = rows.select("Month", "Customer_ID").distinct()
-            earlier = _read_partitions(spark, pairs_dir, "Month string, Customer_ID string",
-                                       batch_id)
-            if earlier is not None:
-                pairs = pairs.join(earlier.select("Month", "Customer_ID"),
-                                   ["Month", "Customer_ID"], "left_anti")
-            _write_batch_partition(pairs, pairs_dir, batch_id)
-            snapshot = monthly_totals(spark, state_dir, upto_batch=batch_id).join(
-                sums.select("Month"), "Month", "left_semi")
+            if path_exists(spark, pairs_dir):
+                earlier = read_pairs(spark, state_dir, months).where(F.col("batch_id") < batch_id)
+                pairs = pairs.join(earlier.select("Month", "Customer_ID"), ["Month", "Customer_ID"], "left_anti")
+            _write_batch_partition(pairs, pairs_dir, batch_id, by=["Month"])
+            snapshot = monthly_totals(spark, state_dir, upto_batch=batch_id, months=months)
             _write_batch_partition(snapshot, updates_dir, batch_id)
         finally:
             rows.unpersist()
@@ -199,20 +199,21 @@ def start_monthly_totals(raw_stream: DataFrame, state_dir: str, available_now: b
     return _start(raw_stream, os.path.join(state_dir, "checkpoint"), handle, available_now)
 
 
-def _read_partitions(spark: SparkSession, path: str, schema: str, before_batch: int):
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.schema(f"{schema}, batch_id long").parquet(path)
-    return df.where(F.col("batch_id") < before_batch)
+def read_pairs(spark: SparkSession, state_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The (month, customer) pairs of all batches, or those of ``months`` only."""
+    pairs = spark.read.schema("Customer_ID string, Month string, batch_id long").parquet(os.path.join(state_dir, "pairs"))
+    return pairs if months is None else pairs.where(F.col("Month").isin(list(months)))
 
 
-def monthly_totals(spark: SparkSession, state_dir: str, upto_batch: int | None = None) -> DataFrame:
-    """Current monthly totals from the per-batch parts."""
+def monthly_totals(spark: SparkSession, state_dir: str, upto_batch: int | None = None,
+                   months: Sequence[str] | None = None) -> DataFrame:
+    """Current monthly totals from the per-batch parts, of all months or ``months``."""
     sums = spark.read.schema(
         "Month string, transactions long, revenue decimal(28,2), cost decimal(28,2), "
         "profit decimal(28,2), batch_id long").parquet(os.path.join(state_dir, "sums"))
-    pairs = spark.read.schema("Month string, Customer_ID string, batch_id long").parquet(
-        os.path.join(state_dir, "pairs"))
+    pairs = read_pairs(spark, state_dir, months)
+    if months is not None:
+        sums = sums.where(F.col("Month").isin(list(months)))
     if upto_batch is not None:
         sums = sums.where(F.col("batch_id") <= upto_batch)
         pairs = pairs.where(F.col("batch_id") <= upto_batch)
