@@ -118,6 +118,18 @@ def test_curve_goes_from_cell_to_neighbour():
         assert (np.abs(np.diff(cells[np.argsort(place)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_texts_with_a_common_beginning_have_ranges_of_their_own(spark):
+    hosts = [f"https://www.example.org/{i:02}" for i in range(16)]
+    rows = [(h,) for h in hosts for _ in range(10)] + [(None,), ("",), (hosts[3],)]
+    df = spark.createDataFrame(rows, "host string")
+    found = dict(df.select("host", sharding.text_range(df, "host", 3).alias("range")).distinct().collect())
+    assert found[None] == found[""] == 0
+    ranges = [found[h] for h in hosts]
+    assert ranges == sorted(ranges) and collections.Counter(ranges) == {r: 2 for r in range(8)}
+    empty = df.where("false")
+    assert empty.select(sharding.curve_place(empty, ["host"])).count() == 0
+
+
 def test_shards_are_even_and_hold_every_row(spark, scratch_dir):
     rows = [(i, f"s{i % 7}" if i % 11 else None, i * i % 97, 1 + i % 13) for i in range(600)]
     df = spark.createDataFrame(rows, "id long, source string, length int, size int")

@@ -44,29 +44,37 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """A column as a number in its own order; text by its first six bytes."""
-    if dict(df.dtypes)[name] != "string":
-        return F.col(name).cast("double")
-    return F.conv(F.rpad(F.substring(F.hex(name), 1, 12), 12, "0"), 16, 10).cast("double")
+def text_range(df: DataFrame, name: str, bits: int) -> Column:
+    """Which of up to ``2 ** bits`` ranges of about as many rows a text column's
+    value belongs to.  Whole values are ranked, so a common beginning doesn't
+    matter; equal ones always share a range."""
+    counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("_n"))
+    ranked = prefix_scan(counts.repartitionByRange(name).sortWithinPartitions(name), ["_n"], "value-order")
+    total = ranked.agg(F.sum("_n")).first()[0] or 1
+    edges = (ranked.groupBy(F.floor(F.col("_n_before") * 2 ** bits / total).alias("range"))
+             .agg(F.min(name).alias("least")).where("range > 0").collect())   # a row per range
+    return sum((F.when(F.col(name) >= F.lit(e["least"]), 1).otherwise(0) for e in edges), F.lit(0)).cast("double")
 
 
 def curve_place(df: DataFrame, by: Sequence[str], bits: int = BITS) -> Column:
     """Place of each row on the curve through the columns ``by``.
 
     Each column is cut into up to ``2 ** bits`` ranges of about as many rows,
-    found in one pass over all rows; nulls belong to the lowest range.
+    found from all rows; nulls belong to the lowest range.
     """
+    types = dict(df.dtypes)
+    numbers = [c for c in by if types[c] != "string"]
     steps = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    found = df.agg(*[F.percentile_approx(as_number(df, c), steps, 10_000) for c in by]).first()
-    edges = [np.unique(np.array(e or [], float)) for e in found]
+    found = df.agg(F.count("*"), *[F.percentile_approx(F.col(c).cast("double"), steps, 10_000) for c in numbers]).first()
+    edges = dict.fromkeys(by, np.arange(1.0, 2 ** bits))
+    edges |= {c: np.unique(np.array(e or [], float)) for c, e in zip(numbers, found[1:])}
 
     @F.pandas_udf("long")
     def place(*columns: pd.Series) -> pd.Series:
-        cells = [np.searchsorted(e, c.fillna(-np.inf).to_numpy(float), side="right") for e, c in zip(edges, columns)]
+        cells = [np.searchsorted(edges[c], x.fillna(-np.inf).to_numpy(float), side="right") for c, x in zip(by, columns)]
         return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
 
-    return place(*[as_number(df, c) for c in by])
+    return place(*[F.col(c).cast("double") if c in numbers else text_range(df, c, bits) for c in by])
 
 
 def assign_shards(df: DataFrame, key: str, by: Sequence[str], size: Column, n_shards: int,
