@@ -78,6 +78,15 @@ def test_lines_of_a_whole_source_go_but_once(spark):
     assert all(kept[i] == copied for i in range(61, 101))  # copies of one text are no boilerplate
 
 
+def test_texts_too_short_without_repeated_lines_go(spark):
+    banner = words(20, 1)
+    texts = [banner + "\n" + words(60, i + 10) for i in range(30)] + [banner + "\n" + words(n, n) for n in (49, 50)]
+    docs = documents(spark, texts)
+    report = {r.doc_id: r for r in quality.quality_report(docs).collect()}
+    assert [i for i, r in report.items() if not r.kept] == [30]
+    assert report[30].removed_words == 20 and not report[30].base_failed and report[0].removed_words == 0
+
+
 def test_repeated_lines_go_from_small_and_large_sources(spark):
     def source(name, size, holders):
         return [(f"{name} line\n" if i < holders else "") + f"{name} text {'x' * i}" for i in range(size)]

@@ -2,7 +2,7 @@
 
 A line that many of a host's documents carry, or a large share of them, is
 boilerplate.  It is removed from all of them but the first, and a document that
-loses most of its text this way is rejected.  Everything here is a DataFrame
+loses most of its text this way, or is too short without it, is rejected.  Everything here is a DataFrame
 expression.
 """
 
@@ -17,6 +17,7 @@ from tillroll.llm.tables import stored, without
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+LEAST_WORDS = 50
 
 
 def with_name(value: Column, use) -> Column:
@@ -76,7 +77,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         with_name(lines_of(F.col("text")), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
         .cast("long").alias("n_dup_lines"))
     return found.select("doc_id", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words").withColumn(
-        "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+        "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
 def line_key(host: Column, line: Column) -> Column:
@@ -108,33 +109,39 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", least_docs: int = 2
 
 
 def removed_lines(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
-    """Documents that lose lines: ``doc_id``, the keys of these ``lines`` and
-    ``removed_share``, the part of the characters in all lines that they hold.
+    """Documents that lose lines: ``doc_id``, the keys of these ``lines``,
+    ``removed_words``, the words in them, and ``removed_share``, the part of the
+    characters in all lines that they hold.
 
     The first document with a line keeps it, so no text disappears from the
     corpus altogether.
     """
     frequent = stored(boilerplate_lines(docs, host, **limits), "boilerplate-lines")
     held = docs.select("doc_id", F.explode(F.transform(lines_of(F.col("text")), lambda line: F.struct(
-        line_key(F.col(host), line).alias("line"), F.length(line).alias("chars")))).alias("l")).select("doc_id", "l.*")
+        line_key(F.col(host), line).alias("line"), F.length(line).alias("chars"),
+        F.size(words_of(line)).alias("words")))).alias("l")).select("doc_id", "l.*")
     lost = (join_dimension(held, frequent, "line").where("doc_id != first_doc")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("lost_chars")))
+            .groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("lost_chars"),
+                                F.sum("words").alias("removed_words")))
     total = F.aggregate(lines_of(F.col("text")), F.lit(0), lambda n, line: n + F.length(line))
     return lost.join(docs.select("doc_id", total.alias("all_chars")), "doc_id").select(
-        "doc_id", "lines", (F.col("lost_chars") / F.col("all_chars")).alias("removed_share"))
+        "doc_id", "lines", "removed_words", (F.col("lost_chars") / F.col("all_chars")).alias("removed_share"))
 
 
 def quality_report(docs: DataFrame, host: str = "source", depleted: float = 0.7, **limits) -> DataFrame:
     """One row per document: its statistics, the lines to remove, and ``kept``.
 
-    ``kept`` is false for documents that fail the base rules or lose at least
-    the share ``depleted`` of their text with the lines above the limits.
-    Nulls in the host column form one host.
+    ``kept`` is false for documents that fail the base rules, that lose at least
+    the share ``depleted`` of their text with the lines above the limits, or that
+    have fewer than 50 words without them.  Nulls in the host column form one
+    host.  ``doc_id`` must be unique.
     """
     removed = removed_lines(docs, host, **limits)
     return text_statistics(docs).join(removed, "doc_id", "left").withColumn(
         "removed_share", F.coalesce("removed_share", F.lit(0.0))).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("removed_share") < depleted))
+        "removed_words", F.coalesce("removed_words", F.lit(0))).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("removed_share") < depleted)
+        & (F.col("n_words") - F.col("removed_words") >= LEAST_WORDS))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
