@@ -27,6 +27,10 @@ INDEX_SCHEMA = ("doc_ids array<bigint>, doc_words array<bigint>, terms array<str
                 "term_counts array<bigint>, position_steps array<int>")
 MATCH_SCHEMA = "doc_id bigint, item_id string, start bigint, end bigint"
 
+# A reader holds up to 4,096 rows of a row group at once, and a segment takes
+# megabytes, so a row group has only a few.
+SEGMENT_FILES = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+
 # Phrases that are sent to the segments at once; more are searched in turn.
 PHRASES_PER_BLOCK = 200_000
 
@@ -52,7 +56,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 names=list(row))
 
     return stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                  .mapInArrow(index, INDEX_SCHEMA), "token-postings")
+                  .mapInArrow(index, INDEX_SCHEMA), "token-postings", **SEGMENT_FILES)
 
 
 class Segment:

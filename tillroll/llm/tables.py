@@ -37,13 +37,13 @@ def short_batches(spark: SparkSession) -> None:
             spark.conf.set(setting, value)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, **options) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared one and read it
     back: later passes read files instead of repeating the work, also after an
-    executor is lost."""
+    executor is lost.  ``options`` are those of the Parquet writer."""
     short_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
