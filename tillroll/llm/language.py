@@ -176,7 +176,8 @@ def predict(docs: DataFrame, filters: Filters, text: str = "text") -> Column:
     def language(texts: pd.Series) -> pd.DataFrame:
         return decide(*sent.value, texts.tolist())
 
-    return language(F.col(text).cast("string"))
+    # Spark would evaluate it once more, in further workers, for a filter on the result.
+    return language.asNondeterministic()(F.col(text).cast("string"))
 
 
 def keep_language(docs: DataFrame, filters: Filters, least_score: float = 0.2) -> DataFrame:
