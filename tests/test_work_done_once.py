@@ -44,3 +44,15 @@ def test_streams_keep_little_state_and_keep_it_on_disk(spark, scratch_dir):
         assert "RocksDBStateStoreProvider" in f.read()
     clean = cleaning.clean_sales(edge_raw(spark))
     assert arrivals.read_clean_sales(spark, os.path.join(scratch_dir, "clean"), clean.schema).exceptAll(clean).isEmpty()
+
+
+def test_csv_text_stays_in_the_tasks_that_read_it(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.csv"), "w") as f:
+        f.write("Transaction_ID,Date,Customer_ID,Region,Product,Quantity,Unit_Price,Unit_Cost\n")
+        f.writelines(f"T{i},2024-01-01,C,West,P,1,1.5,1\n" for i in range(2000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = read_raw_csv(spark, scratch_dir)
+        assert rows.count() == 2000 and rows.rdd.getNumPartitions() >= 30
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
