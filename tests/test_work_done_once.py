@@ -56,3 +56,10 @@ def test_csv_text_stays_in_the_tasks_that_read_it(spark, scratch_dir):
         assert rows.count() == 2000 and rows.rdd.getNumPartitions() >= 30
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_churn_model_computes_its_features_once(spark):
+    sales = made_up_sales(spark).cache()
+    watched, rows = counted(spark, sales, "Customer_ID")
+    assert models.churn_propensity_model(watched).count() > 0
+    assert rows.value <= sales.count()

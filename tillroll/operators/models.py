@@ -66,8 +66,9 @@ def churn_propensity_model(sales: DataFrame, train_until: str = "2025-10",
     labels come from the month after.  Customers active in ``score_month``
     are scored from their rows up to ``score_month``.
     """
-    feats = customer_month_features(sales)
     train_end, score_m = _label_index(train_until), _label_index(score_month)
+    # Training reads the features several times, so they are computed once.
+    feats = materialize(customer_month_features(sales).where(F.col("m") <= max(train_end, score_m)))
     train = (feats.where(F.col("m") <= train_end)
              .withColumn("label", F.col("churned").cast("double")))
     assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features")
