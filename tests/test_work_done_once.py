@@ -63,3 +63,16 @@ def test_churn_model_computes_its_features_once(spark):
     watched, rows = counted(spark, sales, "Customer_ID")
     assert models.churn_propensity_model(watched).count() > 0
     assert rows.value <= sales.count()
+
+
+def test_summary_does_not_compute_a_report_again(spark, scratch_dir, monkeypatch):
+    found, report = [], financials.monthly_financials
+
+    def watched(sales):
+        df, rows = counted(spark, report(sales), "Month")
+        found.append(rows)
+        return df
+
+    monkeypatch.setattr(financials, "monthly_financials", watched)
+    summary = pipeline.sales_report_run(spark, edge_raw(spark), scratch_dir).first()
+    assert [rows.value for rows in found] == [summary.months]
