@@ -76,3 +76,17 @@ def test_summary_does_not_compute_a_report_again(spark, scratch_dir, monkeypatch
     monkeypatch.setattr(financials, "monthly_financials", watched)
     summary = pipeline.sales_report_run(spark, edge_raw(spark), scratch_dir).first()
     assert [rows.value for rows in found] == [summary.months]
+
+
+def test_contract_terms_are_a_row_each_and_periods_may_be_long(spark):
+    terms = spark.sql("select 1L contract_id, 'A' Customer_ID, date'2015-01-10' start_date, cast(null as date) end_date "
+                      "union all select 2L, 'B', date'2015-01-01', date'2020-03-01'")
+    sales = spark.sql("select 'B' Customer_ID, timestamp_ntz'2020-04-09 00:00:00' Date "
+                      "union all select 'A', timestamp_ntz'2020-02-01 00:00:00' union all select 'A', timestamp_ntz'1999-02-01 00:00:00'")
+    assert contracts.contract_spans(terms, 2023 * 12, 2023 * 12 + 35).count() == 1
+    rows = {r.Month: tuple(r)[1:5] + tuple(r)[6:] for r in contracts.contract_churn(terms, sales, "2015-01", "2025-12").collect()}
+    assert len(rows) == 131
+    assert rows["2020-02"] == (2, 2, 0, 0, 1, 0)
+    assert rows["2020-03"] == (2, 2, 0, 0, 2, 0)
+    assert rows["2020-04"] == (2, 1, 1, 0, 1, 1)
+    assert rows["2025-12"] == (1, 1, 0, 0, 1, 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import index_to_label, month_index
@@ -10,14 +10,26 @@ from tillroll.functions.numeric import pct, pct_sql
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
 
 
-def contract_months(contracts: DataFrame, first: int, last: int) -> DataFrame:
-    """Each month ``m`` from ``first`` to ``last`` in which a customer was under
-    contract for a day or more.  Open terms run on; terms that end before they
-    start cover nothing."""
+# Months that a span counts.  With the month before them they fit into the bits of a long.
+SPAN = 61
+
+
+def contract_spans(contracts: DataFrame, first: int, last: int) -> DataFrame:
+    """The months from ``first`` to ``last`` in which each term covers a day or more:
+    ``under`` has a bit for each month of a ``span``, the lowest for the month
+    before it.  Open terms run on; terms that end before they start cover nothing."""
     end = F.coalesce(month_index("end_date"), F.lit(last))
-    begin, until = F.greatest(month_index("start_date"), F.lit(first)), F.least(end, F.lit(last))
     covers = F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))
-    return contracts.where(covers & (begin <= until)).select("Customer_ID", F.explode(F.sequence(begin, until)).alias("m")).distinct()
+    spans = F.explode(F.sequence(F.lit(0), F.lit(max(0, last - first - 1) // SPAN)))
+    terms = contracts.where(covers).select("Customer_ID", month_index("start_date").alias("begin"), end.alias("end"), spans.alias("span"))
+    start = F.col("span") * SPAN + first
+    begin, until = F.greatest("begin", start), F.least("end", start + SPAN, F.lit(last))
+    return terms.where(begin <= until).select(
+        "Customer_ID", "span", _bit(begin - start, _bit(until - begin + 1) - 1).alias("under"))
+
+
+def _bit(place: Column, bits: Column | None = None) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long") if bits is None else bits, place)
 
 
 def contract_churn(contracts: DataFrame, sales: DataFrame, first: str = "2023-01", last: str = "2025-12") -> DataFrame:
@@ -26,20 +38,25 @@ def contract_churn(contracts: DataFrame, sales: DataFrame, first: str = "2023-01
 
     ``Silent_Users`` kept their contract but bought nothing in the month;
     ``Churned_Still_Buying`` ended it and bought all the same.
+
+    Terms and sales collapse to one row per customer, with a bit for each month,
+    before they are shuffled.
     """
     lo, hi = (int(month[:4]) * 12 + int(month[5:]) - 1 for month in (first, last))
-    months = contract_months(contracts, lo, hi)
-    yes, no = F.lit(True), F.lit(False)
-
-    def fact(rows: DataFrame, month, now=no, before=no, bought=no) -> DataFrame:
-        return rows.select("Customer_ID", month.alias("m"), now.alias("now"), before.alias("before"), bought.alias("bought"))
-
-    m = F.col("m")
-    sold = sales.select("Customer_ID", month_index("Date").alias("m"))
-    per = (fact(months, m, now=yes).unionByName(fact(months, m + 1, before=yes)).unionByName(fact(sold, m, bought=yes))
-           .groupBy("Customer_ID", "m").agg(*[F.max(c).alias(c) for c in ("now", "before", "bought")]))
-    now, before, bought = F.col("now"), F.col("before"), F.col("bought")
-    totals = per.where((m > lo) & (m <= hi)).groupBy("m").agg(
+    none, m = F.lit(0).cast("long"), F.col("m")
+    # Sales outside the period have spans or months of their own, left out below.
+    sold = sales.select("Customer_ID", (month_index("Date") - lo - 1).alias("place")).select(
+        "Customer_ID", F.floor(F.col("place") / SPAN).cast("int").alias("span"), none.alias("under"),
+        _bit(F.pmod("place", F.lit(SPAN)) + 1).alias("bought"))
+    per = (contract_spans(contracts, lo, hi).withColumn("bought", none).unionByName(sold)
+           .groupBy("Customer_ID", "span").agg(F.bit_or("under").alias("under"), F.bit_or("bought").alias("bought")))
+    months = per.select("*", F.explode(F.sequence(F.lit(1), F.lit(SPAN))).alias("i")).withColumn("m", F.col("span") * SPAN + F.col("i") + lo)
+
+    def has(bits: str, place: Column) -> Column:
+        return F.getbit(F.col(bits), place) == 1
+
+    now, before, bought = has("under", F.col("i")), has("under", F.col("i") - 1), has("bought", F.col("i"))
+    totals = months.where((m > lo) & (m <= hi)).groupBy("m").agg(
         F.count_if(now).alias("users"), F.count_if(before).alias("Previous_Users"), F.count_if(now & before).alias("Retained_Users"),
         F.count_if(before & ~now).alias("Churned_Users"), F.count_if(now & ~before).alias("New_Users"),
         F.count_if(now & before & ~bought).alias("Silent_Users"), F.count_if(before & ~now & bought).alias("Churned_Still_Buying"))
