@@ -90,3 +90,24 @@ def test_contract_terms_are_a_row_each_and_periods_may_be_long(spark):
     assert rows["2020-03"] == (2, 2, 0, 0, 2, 0)
     assert rows["2020-04"] == (2, 1, 1, 0, 1, 1)
     assert rows["2025-12"] == (1, 1, 0, 0, 1, 0)
+
+
+def test_sales_of_a_large_customer_are_shared_out(spark, monkeypatch):
+    # Made-up sales, nearly all of one customer.
+    sales = spark.range(200_000).select(
+        F.col("id").alias("ingest_seq"), F.when(F.col("id") % 50 > 0, "big").otherwise(F.col("id").cast("string")).alias("Customer_ID"),
+        F.lit("2024-01-05").cast("timestamp_ntz").alias("Date"), F.sha2(F.col("id").cast("string"), 256).alias("Product"))
+    account = sales.select("Customer_ID").distinct().select(
+        "Customer_ID", F.xxhash64("Customer_ID").alias("account_key"), F.lit(None).cast("timestamp").alias("account_from"))
+    monkeypatch.setattr(star_schema, "join_dimension", lambda facts, dim, on: facts.join(dim.hint("merge"), on))
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        placed = star_schema.account_at_sale(sales.repartition(20), account)
+        assert len(placed.collect()) == 200_000
+        assert "skew=true" in placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

@@ -49,9 +49,11 @@ def account_at_sale(sales: DataFrame, account: DataFrame) -> DataFrame:
     earliest version if the account was exported later than that."""
     by_customer = Window.partitionBy("Customer_ID").orderBy("account_from")
     since = F.unix_micros("account_from")
-    valid = account.select(
+    # Stored, as Spark divides the sales of a large customer among tasks only if
+    # the versions come to the join straight from a shuffle.
+    valid = materialize(account.select(
         "Customer_ID", "account_key", F.when(F.row_number().over(by_customer) > 1, since).alias("_since"),
-        F.lead(since).over(by_customer).alias("_until"))
+        F.lead(since).over(by_customer).alias("_until")))
     at = F.col("_at")
     sold = sales.withColumn("_at", wall_clock_micros("Date")).alias("s")
     on = ((F.col("s.Customer_ID") == F.col("v.Customer_ID")) & (F.col("_since").isNull() | (F.col("_since") <= at))
