@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,16 @@ def test_documents_stay_where_no_language_is_known(spark):
     assert {r.doc_id for r in language.keep_language(docs, language.fit(docs)).collect()} == {0, 1}
 
 
+def test_language_holds_the_ngrams_of_few_texts_at_once(monkeypatch):
+    held, hashes = [], language.ngram_hashes
+    monkeypatch.setattr(language, "ngram_hashes", lambda texts: held.append(sum(map(len, texts))) or hashes(texts))
+    filters = language.Filters(["en"], np.ones((language.SLOTS, 1), np.uint8))
+    texts = ["some words " * 4000] * 10
+    assert language.decide(filters, np.zeros(1), texts)["score"].tolist() == [1.0] * 10
+    assert sum(held) == sum(map(len, texts)) and max(held) <= 125_000
+
+
+
 def test_pages_lose_what_neighbours_share(spark):
     def page(body):
         return f"<body><div>Top of site</div><div>{body} &amp; more</div><div>Imprint</div><script>x</script>"

@@ -33,6 +33,9 @@ LEAST_SHARE = 0.02
 LEAST_OF_TOP = 0.2
 UNDETERMINED = "und"
 CHUNK_CHARS = 500_000
+# Characters whose n-grams a Python worker holds at once, if no single text or part
+# is longer; each takes about a hundred bytes there.
+HELD_CHARS = 125_000
 
 
 class Filters(NamedTuple):
@@ -96,7 +99,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", fit_docs: int = FIT_DOCS) -> F
     slots = np.zeros((SLOTS, max(1, -(-len(languages) // 8))), np.uint8)
 
     def contained(batches):
-        for batch in slices(batches, "text", 1_000_000):
+        for batch in slices(batches, "text", HELD_CHARS):
             names = np.array(batch.column("lang").to_pylist(), object)
             hashes, owner = ngram_hashes(batch.column("text").to_pylist())
             once = pd.DataFrame({"lang": names[owner], "ngram": hashes.view(np.int64), "doc": owner}).drop_duplicates()
@@ -145,7 +148,7 @@ def decide(filters: Filters, by_chance: np.ndarray, texts: list[str | None]) ->
     first = 0
     while first < len(parts):
         last, chars = first, 0
-        while last < len(parts) and (last == first or chars + len(parts[last][1]) <= CHUNK_CHARS):
+        while last < len(parts) and (last == first or chars + len(parts[last][1]) <= HELD_CHARS):
             chars += len(parts[last][1])
             last += 1
         n, c = count_languages(filters, [t for _, t in parts[first:last]])
