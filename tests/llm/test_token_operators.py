@@ -2,6 +2,7 @@
 
 import collections
 import os
+import tracemalloc
 import unicodedata
 
 import numpy as np
@@ -47,6 +48,17 @@ def test_ids_are_those_of_the_library(vocabulary, plain):
         assert found[start:end].tolist() == want + [1], text
 
 
+def test_ids_are_put_together_without_longer_arrays_beside_them(vocabulary):
+    encoder, texts = TextEncoder(vocabulary), pa.array(["some plain words, " * 20_000] * 5)
+    encoder.encode(texts)
+    tracemalloc.start()
+    try:
+        found, _ = encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 8 * len(found)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture
 def docs(spark):
     rows = [(i, t, "big" if i != 2 else None) for i, t in enumerate(TEXTS)]

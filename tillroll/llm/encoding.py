@@ -54,16 +54,21 @@ class TextEncoder:
         """Each word's ids, as unsigned 32-bit integers side by side."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.older = {}, self.known
-        missing = [word for word in words if word not in self.known]
-        self.known.update((word, self.older[word]) for word in missing if word in self.older)
-        new = [word for word in missing if word not in self.older]
-        # Letters in lower case pass the tokenizer's other steps unchanged.
-        plain = [word for word in new if word.isalpha() and word == word.lower() and is_normalized("NFC", word)]
-        self.known.update((w, array("I", [t.id for t in self.model.tokenize(as_bytes(w))]).tobytes()) for w in plain)
-        other = [word for word in new if word not in self.known]
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(
-            other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)))
-        return list(map(self.known.__getitem__, words))
+        ids = list(map(self.known.get, words))
+        other = []
+        for i in [i for i, found in enumerate(ids) if found is None]:
+            word = words[i]
+            found = self.older.get(word)
+            # Letters in lower case pass the tokenizer's other steps unchanged.
+            if found is None and word.isalpha() and (word.isascii() or is_normalized("NFC", word)) and word == word.lower():
+                found = array("I", [t.id for t in self.model.tokenize(as_bytes(word))]).tobytes()
+            if found is None:
+                other.append(i)
+            else:
+                self.known[word] = ids[i] = found
+        for i, e in zip(other, self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)):
+            self.known[words[i]] = ids[i] = array("I", e.ids).tobytes()
+        return ids
 
     def _whole(self, texts: pa.Array) -> dict[int, list[int]]:
         """Ids of the texts that hold special tokens, by place."""
@@ -80,22 +85,19 @@ class TextEncoder:
             texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
         lower = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), LETTER_THEN_PUNCTUATION, r"\1 \2")
         marked = pc.binary_join_element_wise(lower, "\x00", " ")
-        words = pc.split_pattern_regex(marked, r"[\x20\x09-\x0D]+")
-        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+        words = pc.ascii_split_whitespace(marked)
         coded = words.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        vocabulary = coded.dictionary.to_pylist()
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         # The mark at each text's end stands for the end id; NUL within a text
         # is an ordinary character, so only the last word of a text is a mark.
-        last = np.append(owner[1:] != owner[:-1], True) if len(owner) else np.empty(0, bool)
-        ids = self._ids(vocabulary) + [array("I", [end_id]).tobytes()]
-        codes = np.where(last, len(vocabulary), codes)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        starts, counts = (np.cumsum(lengths) - lengths)[codes], lengths[codes]
-        ends = np.cumsum(counts)
-        gather = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
-        found, sizes = flat[gather], np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64)
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+        codes = coded.indices.to_numpy(zero_copy_only=False).copy()
+        codes[ends - 1] = len(vocabulary)
+        ids = pa.array([*self._ids(vocabulary), array("I", [end_id]).tobytes()], pa.large_binary()).take(pa.array(codes))
+        _, offsets, data = ids.buffers()
+        # Where each text's ids end among those of all texts.
+        until = np.frombuffer(offsets, np.int64)[np.append(0, ends)] // 4
+        found, sizes = np.frombuffer(data, np.uint32, int(until[-1])), np.diff(until)
         if whole:
             # Their places hold the end id only, and their other ids go before it.
             begins = np.cumsum(sizes) - sizes
