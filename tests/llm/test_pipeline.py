@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tillroll.llm.queries import tokenizer_file
+from tillroll.llm.tables import stored
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ru", "te"], "bb": ["sten", "gra", "olf", "ung", "mar"]}
 
@@ -52,3 +53,13 @@ def test_no_documents_give_no_sequences(spark, scratch_dir):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
     assert run(spark, scratch_dir, {}, []) == []
+
+
+def test_stored_token_ids_are_compressed_well(spark, scratch_dir):
+    # Ids made up for the test: small numbers in four bytes, without repeated runs.
+    ids = spark.range(200_000, numPartitions=1).selectExpr("unhex(lpad(hex(pmod(hash(id), 40000)), 8, '0')) AS ids")
+    ids.write.option("compression", "snappy").parquet(f"{scratch_dir}/snappy")
+    size = lambda files: sum(os.path.getsize(f.removeprefix("file://")) for f in files)
+    kept = stored(ids, "token-ids")
+    assert size(kept.inputFiles()) < 0.8 * size(spark.read.parquet(f"{scratch_dir}/snappy").inputFiles())
+    assert kept.exceptAll(ids).isEmpty() and kept.count() == 200_000

@@ -188,7 +188,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
         "x != y").select("band")
-    crowded = stored(placed.join(mixed_buckets, "band").join(bits, "doc_id"), "open-buckets")
+    open_members = stored(placed.join(mixed_buckets, "band"), "open-members")
+    # The bits of all texts are large; as long as few have someone to meet, only theirs move.
+    open_bits = join_dimension(bits, stored(open_members.select("doc_id").distinct(), "open-ids"), "doc_id")
+    crowded = stored(open_members.join(open_bits, "doc_id"), "open-buckets")
 
     def meeting(a, b, how, condition):
         # A pair may share many buckets; it counts in the first.
