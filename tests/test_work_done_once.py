@@ -46,6 +46,34 @@ def test_streams_keep_little_state_and_keep_it_on_disk(spark, scratch_dir):
     assert arrivals.read_clean_sales(spark, os.path.join(scratch_dir, "clean"), clean.schema).exceptAll(clean).isEmpty()
 
 
+def test_monthly_totals_read_earlier_customers_once(spark, scratch_dir, monkeypatch):
+    # Made-up arrivals: the first file has no valid record, later ones bring new,
+    # returning and re-sent sales, records without an ID, and customers with a null name.
+    sales = [[("a", None, "2024-01-03", 1), ("b", "X", "no date", 1)],
+             [("c", "X", "2024-01-03", 1), ("d", "Y", "2024-01-04", 2), ("e", "X", "2024-02-01", 1), (None, "Z", "2024-02-01", 3)],
+             [("c", "W", "2024-01-03", 9), ("f", "X", "2024-01-09", 1), ("g", "W", "2024-01-09", 1), (None, "V", "2024-02-01", 3)],
+             [("h", "Y", "2024-01-20", 1), ("i", "U", "2023-12-31", 1)]]
+    reads, read_pairs = [], arrivals.read_pairs
+    monkeypatch.setattr(arrivals, "read_pairs", lambda *args: reads.append(args) or read_pairs(*args))
+    source, state = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+
+    def run():
+        arrivals.start_monthly_totals(arrivals.read_arrivals(spark, source), state).awaitTermination()
+        return {r.Month: (r.Transactions, r.Active_Customers, int(r.Revenue)) for r in arrivals.monthly_totals(spark, state).collect()}
+
+    for i, part in enumerate(sales):
+        spark.createDataFrame([(10 * i + j, t, date, c, "East", "P", n, 10.0, 4.0, None) for j, (t, c, date, n) in enumerate(part)],
+                              arrivals.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        totals = run()
+    want = {"2023-12": (1, 1, 10), "2024-01": (5, 3, 60), "2024-02": (2, 2, 40)}
+    assert totals == want
+    assert len(reads) == 3     # once for each micro-batch after the first, none for the result
+    # A stop before the last micro-batch was recorded: it runs again and changes nothing.
+    for name in ("3", ".3.crc"):
+        os.remove(os.path.join(state, "checkpoint", "stream", "commits", name))
+    assert run() == want
+
+
 def test_csv_text_stays_in_the_tasks_that_read_it(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "a.csv"), "w") as f:
         f.write("Transaction_ID,Date,Customer_ID,Region,Product,Quantity,Unit_Price,Unit_Cost\n")
