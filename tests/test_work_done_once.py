@@ -1,5 +1,6 @@
 """Costly steps that must run once, stay small or be shared out, however large the tables are."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -74,6 +75,31 @@ def test_monthly_totals_read_earlier_customers_once(spark, scratch_dir, monkeypa
     assert run() == want
 
 
+def test_merging_a_day_reads_earlier_keys_once(spark, scratch_dir, monkeypatch):
+    # Made-up records of three days: copies within a day and on later ones, a first copy
+    # that fails a rule, and records without an ID, which count as copies of each other.
+    sent = [(1, "a", 1), (1, "a", 2), (1, "b", 0), (1, None, 3), (1, "c", 1),
+            (2, "a", 5), (2, "b", 5), (2, "d", 1), (2, None, 4), (2, "d", 7),
+            (3, "c", 5), (3, "d", 5), (3, "e", None), (3, "f", 2)]
+    raw = spark.createDataFrame([(i, t, "2024-01-03", "C", "East", "P", n, 10.0, 4.0, dt.datetime(2024, 2, day))
+                                 for i, (day, t, n) in enumerate(sent)], arrivals.RAW_SCHEMA)
+    found, join = [], pipeline.join_dimension
+
+    def watched(*args, **options):
+        df, rows = counted(spark, join(*args, **options), "_key")
+        found.append(rows)
+        return df
+
+    monkeypatch.setattr(pipeline, "join_dimension", watched)
+    for day in pipeline.pending_days(spark, raw, scratch_dir):
+        pipeline.merge_batches(spark, raw, scratch_dir, [day])
+    assert [rows.value for rows in found] == [3, 2]     # keys that came before: a, b and none, then c and d
+    clean = cleaning.clean_sales(raw)
+    merged = pipeline.read_merged_table(spark, scratch_dir, clean.schema)
+    assert sorted(r.ingest_seq for r in merged.collect()) == [0, 3, 4, 7, 13]
+    assert merged.exceptAll(clean).isEmpty() and clean.exceptAll(merged).isEmpty()
+
+
 def test_csv_text_stays_in_the_tasks_that_read_it(spark, scratch_dir):
     with open(os.path.join(scratch_dir, "a.csv"), "w") as f:
         f.write("Transaction_ID,Date,Customer_ID,Region,Product,Quantity,Unit_Price,Unit_Cost\n")
